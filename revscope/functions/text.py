@@ -12,8 +12,9 @@ from revscope.functions.columns import NEGATIVE, POSITIVE, UNKNOWN, col
 TOKEN_PATTERN = r"[\p{L}0-9']+"
 
 # Lexicons up to this many terms are inlined into the plan as a map literal
-# (shipped with each task like a broadcast); larger ones are joined.
-MAX_INLINE_TERMS = 100_000
+# (shipped with each task like a broadcast; map lookups scan the keys, so the
+# bound stays small); larger ones are joined with the tokens.
+MAX_INLINE_TERMS = 1_000
 
 
 def tokens(text: str | Column = "reviewText") -> Column:
@@ -63,36 +64,38 @@ class LexiconScorer:
                 self._inline = (weights, negators)
         return self._inline
 
-    def score(self, text: str | Column = "reviewText") -> Column | None:
-        """Score column, or None when the lexicon is too large to inline."""
+    def score_tokens(self, toks: Column) -> Column | None:
+        """Score of a token-array column, or None when the lexicon is too large to inline."""
         maps = self._inline_maps()
         if maps is None:
             return None
         weights, negators = maps
-        toks = tokens(text)
+        no_prev = F.array(F.lit(None).cast("string"))
+        prevs = F.concat(no_prev, F.slice(toks, 1, F.greatest(F.size(toks) - 1, F.lit(0))))
 
-        def token_score(t: Column, i: Column) -> Column:
+        def token_score(t: Column, prev: Column) -> Column:
             w = F.coalesce(F.try_element_at(weights, t), F.lit(0))
-            prev = F.get(toks, i - 1)
-            flipped = (i > 0) & F.coalesce(F.array_contains(negators, prev), F.lit(False))
+            flipped = F.coalesce(F.array_contains(negators, prev), F.lit(False))
             return F.when(flipped, -w).otherwise(w)
 
-        total = F.aggregate(F.transform(toks, token_score), F.lit(0), lambda acc, x: acc + x)
+        total = F.aggregate(F.zip_with(toks, prevs, token_score), F.lit(0), lambda acc, x: acc + x)
         return F.when(F.size(toks) > 0, total).cast("int")
 
     def add_score(self, df: DataFrame, text: str = "reviewText", score_col: str = "score",
                   label_col: str = "predicted_sentiment") -> DataFrame:
         """Append the score and label of ``text`` to every row of ``df``."""
-        s = self.score(text)
-        if s is None:
+        if self._inline_maps() is None:
             return self._add_score_by_join(df, text, score_col, label_col)
-        return df.withColumn(score_col, s).withColumn(label_col, label_for_score(score_col))
+        with_tokens = df.withColumn("_tokens", tokens(text))
+        scored = with_tokens.withColumn(score_col, self.score_tokens(F.col("_tokens"))).drop("_tokens")
+        return scored.withColumn(label_col, label_for_score(score_col))
 
     def _add_score_by_join(self, df: DataFrame, text: str, score_col: str, label_col: str) -> DataFrame:
         """Score distinct texts through a distributed join with the lexicon."""
         texts = df.select(F.col(text).alias("_text")).where(F.col("_text").isNotNull()).distinct()
-        toks = texts.select("_text", F.posexplode(tokens("_text")).alias("_pos", "_tok"))
-        toks = toks.withColumn("_prev", F.lag("_tok").over(_text_window()))
+        with_tokens = texts.select("_text", tokens("_text").alias("_toks"))
+        exploded = with_tokens.select("_text", "_toks", F.posexplode("_toks").alias("_pos", "_tok"))
+        toks = exploded.select("_text", "_tok", F.get(F.col("_toks"), F.col("_pos") - 1).alias("_prev"))
         lex = self.lexicon
         weights = lex.select(F.col("term").alias("_tok"), F.col("weight").alias("_w"))
         negs = lex.where("is_negator").select(F.col("term").alias("_prev"), F.lit(True).alias("_neg"))
@@ -107,8 +110,3 @@ class LexiconScorer:
         out = df.join(scored, df[text].eqNullSafe(scored["_text"]), "left").drop("_text")
         return out.withColumn(label_col, label_for_score(score_col))
 
-
-def _text_window():
-    from pyspark.sql import Window
-
-    return Window.partitionBy("_text").orderBy("_pos")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revscope.functions.text import LexiconScorer
-from revscope.operators import cleaning, reports, sentiment
+from revscope.operators import cleaning, quality, reports, sentiment
 from revscope.sources.tables import load_table, run_dir, stage
 
 
@@ -202,3 +202,28 @@ def review_counts_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def review_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.review_word_counts(_reviews(spark, base_dir))
+
+
+# -- data quality ------------------------------------------------------------------------
+
+def review_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.review_quality_report(_reviews(spark, base_dir), _products(spark, base_dir))
+
+
+def product_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.product_quality_report(_products(spark, base_dir))
+
+
+def duplicate_review_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.duplicate_review_report(_reviews(spark, base_dir))
+
+
+def join_coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    clean_r = cleaning.clean_reviews(_reviews(spark, base_dir))
+    clean_p = cleaning.clean_products(_products(spark, base_dir))
+    fact = sentiment.review_sentiment(clean_r, clean_p, LexiconScorer(_lexicon(spark, base_dir)))
+    return quality.join_coverage_report(clean_r, clean_p, fact, cleaning.clean_prices(clean_p))
+
+
+def approx_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.approx_distinct_counts(_reviews(spark, base_dir))
