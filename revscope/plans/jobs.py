@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revscope.functions.text import LexiconScorer
-from revscope.operators import cleaning, quality, reports, sentiment
+from revscope.operators import cleaning, ingest, profiling, quality, reports, sentiment
 from revscope.sources.tables import load_table, run_dir, stage
 
 
@@ -227,3 +227,19 @@ def join_coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.approx_distinct_counts(_reviews(spark, base_dir))
+
+
+# -- profiling and export ----------------------------------------------------------------
+
+def input_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    tables = {name: load_table(spark, base_dir, name) for name in ("reviews", "products", "retailer_reviews")}
+    return profiling.input_profile(tables)
+
+
+def preview_rows(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
+    return profiling.preview_rows(_reviews(spark, base_dir), n)
+
+
+def export_fact_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fact table exported to a CSV folder and read back with its declared types."""
+    return ingest.export_fact_csv(build_fact(spark, base_dir), run_dir(spark, "fact-csv"))
