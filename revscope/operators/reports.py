@@ -383,7 +383,7 @@ PREDICTED_VOTES_BY_SENTIMENT_SQL = "WITH" + FACT_CTES + """
 SELECT predicted_sentiment, count(*) AS count, avg(vote_count) AS avg_votes
 FROM review_sentiment GROUP BY predicted_sentiment"""
 
-_TIER_PAIRS = FACT_CTES + """,
+TIER_PAIRS_CTES = FACT_CTES + """,
 clean_prices AS (
     SELECT asin, price_cleaned FROM (SELECT asin, """ + STRICT_PRICE_SQL_EXPR.format(p="price") + """ AS price_cleaned
     FROM clean_products) WHERE price_cleaned IS NOT NULL
@@ -394,10 +394,10 @@ tier_pairs AS (
     FROM review_sentiment f JOIN clean_prices c ON c.asin = f.asin
 )"""
 
-PRICE_TIER_RATINGS_SQL = "WITH" + _TIER_PAIRS + """
+PRICE_TIER_RATINGS_SQL = "WITH" + TIER_PAIRS_CTES + """
 SELECT price_tier, avg(overall) AS avg_rating FROM tier_pairs GROUP BY price_tier ORDER BY price_tier"""
 
-PRICE_TIER_SENTIMENT_SQL = "WITH" + _TIER_PAIRS + """
+PRICE_TIER_SENTIMENT_SQL = "WITH" + TIER_PAIRS_CTES + """
 SELECT price_tier, count(*) AS n_pairs, avg(sentiment_index) AS avg_sentiment FROM tier_pairs GROUP BY price_tier"""
 
 REVIEW_LENGTH_SUMMARY_SQL = "WITH" + FACT_CTES + """
@@ -405,19 +405,19 @@ SELECT CASE WHEN review_length > 500 THEN 'Long' ELSE 'Short' END AS length_cate
     avg(vote_count) AS avg_votes, count(*) AS review_count
 FROM review_sentiment GROUP BY 1"""
 
-_FLAGS = """,
+FLAGS_CTE = """,
 flags AS (
     SELECT unnest(string_split(asins, ',')) AS asin, reviews_do_recommend AS flag
     FROM retailer_reviews WHERE asins IS NOT NULL
 )"""
 
-RECOMMENDATION_SENTIMENT_SQL = "WITH" + FACT_CTES + _FLAGS + """
+RECOMMENDATION_SENTIMENT_SQL = "WITH" + FACT_CTES + FLAGS_CTE + """
 SELECT g.flag AS Recommendation, avg(f.sentiment_index) AS avg_sentiment, avg(f.vote_count) AS avg_votes,
     count(*) AS count
 FROM review_sentiment f JOIN flags g ON g.asin = f.asin
 WHERE g.flag IS NOT NULL GROUP BY g.flag"""
 
-RECOMMENDATION_SENTIMENT_NORMALIZED_SQL = "WITH" + FACT_CTES + _FLAGS + """,
+RECOMMENDATION_SENTIMENT_NORMALIZED_SQL = "WITH" + FACT_CTES + FLAGS_CTE + """,
 norm AS (
     SELECT trim(asin, ' ') AS asin, upper(trim(flag, ' ')) AS flag FROM flags
 )
@@ -446,7 +446,7 @@ SELECT brand, count(*) FILTER (WHERE compared) AS n_compared,
         AS disagree_rate
 FROM marked GROUP BY brand"""
 
-_BRAND_STATS_CTE = """
+BRAND_STATS_CTE = """
 brand_lines AS (
     SELECT asin, brand, CAST(""" + _LENIENT + """ AS DECIMAL(38, 10)) AS lp
     FROM products WHERE brand IS NOT NULL AND brand <> 'Unknown'
@@ -459,13 +459,13 @@ brand_stats AS (
     GROUP BY b.brand
 )"""
 
-BRAND_STATS_SQL = "WITH" + _BRAND_STATS_CTE + """
+BRAND_STATS_SQL = "WITH" + BRAND_STATS_CTE + """
 SELECT * FROM brand_stats ORDER BY review_count DESC, brand"""
 
-TOP_BRANDS_SQL = "WITH" + _BRAND_STATS_CTE + """
+TOP_BRANDS_SQL = "WITH" + BRAND_STATS_CTE + """
 SELECT * FROM brand_stats ORDER BY review_count DESC, brand LIMIT 20"""
 
-BRAND_PRICE_RATING_CORRELATION_SQL = "WITH" + _BRAND_STATS_CTE + """
+BRAND_PRICE_RATING_CORRELATION_SQL = "WITH" + BRAND_STATS_CTE + """
 SELECT count(*) AS n_brands, """ + _corr_sql("avg_stars", "avg_price") + """ AS corr
 FROM brand_stats WHERE avg_stars IS NOT NULL AND avg_price IS NOT NULL"""
 
@@ -486,7 +486,7 @@ SELECT l.brand, l.n_products, p.review_count,
     """ + _round_money_sql("l.sp", "l.np") + """ AS avg_price
 FROM per_line l JOIN pairs p ON p.brand = l.brand"""
 
-_CATEGORY_STATS_CTE = """
+CATEGORY_STATS_CTE = """
 cats AS (
     SELECT asin, lp, unnest(cs) AS category FROM (
         SELECT asin, CAST(""" + _LENIENT + """ AS DECIMAL(38, 10)) AS lp,
@@ -504,10 +504,10 @@ category_stats AS (
     ) WHERE avg_stars IS NOT NULL
 )"""
 
-CATEGORY_STATS_SQL = "WITH" + _CATEGORY_STATS_CTE + """
+CATEGORY_STATS_SQL = "WITH" + CATEGORY_STATS_CTE + """
 SELECT * FROM category_stats ORDER BY avg_stars DESC, category"""
 
-TOP_CATEGORIES_SQL = "WITH" + _CATEGORY_STATS_CTE + """
+TOP_CATEGORIES_SQL = "WITH" + CATEGORY_STATS_CTE + """
 SELECT * FROM category_stats ORDER BY avg_stars DESC, review_count DESC, category LIMIT 20"""
 
 _UTC_MONTH = "strftime(make_timestamp(r.unixReviewTime * 1000000), '%Y-%m')"

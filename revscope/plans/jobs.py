@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revscope.functions.text import LexiconScorer
-from revscope.operators import cleaning, ingest, profiling, quality, reports, sentiment
+from revscope.operators import cleaning, explore, ingest, profiling, quality, reports, sentiment
+from revscope.plans import publish
 from revscope.sources.tables import load_table, run_dir, stage
 
 
@@ -243,3 +244,67 @@ def preview_rows(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
 def export_fact_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fact table exported to a CSV folder and read back with its declared types."""
     return ingest.export_fact_csv(build_fact(spark, base_dir), run_dir(spark, "fact-csv"))
+
+
+# -- publishing and exploration ----------------------------------------------------------
+
+def publish_review_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the eight result tables under a new folder of the shared folder."""
+    return publish.publish_review_tables(spark, base_dir, run_dir(spark, "published"))
+
+
+def published_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = run_dir(spark, "published")
+    publish.publish_review_tables(spark, base_dir, root)
+    return publish.published_catalog(spark, root)
+
+
+def published_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = run_dir(spark, "published")
+    publish.publish_review_tables(spark, base_dir, root)
+    return publish.published_columns(spark, root)
+
+
+def browse_table(spark: SparkSession, base_dir: str, table: str = "brand_stats",
+                 columns: tuple[str, ...] = ("brand", "avg_stars"), cap: int = explore.BROWSE_CAP) -> DataFrame:
+    tables = publish.build_tables(spark, base_dir)
+    if table not in tables:
+        raise ValueError(f"unknown table {table}; published tables are {list(tables)}")
+    return explore.browse_table(tables[table], list(columns), cap)
+
+
+def column_facets(spark: SparkSession, base_dir: str) -> DataFrame:
+    return explore.column_facets(staged_fact(spark, base_dir))
+
+
+FACETED_FILTERS = (
+    {"column": "brand"},
+    {"column": "predicted_sentiment", "selection": ["negative"]},
+    {"column": "reviewText", "pattern": "broken|dead"},
+)
+
+
+def faceted_filter(spark: SparkSession, base_dir: str, filters: tuple[dict, ...] = FACETED_FILTERS) -> DataFrame:
+    return explore.faceted_filter(staged_fact(spark, base_dir), list(filters))
+
+
+def search_review_text(spark: SparkSession, base_dir: str, pattern: str = "not (good|great)") -> DataFrame:
+    return explore.search_text(build_fact(spark, base_dir), pattern, "reviewText")
+
+
+def sentiment_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return explore.value_frequencies(build_fact(spark, base_dir), "predicted_sentiment")
+
+
+def length_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return explore.length_share(reports.review_length_summary(build_fact(spark, base_dir)))
+
+
+def category_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = publish.build_tables(spark, base_dir)
+    return explore.category_series(t["df_price_rating"], t["df_recommend_sentiment"], t["brand_stats"],
+                                   t["category_stats"])
+
+
+def trend_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    return explore.trend_series(monthly_reviews(spark, base_dir), "review_month")
