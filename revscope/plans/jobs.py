@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revscope.functions.text import LexiconScorer
-from revscope.operators import cleaning, explore, ingest, profiling, quality, reports, sentiment
+from revscope.operators import cleaning, explore, ingest, model, profiling, quality, reports, sentiment
 from revscope.plans import publish
 from revscope.sources.tables import load_table, run_dir, stage
 
@@ -308,3 +308,10 @@ def category_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def trend_series(spark: SparkSession, base_dir: str) -> DataFrame:
     return explore.trend_series(monthly_reviews(spark, base_dir), "review_month")
+
+
+# -- trained sentiment model -------------------------------------------------------------
+
+def train_sentiment_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train on star-labelled cleaned reviews, save and reload the model, label held-out rows."""
+    return model.train_and_label_held_out(clean_reviews(spark, base_dir), run_dir(spark, "sentiment-model"))
