@@ -11,10 +11,10 @@ from revscope.functions.columns import NEGATIVE, POSITIVE, UNKNOWN, col
 # apostrophe, taken from the lower-cased text.
 TOKEN_PATTERN = r"[\p{L}0-9']+"
 
-# Lexicons up to this many terms are inlined into the plan as a map literal
-# (shipped with each task like a broadcast; map lookups scan the keys, so the
-# bound stays small); larger ones are joined with the tokens.
-MAX_INLINE_TERMS = 1_000
+# Lexicons up to this many terms are inlined into the plan as literal term
+# lists (shipped with each task like a broadcast; Catalyst turns each list into
+# a hash-set lookup); larger ones are joined with the tokens.
+MAX_INLINE_TERMS = 10_000
 
 
 def tokens(text: str | Column = "reviewText") -> Column:
@@ -45,46 +45,55 @@ class LexiconScorer:
     def __init__(self, lexicon: DataFrame, max_inline_terms: int = MAX_INLINE_TERMS):
         self.lexicon = lexicon.select("term", "weight", "is_negator")
         self.max_inline_terms = max_inline_terms
-        self._inline: tuple[Column, Column] | None = None
+        self._inline: tuple[dict[int, list[str]], list[str]] | None = None
         self._inline_checked = False
 
-    def _inline_maps(self) -> tuple[Column, Column] | None:
-        """Map literals of the lexicon when its size is within the bound."""
+    def _inline_terms(self) -> tuple[dict[int, list[str]], list[str]] | None:
+        """Terms by non-zero weight, and the negators, when the lexicon is within the bound.
+
+        The size is checked with a bounded count before anything is collected.
+        """
         if not self._inline_checked:
             self._inline_checked = True
             bounded = self.lexicon.limit(self.max_inline_terms + 1).count()
             if bounded <= self.max_inline_terms:
-                rows = self.lexicon.where(F.col("term").isNotNull()).collect()
-                terms = [r["term"] for r in rows]
-                weights = F.map_from_arrays(
-                    F.array(*[F.lit(t) for t in terms]).cast("array<string>"),
-                    F.array(*[F.lit(int(r["weight"] or 0)) for r in rows]).cast("array<int>"),
-                )
-                negators = F.array(*[F.lit(r["term"]) for r in rows if r["is_negator"]]).cast("array<string>")
-                self._inline = (weights, negators)
+                by_weight: dict[int, list[str]] = {}
+                negators: list[str] = []
+                for row in self.lexicon.where(F.col("term").isNotNull()).collect():
+                    if row["weight"]:
+                        by_weight.setdefault(int(row["weight"]), []).append(row["term"])
+                    if row["is_negator"]:
+                        negators.append(row["term"])
+                self._inline = (by_weight, negators)
         return self._inline
 
     def score_tokens(self, toks: Column) -> Column | None:
         """Score of a token-array column, or None when the lexicon is too large to inline."""
-        maps = self._inline_maps()
-        if maps is None:
+        terms = self._inline_terms()
+        if terms is None:
             return None
-        weights, negators = maps
-        no_prev = F.array(F.lit(None).cast("string"))
-        prevs = F.concat(no_prev, F.slice(toks, 1, F.greatest(F.size(toks) - 1, F.lit(0))))
+        by_weight, negators = terms
+        weighted = [t for ts in by_weight.values() for t in ts]
+
+        def weight(t: Column) -> Column:
+            w = F.lit(0)
+            for value, ts in sorted(by_weight.items()):
+                w = F.when(t.isin(*ts), F.lit(value)).otherwise(w)
+            return F.when(t.isin(*weighted), w).otherwise(F.lit(0)) if weighted else F.lit(0)
 
         def token_score(t: Column, prev: Column) -> Column:
-            w = F.coalesce(F.try_element_at(weights, t), F.lit(0))
-            flipped = F.coalesce(F.array_contains(negators, prev), F.lit(False))
-            return F.when(flipped, -w).otherwise(w)
+            flipped = prev.isin(*negators) if negators else F.lit(False)
+            return F.when(F.coalesce(flipped, F.lit(False)), -weight(t)).otherwise(weight(t))
 
+        no_prev = F.array(F.lit(None).cast("string"))
+        prevs = F.concat(no_prev, F.slice(toks, 1, F.greatest(F.size(toks) - 1, F.lit(0))))
         total = F.aggregate(F.zip_with(toks, prevs, token_score), F.lit(0), lambda acc, x: acc + x)
         return F.when(F.size(toks) > 0, total).cast("int")
 
     def add_score(self, df: DataFrame, text: str = "reviewText", score_col: str = "score",
                   label_col: str = "predicted_sentiment") -> DataFrame:
         """Append the score and label of ``text`` to every row of ``df``."""
-        if self._inline_maps() is None:
+        if self._inline_terms() is None:
             return self._add_score_by_join(df, text, score_col, label_col)
         with_tokens = df.withColumn("_tokens", tokens(text))
         scored = with_tokens.withColumn(score_col, self.score_tokens(F.col("_tokens"))).drop("_tokens")
