@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,7 +76,11 @@ def build_tables(spark: SparkSession, base_dir: str, fact: DataFrame | None = No
     }
 
 
-def publish_review_tables(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
+def _write_parquet(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").parquet(path)
+
+
+def publish_review_tables(spark: SparkSession, base_dir: str, root: str, parallel_writes: int = 4) -> DataFrame:
     """Run the whole batch and publish the eight tables under ``root``.
 
     The fact table is staged once and every fact report reads the staged copy.
@@ -86,9 +91,12 @@ def publish_review_tables(spark: SparkSession, base_dir: str, root: str) -> Data
     staged = build_tables(spark, base_dir)["review_sentiment"]
     fact = stage(staged, paths["review_sentiment"])
     tables = build_tables(spark, base_dir, fact=fact)
-    for name, df in tables.items():
-        if name != "review_sentiment":
-            df.write.mode("overwrite").parquet(paths[name])
+    pending = [(paths[name], df) for name, df in tables.items() if name != "review_sentiment"]
+    # The seven reports are independent Spark jobs; submitting them together lets
+    # the scheduler overlap their stages instead of idling between small ones.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_writes, len(pending)))) as pool:
+        for done in [pool.submit(_write_parquet, df, path) for path, df in pending]:
+            done.result()
     counts = [
         spark.read.parquet(paths[name]).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"),
