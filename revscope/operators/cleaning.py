@@ -26,8 +26,19 @@ def drop_missing(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.dropna(subset=cols)
 
 
-def clean_reviews(reviews: DataFrame) -> DataFrame:
-    """Reviews with product, text and rating, one per (asin, reviewText)."""
+# Review columns the fact table and its reports need; cleaning a projection to
+# these gives the same survivors (the survivor depends on review_id alone) and
+# keeps the wide text-free columns out of the shuffle.
+FACT_INPUT_COLUMNS = ["review_id", "asin", "reviewText", "helpful", "overall"]
+
+
+def clean_reviews(reviews: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Reviews with product, text and rating, one per (asin, reviewText).
+
+    ``columns`` limits the output (and the shuffle) to those review columns.
+    """
+    if columns is not None:
+        reviews = reviews.select(*columns)
     present = drop_missing(reviews, ["asin", "reviewText", "overall"])
     return keep_lowest_id(present, ["asin", "reviewText"], "review_id")
 

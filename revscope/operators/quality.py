@@ -89,6 +89,12 @@ def _as_checks(row_df: DataFrame, names: list[str], sign: int = 1) -> DataFrame:
     return out.select("check", (F.col("n_rows") * sign).cast("long").alias("n_rows"))
 
 
+def _stack_signed(row_df: DataFrame, items: list[tuple[str, str, int]]) -> DataFrame:
+    """A one-row frame as ``(check, n_rows)`` rows, each value times its sign."""
+    pairs = ", ".join(f"'{check}', CAST(`{col}` AS BIGINT) * {sign}" for check, col, sign in items)
+    return row_df.selectExpr(f"stack({len(items)}, {pairs}) AS (check, n_rows)")
+
+
 def _sum_checks(parts: list[DataFrame], order: list[str]) -> DataFrame:
     """Sum signed contributions per check; every check in ``order`` appears."""
     zero = parts[0].sparkSession.createDataFrame([(c, 0) for c in order], "check string, n_rows long")
@@ -117,12 +123,11 @@ def review_quality_report(reviews: DataFrame, products: DataFrame) -> DataFrame:
     id_counts = ids.agg(F.count(F.lit(1)).alias("n_ids"), F.coalesce(F.sum("_keyed"), F.lit(0)).alias("n_keyed"))
     key_counts = reviews.where(keyed).select("asin", "reviewText").distinct().agg(F.count(F.lit(1)).alias("n_keys"))
     # repeated_rows = rows - distinct ids; near_copies = keyed distinct ids - distinct keys
+    plain = [c for c in REVIEW_CHECKS if c not in ("repeated_rows", "near_copies")]
     parts = [
-        _as_checks(row_counts, [c for c in REVIEW_CHECKS if c not in ("repeated_rows", "near_copies")]),
-        _as_checks(row_counts.select(F.col("rows").alias("repeated_rows")), ["repeated_rows"]),
-        _as_checks(id_counts.select(F.col("n_ids").alias("repeated_rows")), ["repeated_rows"], sign=-1),
-        _as_checks(id_counts.select(F.col("n_keyed").alias("near_copies")), ["near_copies"]),
-        _as_checks(key_counts.select(F.col("n_keys").alias("near_copies")), ["near_copies"], sign=-1),
+        _as_checks(row_counts.withColumn("repeated_rows", F.col("rows")), plain + ["repeated_rows"]),
+        _stack_signed(id_counts, [("repeated_rows", "n_ids", -1), ("near_copies", "n_keyed", 1)]),
+        _stack_signed(key_counts, [("near_copies", "n_keys", -1)]),
     ]
     return _sum_checks(parts, REVIEW_CHECKS)
 

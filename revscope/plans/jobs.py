@@ -35,7 +35,7 @@ def _lexicon(spark, base_dir):
 
 def build_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     """The scored fact table, computed lazily (not staged)."""
-    clean_r = cleaning.clean_reviews(_reviews(spark, base_dir))
+    clean_r = cleaning.clean_reviews(_reviews(spark, base_dir), cleaning.FACT_INPUT_COLUMNS)
     clean_p = cleaning.clean_products(_products(spark, base_dir))
     scorer = LexiconScorer(_lexicon(spark, base_dir))
     return sentiment.review_sentiment(clean_r, clean_p, scorer)
@@ -108,7 +108,7 @@ def star_votes_by_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def votes_by_star_rating(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.votes_by_star_rating(clean_reviews(spark, base_dir))
+    return reports.votes_by_star_rating(cleaning.clean_reviews(_reviews(spark, base_dir), cleaning.FACT_INPUT_COLUMNS))
 
 
 # -- fact-table reports ------------------------------------------------------------------
@@ -220,7 +220,7 @@ def duplicate_review_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def join_coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    clean_r = cleaning.clean_reviews(_reviews(spark, base_dir))
+    clean_r = cleaning.clean_reviews(_reviews(spark, base_dir), cleaning.FACT_INPUT_COLUMNS)
     clean_p = cleaning.clean_products(_products(spark, base_dir))
     fact = sentiment.review_sentiment(clean_r, clean_p, LexiconScorer(_lexicon(spark, base_dir)))
     return quality.join_coverage_report(clean_r, clean_p, fact, cleaning.clean_prices(clean_p))
@@ -314,4 +314,5 @@ def trend_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def train_sentiment_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train on star-labelled cleaned reviews, save and reload the model, label held-out rows."""
-    return model.train_and_label_held_out(clean_reviews(spark, base_dir), run_dir(spark, "sentiment-model"))
+    clean = cleaning.clean_reviews(_reviews(spark, base_dir), cleaning.FACT_INPUT_COLUMNS)
+    return model.train_and_label_held_out(clean, run_dir(spark, "sentiment-model"))

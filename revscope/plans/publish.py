@@ -62,7 +62,8 @@ def build_tables(spark: SparkSession, base_dir: str, fact: DataFrame | None = No
     lexicon = load_table(spark, base_dir, "sentiment_lexicon")
     clean_p = cleaning.clean_products(products)
     if fact is None:
-        fact = sentiment.review_sentiment(cleaning.clean_reviews(reviews), clean_p, LexiconScorer(lexicon))
+        clean_r = cleaning.clean_reviews(reviews, cleaning.FACT_INPUT_COLUMNS)
+        fact = sentiment.review_sentiment(clean_r, clean_p, LexiconScorer(lexicon))
     flags = cleaning.expand_recommendations(feed)
     return {
         "review_sentiment": fact,
