@@ -24,6 +24,7 @@ from revscope.functions.columns import (
     round_half_up,
     safe_ratio,
     star_sentiment as star_class,
+    utc_date,
     vote_count,
 )
 from revscope.operators.cleaning import (
@@ -330,6 +331,74 @@ def review_word_counts(reviews: DataFrame) -> DataFrame:
 
 
 
+
+# -- further review analyses -------------------------------------------------------------
+
+def brand_monthly_trend(products: DataFrame, reviews: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Review count and mean stars (2 dp) per known brand and month.
+
+    Each raw review counts once per known-brand catalogue line of its asin, as
+    in the brand report; the null period (no review time) is its own group.
+    """
+    lines = known_brand_products(products).where(F.col("asin").isNotNull()).select("asin", "brand")
+    per_period = reviews.where(F.col("asin").isNotNull()).groupBy(
+        "asin", period("unixReviewTime", "month", zone).alias("review_month")
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum("overall").alias("s"), F.count("overall").alias("c"))
+    out = per_period.join(lines, "asin", "inner").groupBy("brand", "review_month").agg(
+        F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("c").alias("c")
+    )
+    return out.select(
+        "brand", "review_month", F.col("n").cast("long").alias("num_reviews"),
+        round_half_up(safe_ratio("s", "c"), 2).alias("avg_stars"),
+    )
+
+
+def reviewer_activity(reviews: DataFrame) -> DataFrame:
+    """Per reviewer: distinct reviews and products, mean stars, first and last review day.
+
+    Copies of a review (same review_id) count once.
+    """
+    distinct = reviews.groupBy("review_id").agg(
+        F.first("reviewerID", ignorenulls=True).alias("reviewerID"),
+        F.first("asin", ignorenulls=True).alias("asin"),
+        F.first("overall", ignorenulls=True).alias("overall"),
+        F.first("unixReviewTime", ignorenulls=True).alias("t"),
+    )
+    day = utc_date("t")
+    out = distinct.groupBy("reviewerID").agg(
+        F.count(F.lit(1)).alias("n_reviews"),
+        F.count_distinct("asin").alias("n_products"),
+        F.avg("overall").alias("avg_stars"),
+        F.min(day).alias("first_review_day"),
+        F.max(day).alias("last_review_day"),
+    )
+    return out.select("reviewerID", F.col("n_reviews").cast("long"), F.col("n_products").cast("long"),
+                      "avg_stars", "first_review_day", "last_review_day")
+
+
+def helpfulness_by_star(reviews: DataFrame) -> DataFrame:
+    """Per star value: distinct reviews, helpful and total votes, and the helpful share.
+
+    Votes count only where ``helpful`` holds exactly two non-null numbers.
+    """
+    h = F.col("helpful")
+    complete = (F.size(h) == 2) & ~F.exists(h, lambda x: x.isNull())
+    distinct = reviews.dropDuplicates(["review_id"]).select(
+        "overall",
+        F.when(complete, F.get(h, 0)).alias("up"),
+        F.when(complete, F.get(h, 1)).alias("total"),
+    )
+    out = distinct.groupBy("overall").agg(
+        F.count(F.lit(1)).alias("n_reviews"),
+        F.sum("up").alias("helpful_votes"),
+        F.sum("total").alias("total_votes"),
+    )
+    return out.select(
+        "overall", F.col("n_reviews").cast("long"), F.col("helpful_votes").cast("long"),
+        F.col("total_votes").cast("long"), safe_ratio("helpful_votes", "total_votes").alias("helpful_share"),
+    )
+
+
 # Reference SQL (DuckDB, over the input tables as views) stating each result;
 # the tests compare the operators with it.  Star means are rounded half up with
 # integer arithmetic (ratings are whole or half stars) and price means from
@@ -544,3 +613,33 @@ REVIEW_WORD_COUNTS_SQL = """
 SELECT word, count(*) AS n FROM (
     SELECT unnest(string_split(reviewText, ' ')) AS word FROM reviews WHERE reviewText IS NOT NULL
 ) GROUP BY word"""
+
+
+BRAND_MONTHLY_TREND_SQL = f"""
+SELECT b.brand, {_UTC_MONTH} AS review_month, count(*) AS num_reviews,
+    {_round_stars_sql("sum(r.overall)", "count(r.overall)", 2)} AS avg_stars
+FROM reviews r JOIN products b ON b.asin = r.asin
+WHERE b.brand IS NOT NULL AND b.brand <> 'Unknown'
+GROUP BY b.brand, {_UTC_MONTH}"""
+
+REVIEWER_ACTIVITY_SQL = """
+WITH d AS (
+    SELECT review_id, any_value(reviewerID) AS reviewerID, any_value(asin) AS asin,
+        any_value(overall) AS overall, any_value(unixReviewTime) AS t
+    FROM reviews GROUP BY review_id
+)
+SELECT reviewerID, count(*) AS n_reviews, count(DISTINCT asin) AS n_products, avg(overall) AS avg_stars,
+    min(CAST(make_timestamp(t * 1000000) AS DATE)) AS first_review_day,
+    max(CAST(make_timestamp(t * 1000000) AS DATE)) AS last_review_day
+FROM d GROUP BY reviewerID"""
+
+HELPFULNESS_BY_STAR_SQL = """
+WITH d AS (
+    SELECT DISTINCT ON (review_id) overall,
+        CASE WHEN len(helpful) = 2 AND list_count(helpful) = 2 THEN helpful[1] END AS up,
+        CASE WHEN len(helpful) = 2 AND list_count(helpful) = 2 THEN helpful[2] END AS total
+    FROM reviews
+)
+SELECT overall, count(*) AS n_reviews, CAST(sum(up) AS BIGINT) AS helpful_votes, CAST(sum(total) AS BIGINT) AS total_votes,
+    CASE WHEN sum(total) <> 0 THEN sum(up)::DOUBLE / sum(total) END AS helpful_share
+FROM d GROUP BY overall"""

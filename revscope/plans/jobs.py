@@ -197,6 +197,18 @@ def brand_price_rating_correlation(spark: SparkSession, base_dir: str) -> DataFr
     return reports.brand_price_rating_correlation(brand_stats(spark, base_dir))
 
 
+def brand_monthly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.brand_monthly_trend(_products(spark, base_dir), _reviews(spark, base_dir))
+
+
+def reviewer_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.reviewer_activity(_reviews(spark, base_dir))
+
+
+def helpfulness_by_star(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.helpfulness_by_star(_reviews(spark, base_dir))
+
+
 def review_counts_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.review_counts_by_product(_reviews(spark, base_dir))
 

@@ -61,6 +61,9 @@ CASES = {
     "length_share": (jobs.length_share, explore.LENGTH_SHARE_SQL),
     "category_series": (jobs.category_series, explore.CATEGORY_SERIES_SQL),
     "trend_series": (jobs.trend_series, explore.TREND_SERIES_SQL),
+    "brand_monthly_trend": (jobs.brand_monthly_trend, reports.BRAND_MONTHLY_TREND_SQL),
+    "reviewer_activity": (jobs.reviewer_activity, reports.REVIEWER_ACTIVITY_SQL),
+    "helpfulness_by_star": (jobs.helpfulness_by_star, reports.HELPFULNESS_BY_STAR_SQL),
 }
 
 ORDERED = {"price_tier_ratings", "top_brands", "top_categories", "review_counts_by_product",
