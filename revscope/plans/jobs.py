@@ -49,40 +49,49 @@ def staged_fact(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- cleaning ----------------------------------------------------------------------------
 
 def clean_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviews with product, text and rating, one per product and exact text (lowest review_id)."""
     return cleaning.clean_reviews(_reviews(spark, base_dir))
 
 
 def clean_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogue lines with product and brand, one per product and brand (lowest row id)."""
     return cleaning.clean_products(_products(spark, base_dir))
 
 
 def clean_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned catalogue lines whose price is a plain unsigned decimal, with its value."""
     return cleaning.clean_prices(cleaning.clean_products(_products(spark, base_dir)))
 
 
 def expand_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per product id listed in each retailer review, with its raw recommend flag."""
     return cleaning.expand_recommendations(_feed(spark, base_dir))
 
 
 def parse_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The strict and the lenient price reading of every catalogue line."""
     return cleaning.parse_prices(_products(spark, base_dir))
 
 
 def explode_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per category occurrence in each catalogue line's category paths."""
     return cleaning.explode_categories(_products(spark, base_dir))
 
 
 # -- sentiment ---------------------------------------------------------------------------
 
 def star_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every raw review labelled by stars, with class index, votes and text length."""
     return sentiment.star_sentiment(_reviews(spark, base_dir))
 
 
 def lexicon_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lexicon score and label of each distinct review's text."""
     return sentiment.lexicon_sentiment(_reviews(spark, base_dir), _lexicon(spark, base_dir))
 
 
 def tokenize_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lower-case word tokens of each distinct review with text."""
     return sentiment.tokenize_reviews(_reviews(spark, base_dir))
 
 
@@ -96,142 +105,175 @@ def review_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- star-rating reports -----------------------------------------------------------------
 
 def star_sentiment_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw reviews per star-rating class."""
     return reports.star_sentiment_counts(star_sentiment(spark, base_dir))
 
 
 def star_vote_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correlations of votes with length, stars and star class over raw reviews."""
     return reports.vote_correlations(star_sentiment(spark, base_dir))
 
 
 def star_votes_by_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean votes per star-rating class over raw reviews."""
     return reports.star_votes_by_sentiment(star_sentiment(spark, base_dir))
 
 
 def votes_by_star_rating(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Review count and mean votes per star value among cleaned reviews."""
     return reports.votes_by_star_rating(cleaning.clean_reviews(_reviews(spark, base_dir), cleaning.FACT_INPUT_COLUMNS))
 
 
 # -- fact-table reports ------------------------------------------------------------------
 
 def predicted_sentiment_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fact-table reviews per predicted label."""
     return reports.predicted_sentiment_counts(build_fact(spark, base_dir))
 
 
 def predicted_vote_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correlations of votes with length, stars and predicted index over the fact table."""
     return reports.vote_correlations(build_fact(spark, base_dir))
 
 
 def predicted_votes_by_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Review count and mean votes per predicted label."""
     return reports.predicted_votes_by_sentiment(build_fact(spark, base_dir))
 
 
 def price_tier_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean star rating per price tier (Low, Medium, High)."""
     return reports.price_tier_ratings(build_fact(spark, base_dir), clean_prices(spark, base_dir))
 
 
 def price_tier_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs and mean predicted sentiment index per price tier."""
     return reports.price_tier_sentiment(build_fact(spark, base_dir), clean_prices(spark, base_dir))
 
 
 def review_length_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean votes and review count for long and short reviews."""
     return reports.review_length_summary(build_fact(spark, base_dir))
 
 
 def recommendation_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean sentiment index and votes per raw retailer recommend flag."""
     flags = cleaning.expand_recommendations(_feed(spark, base_dir))
     return reports.recommendation_sentiment(build_fact(spark, base_dir), flags)
 
 
 def recommendation_sentiment_normalized(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recommendation report with trimmed ids and TRUE/FALSE flags."""
     flags = cleaning.expand_recommendations_normalized(_feed(spark, base_dir))
     return reports.recommendation_sentiment(build_fact(spark, base_dir), flags)
 
 
 def sentiment_star_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Star class against predicted label over the fact table."""
     return reports.sentiment_star_crosstab(build_fact(spark, base_dir))
 
 
 def brand_sentiment_disagreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per brand, how often the text label contradicts a clear star rating."""
     return reports.brand_sentiment_disagreement(build_fact(spark, base_dir))
 
 
 # -- raw-input reports -------------------------------------------------------------------
 
 def brand_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per known brand: joined rows, mean stars and mean price, busiest first."""
     return reports.brand_stats(_products(spark, base_dir), _reviews(spark, base_dir))
 
 
 def brand_stats_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Brand report counting real reviews, price averaged over catalogue lines."""
     return reports.brand_stats_by_product(_products(spark, base_dir), _reviews(spark, base_dir))
 
 
 def category_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per category: joined rows, mean stars and mean price, best rated first."""
     return reports.category_stats(_products(spark, base_dir), _reviews(spark, base_dir))
 
 
 def monthly_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Review count and mean stars per product and UTC month."""
     return reports.period_reviews(_products(spark, base_dir), _reviews(spark, base_dir), "month")
 
 
 def yearly_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Review count and mean stars per product and UTC year."""
     return reports.period_reviews(_products(spark, base_dir), _reviews(spark, base_dir), "year")
 
 
 def monthly_reviews_in_zone(spark: SparkSession, base_dir: str, zone: str = "America/Los_Angeles") -> DataFrame:
+    """Monthly product summary with months in a named time zone."""
     return reports.period_reviews(_products(spark, base_dir), _reviews(spark, base_dir), "month", zone)
 
 
 def monthly_trend_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Review count and mean stars per month across all catalogued products."""
     return reports.monthly_trend_rollup(_products(spark, base_dir), _reviews(spark, base_dir))
 
 
 def top_brands(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 brands with the most reviews."""
     return reports.top_brands(brand_stats(spark, base_dir))
 
 
 def top_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 categories with the highest mean stars."""
     return reports.top_categories(category_stats(spark, base_dir))
 
 
 def brand_price_rating_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correlation of brand mean stars with brand mean price."""
     return reports.brand_price_rating_correlation(brand_stats(spark, base_dir))
 
 
 def brand_monthly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Review count and mean stars per known brand and month."""
     return reports.brand_monthly_trend(_products(spark, base_dir), _reviews(spark, base_dir))
 
 
 def reviewer_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per reviewer: reviews, products, mean stars, first and last review day."""
     return reports.reviewer_activity(_reviews(spark, base_dir))
 
 
 def helpfulness_by_star(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per star value: reviews, helpful and total votes, helpful share."""
     return reports.helpfulness_by_star(_reviews(spark, base_dir))
 
 
 def review_counts_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw review rows per product, most reviewed first."""
     return reports.review_counts_by_product(_reviews(spark, base_dir))
 
 
 def review_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Occurrences of each word, splitting texts on single spaces."""
     return reports.review_word_counts(_reviews(spark, base_dir))
 
 
 # -- data quality ------------------------------------------------------------------------
 
 def review_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw review rows failing each data-quality check."""
     return quality.review_quality_report(_reviews(spark, base_dir), _products(spark, base_dir))
 
 
 def product_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw catalogue lines failing each data-quality check."""
     return quality.product_quality_report(_products(spark, base_dir))
 
 
 def duplicate_review_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product-and-text groups that cleaning collapses, with the kept review id."""
     return quality.duplicate_review_report(_reviews(spark, base_dir))
 
 
 def join_coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Join misses and boundary cases the published reports depend on."""
     clean_r = cleaning.clean_reviews(_reviews(spark, base_dir), cleaning.FACT_INPUT_COLUMNS)
     clean_p = cleaning.clean_products(_products(spark, base_dir))
     fact = sentiment.review_sentiment(clean_r, clean_p, LexiconScorer(_lexicon(spark, base_dir)))
@@ -239,17 +281,20 @@ def join_coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct values of every review column, in one pass."""
     return quality.approx_distinct_counts(_reviews(spark, base_dir))
 
 
 # -- profiling and export ----------------------------------------------------------------
 
 def input_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Schema, row count and column count of each input table."""
     tables = {name: load_table(spark, base_dir, name) for name in ("reviews", "products", "retailer_reviews")}
     return profiling.input_profile(tables)
 
 
 def preview_rows(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
+    """A few rows of the reviews table."""
     return profiling.preview_rows(_reviews(spark, base_dir), n)
 
 
@@ -266,12 +311,14 @@ def publish_review_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def published_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The published tables with a description and row count."""
     root = run_dir(spark, "published")
     publish.publish_review_tables(spark, base_dir, root)
     return publish.published_catalog(spark, root)
 
 
 def published_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Columns, order and types of every published table."""
     root = run_dir(spark, "published")
     publish.publish_review_tables(spark, base_dir, root)
     return publish.published_columns(spark, root)
@@ -279,6 +326,7 @@ def published_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def browse_table(spark: SparkSession, base_dir: str, table: str = "brand_stats",
                  columns: tuple[str, ...] = ("brand", "avg_stars"), cap: int = explore.BROWSE_CAP) -> DataFrame:
+    """Chosen columns of a published table, capped at 1,000 rows."""
     tables = publish.build_tables(spark, base_dir)
     if table not in tables:
         raise ValueError(f"unknown table {table}; published tables are {list(tables)}")
@@ -286,6 +334,7 @@ def browse_table(spark: SparkSession, base_dir: str, table: str = "brand_stats",
 
 
 def column_facets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per fact column: distinct count, pick list or search, and the pick values."""
     return explore.column_facets(staged_fact(spark, base_dir))
 
 
@@ -297,28 +346,34 @@ FACETED_FILTERS = (
 
 
 def faceted_filter(spark: SparkSession, base_dir: str, filters: tuple[dict, ...] = FACETED_FILTERS) -> DataFrame:
+    """Fact rows left after per-column facet filters applied in order."""
     return explore.faceted_filter(staged_fact(spark, base_dir), list(filters))
 
 
 def search_review_text(spark: SparkSession, base_dir: str, pattern: str = "not (good|great)") -> DataFrame:
+    """Fact rows whose text matches a pattern, ignoring case."""
     return explore.search_text(build_fact(spark, base_dir), pattern, "reviewText")
 
 
 def sentiment_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Frequency of each predicted label, most frequent first."""
     return explore.value_frequencies(build_fact(spark, base_dir), "predicted_sentiment")
 
 
 def length_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of long and short reviews in percent."""
     return explore.length_share(reports.review_length_summary(build_fact(spark, base_dir)))
 
 
 def category_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Long-form chart series: tier rating, flag sentiment, brand and category figures."""
     t = publish.build_tables(spark, base_dir)
     return explore.category_series(t["df_price_rating"], t["df_recommend_sentiment"], t["brand_stats"],
                                    t["category_stats"])
 
 
 def trend_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-product monthly rows ordered by month."""
     return explore.trend_series(monthly_reviews(spark, base_dir), "review_month")
 
 
