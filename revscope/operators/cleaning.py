@@ -14,10 +14,15 @@ from revscope.functions.columns import lenient_price, parse_categories, strict_p
 
 
 def keep_lowest_id(df: DataFrame, keys: list[str], id_col: str) -> DataFrame:
-    """One row per ``keys``: the one with the lowest ``id_col``, columns unchanged."""
+    """One row per ``keys``: the one with the lowest ``id_col``, columns unchanged.
+
+    A 64-bit hash of the keys leads the grouping key: grouping stays exact (the
+    keys themselves follow), but the sort behind the aggregate compares the
+    hash first instead of long review texts.
+    """
     others = [c for c in df.columns if c not in keys and c != id_col]
     best = F.min(F.struct(id_col, *others)).alias("_best")
-    out = df.groupBy(*keys).agg(best)
+    out = df.groupBy(F.xxhash64(*keys).alias("_key_hash"), *keys).agg(best)
     return out.select(*[F.col(k) for k in keys], "_best.*").select(*df.columns)
 
 
