@@ -7,7 +7,7 @@
 
 Works the same under ``spark-submit``; cluster settings come from the
 submission.  ``publish_review_tables`` with ``--output`` publishes there; other
-jobs write their result to ``--output`` in the chosen format.
+jobs write their result to ``--output`` (a new path) in the chosen format.
 """
 
 from __future__ import annotations
@@ -59,7 +59,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     result = catalog[args.job](spark, args.input)
     if args.output:
-        writer = result.write.mode("overwrite")
+        writer = result.write.mode("errorifexists")
         if args.format == "csv":
             writer = writer.option("header", "true").option("escape", '"')
         writer.format(args.format).save(args.output)

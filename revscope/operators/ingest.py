@@ -2,7 +2,9 @@
 
 Every row is kept and tagged; rows with any issue are also written to a
 quarantine table, so a bad row is visible for repair instead of silently lost.
-Outputs are written with overwrite, so a rerun replaces both tables.
+Outputs are versioned under the output folder (see ``sources.versions``): a
+rerun commits a new version of both tables, which readers then see instead of
+the earlier one.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from revscope.functions.columns import decimal_number, issue_list
 from revscope.operators.quality import bad_categories, bad_votes, invalid_rating, missing_rating, strict_price_invalid
 from revscope.schemas import FACT_SCHEMA, PRODUCT_COLUMNS, RETAILER_RENAMES
-from revscope.sources import files
+from revscope.sources import files, versions
 
 INGEST_REVIEW_COLUMNS = ["review_id", "asin", "reviewText", "overall", "helpful", "unixReviewTime"]
 INGEST_PRODUCT_COLUMNS = ["product_row_id", "asin", "brand", "price", "categories"]
@@ -45,11 +47,15 @@ def product_issues(df: DataFrame) -> DataFrame:
 
 
 def _stage_with_quarantine(tagged: DataFrame, out_dir: str) -> DataFrame:
-    """Write all rows to ``out_dir/staged`` and rows with issues to ``out_dir/quarantine``."""
-    staged_path, quarantine_path = f"{out_dir}/staged", f"{out_dir}/quarantine"
-    tagged.write.mode("overwrite").parquet(staged_path)
-    staged = tagged.sparkSession.read.parquet(staged_path)
-    staged.where(F.size("issues") > 0).write.mode("overwrite").parquet(quarantine_path)
+    """Write a new version of ``staged`` (all rows) and ``quarantine`` (rows with issues)."""
+    spark = tagged.sparkSession
+    run_id = versions.new_run_id()
+    staged_path = versions.version_path(out_dir, "staged", run_id)
+    quarantine_path = versions.version_path(out_dir, "quarantine", run_id)
+    versions.write_new(tagged, staged_path)
+    staged = spark.read.parquet(staged_path)
+    versions.write_new(staged.where(F.size("issues") > 0), quarantine_path)
+    versions.commit(spark, out_dir, run_id, {"staged": staged_path, "quarantine": quarantine_path})
     return staged
 
 
@@ -103,14 +109,24 @@ def type_feed(renamed: DataFrame) -> DataFrame:
 
 
 def ingest_retailer_reviews(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
-    """Retailer feed CSV -> renamed, typed and staged at ``out_dir/staged``."""
+    """Retailer feed CSV -> renamed, typed and staged as a new version under ``out_dir``."""
     typed = type_feed(rename_feed_columns(files.read_csv_text(spark, csv_path)))
-    path = f"{out_dir}/staged"
-    typed.write.mode("overwrite").parquet(path)
+    run_id = versions.new_run_id()
+    path = versions.version_path(out_dir, "staged", run_id)
+    versions.write_new(typed, path)
+    versions.commit(spark, out_dir, run_id, {"staged": path})
     return spark.read.parquet(path)
 
 
-def export_fact_csv(fact: DataFrame, path: str) -> DataFrame:
-    """Write the fact table as a CSV folder with header and read it back losslessly."""
+def export_fact_csv(fact: DataFrame, out_dir: str) -> DataFrame:
+    """Export the fact table as a new CSV version under ``out_dir`` and read it back losslessly.
+
+    The newest committed export replaces earlier ones for readers
+    (``versions.latest(spark, out_dir)["fact_csv"]``).
+    """
+    spark = fact.sparkSession
+    run_id = versions.new_run_id()
+    path = versions.version_path(out_dir, "fact_csv", run_id)
     files.write_csv(fact.select(*FACT_SCHEMA.fieldNames()), path)
-    return files.read_csv_typed(fact.sparkSession, path, FACT_SCHEMA)
+    versions.commit(spark, out_dir, run_id, {"fact_csv": path})
+    return files.read_csv_typed(spark, path, FACT_SCHEMA)

@@ -82,11 +82,11 @@ class TrainedScorer:
 
 
 def train_and_label_held_out(clean_reviews_df: DataFrame, model_path: str) -> DataFrame:
-    """Train on star labels of the non-held-out rows, save the model, reload it and
-    label the held-out rows from their text."""
+    """Train on star labels of the non-held-out rows, save the model to the new
+    path ``model_path``, reload it and label the held-out rows from their text."""
     labelled = star_labels(clean_reviews_df).select("review_id", "reviewText", "label")
     model = train(labelled.where(~is_held_out()))
-    model.write().overwrite().save(model_path)
+    model.write().save(model_path)
     reloaded = PipelineModel.load(model_path)
     held = labelled.where(is_held_out())
     return predict(reloaded, held).select("review_id", "label", "predicted_sentiment")

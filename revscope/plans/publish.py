@@ -11,8 +11,6 @@ place for the storage's own retention rules.
 
 from __future__ import annotations
 
-import datetime as _dt
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -30,6 +28,7 @@ from revscope.operators.reports import (
     YEARLY_REVIEWS_SQL,
 )
 from revscope.sources.tables import load_table, stage
+from revscope.sources.versions import new_run_id, write_new
 
 # Published tables, in publishing order, with what each helps to judge.
 PUBLISHED_TABLES = {
@@ -49,11 +48,6 @@ PUBLISHED_TABLES = {
 }
 
 
-def new_run_id() -> str:
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{stamp}-{uuid.uuid4().hex[:8]}"
-
-
 def build_tables(spark: SparkSession, base_dir: str, fact: DataFrame | None = None) -> dict[str, DataFrame]:
     """The eight result tables as lazy frames; ``fact`` may be a staged copy."""
     reviews = load_table(spark, base_dir, "reviews")
@@ -78,7 +72,7 @@ def build_tables(spark: SparkSession, base_dir: str, fact: DataFrame | None = No
 
 
 def _write_parquet(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    write_new(df, path)
 
 
 def publish_review_tables(spark: SparkSession, base_dir: str, root: str, parallel_writes: int = 4) -> DataFrame:
@@ -109,7 +103,7 @@ def publish_review_tables(spark: SparkSession, base_dir: str, root: str, paralle
     ]
     manifest = reduce(DataFrame.unionByName, counts).coalesce(1)
     manifest_path = f"{root}/_manifest/run={run_id}"
-    manifest.write.mode("overwrite").parquet(manifest_path)
+    write_new(manifest, manifest_path)
     register_published(spark, root)
     return spark.read.parquet(manifest_path).select("table_name", "row_count")
 

@@ -60,8 +60,8 @@ def select_by_header(df: DataFrame, names: list[str]) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """A CSV folder with a header, replacing any earlier one at ``path``."""
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    """A CSV folder with a header at the new path ``path``."""
+    df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -70,7 +70,8 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").json(path)
+    """JSON Lines at the new path ``path``."""
+    df.write.mode("errorifexists").json(path)
 
 
 READERS = {".csv": "csv", ".json": "json", ".jsonl": "json", ".parquet": "parquet"}

@@ -50,10 +50,10 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the re-read table.
+    """Write ``df`` as Parquet at the new path ``path`` and return the re-read table.
 
     This cuts the lineage: everything downstream reads the typed, columnar copy
     and a lost executor recomputes from the files, not from the raw inputs.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -4,10 +4,12 @@ Reviews land as files in a folder and are read as a stream with the declared
 schema.  Keyed results (per day, per product-month, per fact key, per label)
 are kept in Spark's state store with no watermark, so a row arriving however
 late still updates its group.  Each micro-batch writes the rows it changed to
-``<out>/changes/batch_id=<n>`` with overwrite: a batch replayed after a restart
-rewrites the same folder, so nothing is lost or counted twice, and the state
-store plus the checkpoint carry everything else.  The current table is the
-newest row per key (merge on read, see ``current_rows``).
+a new folder ``<out>/changes/batch_id=<n>/attempt=<id>`` and then a commit
+marker.  A batch replayed after a restart writes a new attempt; readers take
+one committed attempt per batch, so nothing is lost or counted twice and no
+file is ever overwritten.  The state store and the checkpoint carry
+everything else.  The current table is the newest row per key (merge on read,
+see ``current_rows``).
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from revscope.functions.text import LexiconScorer
 from revscope.operators import cleaning
 from revscope.operators.ingest import INGEST_REVIEW_COLUMNS, review_issues
 from revscope.schemas import FACT_COLUMNS, REVIEW_SCHEMA
+from revscope.sources import versions
 
 
 def review_stream(spark: SparkSession, landing: str, fmt: str = "json", files_per_batch: int = 1) -> DataFrame:
@@ -41,22 +44,33 @@ def run_available(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def write_changes(df: DataFrame, changes: str, batch_id: int) -> None:
-    """Write one batch's rows to its own folder; a replay overwrites it."""
-    df.write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
+def write_changes(df: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Write one batch's rows as a new attempt folder, then its commit marker."""
+    attempt = versions.new_run_id()
+    versions.write_new(df, f"{out_dir}/changes/batch_id={batch_id}/attempt={attempt}")
+    marker = df.sparkSession.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string")
+    versions.write_new(marker.coalesce(1), f"{out_dir}/committed/{batch_id}-{attempt}")
 
 
-def current_rows(spark: SparkSession, changes: str, keys: list[str]) -> DataFrame:
-    """The newest row per key over all written batches."""
-    log = spark.read.parquet(changes)
+def committed_changes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All committed batch rows, one attempt per batch, with their ``batch_id``."""
+    log = spark.read.parquet(f"{out_dir}/changes")
+    markers = spark.read.option("recursiveFileLookup", "true").parquet(f"{out_dir}/committed")
+    chosen = markers.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return log.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
+def current_rows(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
+    """The newest row per key over all committed batches."""
+    log = committed_changes(spark, out_dir)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_row"))
     return newest.select(*keys, "_row.*")
 
 
-def _changes_sink(changes: str):
+def _changes_sink(out_dir: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_changes(batch, changes, batch_id)
+        write_changes(batch, out_dir, batch_id)
 
     return sink
 
@@ -73,7 +87,7 @@ def streaming_ingest_reviews(spark: SparkSession, landing: str, out_dir: str, ch
         write_changes(batch.where(F.size("issues") > 0), f"{out_dir}/quarantine", batch_id)
 
     run_available(tagged.writeStream.foreachBatch(sink), checkpoint)
-    return spark.read.parquet(f"{out_dir}/staged").select(*INGEST_REVIEW_COLUMNS, "issues")
+    return committed_changes(spark, f"{out_dir}/staged").select(*INGEST_REVIEW_COLUMNS, "issues")
 
 
 # -- event-time aggregates ---------------------------------------------------------------
@@ -85,9 +99,8 @@ def streaming_daily_reviews(spark: SparkSession, landing: str, out_dir: str, che
     per_day = reviews.groupBy(utc_date("unixReviewTime").alias("review_day")).agg(
         F.count(F.lit(1)).alias("n_reviews"), F.sum("overall").alias("s"), F.count("overall").alias("c")
     )
-    changes = f"{out_dir}/changes"
-    run_available(per_day.writeStream.outputMode("update").foreachBatch(_changes_sink(changes)), checkpoint)
-    cur = current_rows(spark, changes, ["review_day"])
+    run_available(per_day.writeStream.outputMode("update").foreachBatch(_changes_sink(out_dir)), checkpoint)
+    cur = current_rows(spark, out_dir, ["review_day"])
     return cur.select("review_day", "n_reviews", safe_ratio("s", "c").alias("avg_stars"))
 
 
@@ -107,9 +120,8 @@ def streaming_monthly_reviews(spark: SparkSession, landing: str, products: DataF
         F.sum(F.col("overall") * k).alias("s"),
         F.sum(F.when(F.col("overall").isNotNull(), k)).alias("c"),
     )
-    changes = f"{out_dir}/changes"
-    run_available(per_month.writeStream.outputMode("update").foreachBatch(_changes_sink(changes)), checkpoint)
-    cur = current_rows(spark, changes, ["asin", "review_month"])
+    run_available(per_month.writeStream.outputMode("update").foreachBatch(_changes_sink(out_dir)), checkpoint)
+    cur = current_rows(spark, out_dir, ["asin", "review_month"])
     return cur.select(
         "asin", "review_month", F.col("n").cast("long").alias("num_reviews"),
         round_half_up(safe_ratio("s", "c"), 2).alias("avg_stars"),
@@ -135,7 +147,6 @@ def streaming_review_sentiment(spark: SparkSession, landing: str, products: Data
     )
     brands = cleaning.clean_products(products).select("asin", "brand")
     scorer = LexiconScorer(lexicon)
-    changes = f"{out_dir}/changes"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("asin", "reviewText", "_best.helpful", "_best.overall")
@@ -147,29 +158,30 @@ def streaming_review_sentiment(spark: SparkSession, landing: str, products: Data
             text_length("reviewText").alias("review_length"),
             "overall",
         )
-        write_changes(fact, changes, batch_id)
+        write_changes(fact, out_dir, batch_id)
 
     run_available(best.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
-    return current_rows(spark, changes, ["asin", "brand", "reviewText"]).select(*FACT_COLUMNS)
+    return current_rows(spark, out_dir, ["asin", "brand", "reviewText"]).select(*FACT_COLUMNS)
 
 
-def streaming_sentiment_counts(spark: SparkSession, fact_changes: str, out_dir: str, checkpoint: str,
+def streaming_sentiment_counts(spark: SparkSession, fact_dir: str, out_dir: str, checkpoint: str,
                                files_per_batch: int = 4) -> DataFrame:
     """Running review count per predicted label, from the fact table's change log.
 
-    A replaced row keeps its label (the label depends on the text, which is
-    part of the key), so each fact key is counted once, when it first appears;
-    the de-duplication state holds a SHA-256 of the text, not the text itself.
+    ``fact_dir`` is the output folder of ``streaming_review_sentiment``.  A
+    replaced row keeps its label (the label depends on the text, which is part
+    of the key), and a batch written twice repeats the same rows, so each fact
+    key is counted once, when it first appears; the de-duplication state holds
+    a SHA-256 of the text, not the text itself.
     """
-    log_schema = spark.read.parquet(fact_changes).drop("batch_id").schema
+    log_schema = spark.read.parquet(f"{fact_dir}/changes").drop("batch_id", "attempt").schema
     log = (
         spark.readStream.schema(log_schema)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{fact_changes}/*")
+        .parquet(f"{fact_dir}/changes/*/*")
     )
     keyed = log.select("asin", "brand", F.sha2("reviewText", 256).alias("text_key"), "predicted_sentiment")
     firsts = keyed.dropDuplicates(["asin", "brand", "text_key"])
     counts = firsts.groupBy("predicted_sentiment").agg(F.count(F.lit(1)).alias("count"))
-    changes = f"{out_dir}/changes"
-    run_available(counts.writeStream.outputMode("update").foreachBatch(_changes_sink(changes)), checkpoint)
-    return current_rows(spark, changes, ["predicted_sentiment"]).select("predicted_sentiment", "count")
+    run_available(counts.writeStream.outputMode("update").foreachBatch(_changes_sink(out_dir)), checkpoint)
+    return current_rows(spark, out_dir, ["predicted_sentiment"]).select("predicted_sentiment", "count")

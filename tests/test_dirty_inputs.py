@@ -33,7 +33,7 @@ TEXTS = ["comma, inside", 'a "quoted" word', "back\\slash\\", "line\nbreak", "cr
 def test_staging_and_csv_export_keep_text(spark):
     rows = [("A", "b", t, "positive", 2, 1, None if t is None else len(t), 5.0) for t in TEXTS]
     fact = spark.createDataFrame(rows, FACT_SCHEMA)
-    staged = stage(fact, scratch("stage"))
+    staged = stage(fact, os.path.join(scratch("stage"), "fact"))
     assert sorted(staged.collect(), key=str) == sorted(fact.collect(), key=str)
     back = ingest.export_fact_csv(fact, scratch("export"))
     assert sorted(back.collect(), key=str) == sorted(fact.collect(), key=str)
@@ -114,3 +114,18 @@ def test_browse_rejects_unknown_or_no_columns(spark):
         except ValueError:
             continue
         raise AssertionError("expected a ValueError")
+
+
+def test_rerun_commits_a_new_version_and_unfinished_runs_stay_invisible(spark):
+    from revscope.sources import versions
+
+    out = scratch("versions")
+    for n in (3, 5):
+        run = versions.new_run_id()
+        path = versions.version_path(out, "t", run)
+        versions.write_new(spark.range(n), path)
+        versions.commit(spark, out, run, {"t": path})
+    assert spark.read.parquet(versions.latest(spark, out)["t"]).count() == 5
+    unfinished = versions.new_run_id()
+    versions.write_new(spark.range(7), versions.version_path(out, "t", unfinished))
+    assert spark.read.parquet(versions.latest(spark, out)["t"]).count() == 5

@@ -53,7 +53,7 @@ def test_fact_stream_keeps_lowest_review_id_across_batches(spark, odd_dir, waves
     got = streaming.streaming_review_sentiment(spark, f"{landing}/*", products, lexicon, out, ckpt)
     assert _sorted(got) == _sorted(jobs.build_fact(spark, odd_dir))
     counts = streaming.streaming_sentiment_counts(
-        spark, f"{out}/changes", tempfile.mkdtemp(prefix="revscope-out-"), tempfile.mkdtemp(prefix="revscope-ckpt-"))
+        spark, out, tempfile.mkdtemp(prefix="revscope-out-"), tempfile.mkdtemp(prefix="revscope-ckpt-"))
     assert _sorted(counts) == _sorted(jobs.predicted_sentiment_counts(spark, odd_dir))
 
 
