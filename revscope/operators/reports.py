@@ -27,6 +27,7 @@ from revscope.functions.columns import (
     utc_date,
     vote_count,
 )
+from revscope.functions.text import split_words
 from revscope.operators.cleaning import (
     CATEGORIES_SQL_EXPR,
     CLEAN_PRODUCTS_CTE,
@@ -324,9 +325,7 @@ def review_counts_by_product(reviews: DataFrame) -> DataFrame:
 
 def review_word_counts(reviews: DataFrame) -> DataFrame:
     """Occurrences of each word, splitting texts on the single space character."""
-    words = reviews.where(F.col("reviewText").isNotNull()).select(
-        F.explode(F.split(F.col("reviewText"), " ", -1)).alias("word")
-    )
+    words = reviews.where(F.col("reviewText").isNotNull()).select(F.explode(split_words("reviewText")).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -18,8 +18,6 @@ REVIEW_SCHEMA = T.StructType(
     ]
 )
 
-REVIEW_COLUMNS = [f.name for f in REVIEW_SCHEMA.fields]
-
 # Catalogue columns, all read as text by header name (the row id is cast later).
 PRODUCT_COLUMNS = [
     "product_row_id",
@@ -46,14 +44,6 @@ RETAILER_RENAMES = {
     "review_text": ["reviews.text", "reviews_text"],
 }
 
-LEXICON_SCHEMA = T.StructType(
-    [
-        T.StructField("term", T.StringType()),
-        T.StructField("weight", T.IntegerType()),
-        T.StructField("is_negator", T.BooleanType()),
-    ]
-)
-
 # The scored fact table, in published column order.
 FACT_SCHEMA = T.StructType(
     [

@@ -9,7 +9,8 @@ from revscope.plans import jobs
 from revscope.sources.tables import load_table
 from tests.oracle import rows_of_spark
 
-STABLE_JOBS = ["brand_stats", "category_stats", "monthly_reviews", "predicted_sentiment_counts",
+STABLE_JOBS = ["brand_stats", "category_stats", "monthly_reviews", "monthly_reviews_in_zone",
+               "predicted_sentiment_counts",
                "review_quality_report", "recommendation_sentiment", "star_vote_correlations"]
 
 
