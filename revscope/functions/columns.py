@@ -38,12 +38,19 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def star_sentiment(overall: str | Column = "overall") -> Column:
+def star_sentiment(overall: str | Column = "overall", strict: bool = False) -> Column:
     """Star class: 1 to 2 stars Negative, 3 Neutral, anything else Positive.
 
-    Null, 0.0 and 2.5 all fall through to Positive.
+    Null, 0.0 and 2.5 all fall through to Positive; with ``strict`` only 4 and
+    5 stars are Positive and any other rating gives null.
     """
     o = col(overall)
+    if strict:
+        return (
+            F.when(o.isin(1.0, 2.0), F.lit(STAR_NEGATIVE))
+            .when(o == 3, F.lit(STAR_NEUTRAL))
+            .when(o.isin(4.0, 5.0), F.lit(STAR_POSITIVE))
+        )
     return (
         F.when(o.between(1, 2), F.lit(STAR_NEGATIVE))
         .when(o == 3, F.lit(STAR_NEUTRAL))
@@ -61,13 +68,17 @@ def star_sentiment_index(label: str | Column = "sentiment") -> Column:
     )
 
 
-def predicted_sentiment_index(label: str | Column = "predicted_sentiment") -> Column:
-    """0 for negative, 1 for neutral, 2 otherwise (Unknown included)."""
+def predicted_sentiment_index(label: str | Column = "predicted_sentiment", strict: bool = False) -> Column:
+    """0 for negative, 1 for neutral, 2 otherwise (Unknown included).
+
+    With ``strict`` only ``positive`` gives 2 and any other label gives null.
+    """
     lab = col(label)
+    rest = F.when(lab == POSITIVE, F.lit(2)) if strict else F.lit(2)
     return (
         F.when(lab == NEGATIVE, F.lit(0))
         .when(lab == NEUTRAL, F.lit(1))
-        .otherwise(F.lit(2))
+        .otherwise(rest)
         .cast("int")
     )
 

@@ -41,16 +41,20 @@ def browse_table(df: DataFrame, columns: list[str], cap: int = BROWSE_CAP) -> Da
     return df.select(*[F.col(f"`{c}`") for c in columns]).limit(cap)
 
 
-def contains_pattern(column: str, pattern: str) -> Column:
-    """Case-insensitive, Unicode-aware regex search; null never matches."""
+def contains_pattern(column: str, pattern: str, literal: bool = False) -> Column:
+    """Case-insensitive, Unicode-aware regex search; null never matches.
+
+    With ``literal`` the pattern is plain text, not a regular expression.
+    """
     c = F.col(f"`{column}`")
-    return c.isNotNull() & F.coalesce(c.cast("string").rlike("(?iu)" + pattern), F.lit(False))
+    regex = "\\Q" + pattern.replace("\\E", "\\E\\\\E\\Q") + "\\E" if literal else pattern
+    return c.isNotNull() & F.coalesce(c.cast("string").rlike("(?iu)" + regex), F.lit(False))
 
 
-def search_text(df: DataFrame, pattern: str, column: str = "reviewText") -> DataFrame:
+def search_text(df: DataFrame, pattern: str, column: str = "reviewText", literal: bool = False) -> DataFrame:
     """Rows whose ``column`` contains a match of ``pattern``, ignoring case."""
     check_columns(df, [column])
-    return df.where(contains_pattern(column, pattern))
+    return df.where(contains_pattern(column, pattern, literal))
 
 
 def _facet_values(df: DataFrame) -> DataFrame:

@@ -47,12 +47,16 @@ def star_sentiment_counts(star_df: DataFrame) -> DataFrame:
     return star_df.groupBy("sentiment").agg(F.count(F.lit(1)).alias("count"))
 
 
-def vote_correlations(df: DataFrame, index_col: str = "sentiment_index") -> DataFrame:
-    """Correlations of votes with length, rating and sentiment index; nulls read as 0."""
-    v = F.coalesce(F.col("vote_count"), F.lit(0))
+def vote_correlations(df: DataFrame, index_col: str = "sentiment_index", nulls_as_zero: bool = True) -> DataFrame:
+    """Correlations of votes with length, rating and sentiment index.
 
+    Nulls read as 0 by default, so every row counts; with ``nulls_as_zero``
+    false each correlation uses only the rows where both values are present.
+    """
     def zero(c):
-        return F.coalesce(F.col(c), F.lit(0))
+        return F.coalesce(F.col(c), F.lit(0)) if nulls_as_zero else F.col(c)
+
+    v = zero("vote_count")
 
     return df.agg(
         pearson(v, zero("review_length")).alias("corr_length"),
@@ -234,12 +238,17 @@ def brand_stats_by_product(products: DataFrame, reviews: DataFrame) -> DataFrame
     )
 
 
-def category_stats(products: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per category text: joined rows, mean stars and mean price (2 dp)."""
+def category_stats(products: DataFrame, reviews: DataFrame, distinct_paths: bool = False) -> DataFrame:
+    """Per category text: joined rows, mean stars and mean price (2 dp).
+
+    A category on two paths of one product counts twice; with
+    ``distinct_paths`` each category counts once per catalogue line.
+    """
+    cats = parse_categories("categories")
     occurrences = products.select(
         "asin",
         exact_money(lenient_price("price")).alias("price_dec"),
-        F.explode(parse_categories("categories")).alias("category"),
+        F.explode(F.array_distinct(cats) if distinct_paths else cats).alias("category"),
     )
     joined = occurrences.join(reviews_per_product(reviews), "asin", "inner")
     n = F.col("n_rows")

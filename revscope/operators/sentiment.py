@@ -17,14 +17,19 @@ from revscope.operators.cleaning import CLEAN_PRODUCTS_CTE, CLEAN_REVIEWS_CTE
 from revscope.schemas import FACT_COLUMNS
 
 
-def star_sentiment(reviews: DataFrame) -> DataFrame:
-    """Every raw review with its star class, class index, votes and text length."""
+def star_sentiment(reviews: DataFrame, strict: bool = False) -> DataFrame:
+    """Every raw review with its star class, class index, votes and text length.
+
+    With ``strict`` a rating other than 1 to 5 whole stars has a null class and index.
+    """
+    label = star_class("overall", strict)
+    index = F.when(label.isNotNull(), star_sentiment_index(label))
     return reviews.select(
         "review_id",
         "asin",
         "overall",
-        star_class("overall").alias("sentiment"),
-        star_sentiment_index(star_class("overall")).alias("sentiment_index"),
+        label.alias("sentiment"),
+        index.cast("int").alias("sentiment_index"),
         vote_count("helpful").alias("vote_count"),
         text_length("reviewText").alias("review_length"),
     )
