@@ -24,6 +24,7 @@ from revscope.operators import cleaning
 from revscope.operators.ingest import INGEST_REVIEW_COLUMNS, review_issues
 from revscope.schemas import FACT_COLUMNS, REVIEW_SCHEMA
 from revscope.sources import versions
+from revscope.sources.tables import stage
 
 
 def review_stream(spark: SparkSession, landing: str, fmt: str = "json", files_per_batch: int = 1) -> DataFrame:
@@ -68,6 +69,12 @@ def current_rows(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFram
     return newest.select(*keys, "_row.*")
 
 
+def stage_static(df: DataFrame, out_dir: str, name: str) -> DataFrame:
+    """Stage a static side once per run, so micro-batches read files instead of
+    recomputing it (and re-shuffling the catalogue) in every batch."""
+    return stage(df, versions.version_path(out_dir, name, versions.new_run_id()))
+
+
 def _changes_sink(out_dir: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_changes(batch, out_dir, batch_id)
@@ -112,6 +119,7 @@ def streaming_monthly_reviews(spark: SparkSession, landing: str, products: DataF
     line count is joined to the stream before the stateful aggregation.
     """
     lines = products.where(F.col("asin").isNotNull()).groupBy("asin").agg(F.count(F.lit(1)).alias("k"))
+    lines = stage_static(lines, out_dir, "catalogue_lines")
     reviews = review_stream(spark, landing, fmt, files_per_batch).where(F.col("asin").isNotNull())
     joined = reviews.join(lines, "asin", "inner")
     k = F.col("k")
@@ -145,7 +153,7 @@ def streaming_review_sentiment(spark: SparkSession, landing: str, products: Data
     best = reviews.groupBy("asin", "reviewText").agg(
         F.min(F.struct("review_id", "helpful", "overall")).alias("_best")
     )
-    brands = cleaning.clean_products(products).select("asin", "brand")
+    brands = stage_static(cleaning.clean_products(products).select("asin", "brand"), out_dir, "brands")
     scorer = LexiconScorer(lexicon)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
