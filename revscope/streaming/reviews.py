@@ -27,9 +27,15 @@ from revscope.sources import versions
 from revscope.sources.tables import stage
 
 
-def review_stream(spark: SparkSession, landing: str, fmt: str = "json", files_per_batch: int = 1) -> DataFrame:
-    """Review files arriving in ``landing``, read as a stream with the declared schema."""
-    reader = spark.readStream.schema(REVIEW_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+def review_stream(spark: SparkSession, landing: str, fmt: str = "json",
+                  files_per_batch: int | None = None) -> DataFrame:
+    """Review files arriving in ``landing``, read as a stream with the declared schema.
+
+    ``files_per_batch`` caps the files a micro-batch takes (all new files when None).
+    """
+    reader = spark.readStream.schema(REVIEW_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if fmt == "json":
         reader = reader.option("mode", "PERMISSIVE")
     return reader.format(fmt).load(landing)
@@ -85,7 +91,7 @@ def _changes_sink(out_dir: str):
 # -- ingest ------------------------------------------------------------------------------
 
 def streaming_ingest_reviews(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
-                             fmt: str = "json", files_per_batch: int = 1) -> DataFrame:
+                             fmt: str = "json", files_per_batch: int | None = None) -> DataFrame:
     """Tag arriving reviews with their failed checks; stage all and quarantine bad ones."""
     tagged = review_issues(review_stream(spark, landing, fmt, files_per_batch))
 
@@ -100,7 +106,7 @@ def streaming_ingest_reviews(spark: SparkSession, landing: str, out_dir: str, ch
 # -- event-time aggregates ---------------------------------------------------------------
 
 def streaming_daily_reviews(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
-                            fmt: str = "json", files_per_batch: int = 1) -> DataFrame:
+                            fmt: str = "json", files_per_batch: int | None = None) -> DataFrame:
     """Review count and mean stars per UTC review day, kept current as rows arrive."""
     reviews = review_stream(spark, landing, fmt, files_per_batch).where(F.col("unixReviewTime").isNotNull())
     per_day = reviews.groupBy(utc_date("unixReviewTime").alias("review_day")).agg(
@@ -112,7 +118,7 @@ def streaming_daily_reviews(spark: SparkSession, landing: str, out_dir: str, che
 
 
 def streaming_monthly_reviews(spark: SparkSession, landing: str, products: DataFrame, out_dir: str,
-                              checkpoint: str, fmt: str = "json", files_per_batch: int = 1) -> DataFrame:
+                              checkpoint: str, fmt: str = "json", files_per_batch: int | None = None) -> DataFrame:
     """Per-product monthly review counts and mean stars, late rows included.
 
     Each review counts once per catalogue line of its asin: the static per-asin
@@ -140,7 +146,7 @@ def streaming_monthly_reviews(spark: SparkSession, landing: str, products: DataF
 
 def streaming_review_sentiment(spark: SparkSession, landing: str, products: DataFrame, lexicon: DataFrame,
                                out_dir: str, checkpoint: str, fmt: str = "json",
-                               files_per_batch: int = 1) -> DataFrame:
+                               files_per_batch: int | None = None) -> DataFrame:
     """Keep the scored fact table current as reviews arrive.
 
     The state store keeps, per (asin, reviewText), the review with the lowest
@@ -173,7 +179,7 @@ def streaming_review_sentiment(spark: SparkSession, landing: str, products: Data
 
 
 def streaming_sentiment_counts(spark: SparkSession, fact_dir: str, out_dir: str, checkpoint: str,
-                               files_per_batch: int = 4) -> DataFrame:
+                               files_per_batch: int | None = None) -> DataFrame:
     """Running review count per predicted label, from the fact table's change log.
 
     ``fact_dir`` is the output folder of ``streaming_review_sentiment``.  A
@@ -183,11 +189,10 @@ def streaming_sentiment_counts(spark: SparkSession, fact_dir: str, out_dir: str,
     a SHA-256 of the text, not the text itself.
     """
     log_schema = spark.read.parquet(f"{fact_dir}/changes").drop("batch_id", "attempt").schema
-    log = (
-        spark.readStream.schema(log_schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{fact_dir}/changes/*/*")
-    )
+    reader = spark.readStream.schema(log_schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    log = reader.parquet(f"{fact_dir}/changes/*/*")
     keyed = log.select("asin", "brand", F.sha2("reviewText", 256).alias("text_key"), "predicted_sentiment")
     firsts = keyed.dropDuplicates(["asin", "brand", "text_key"])
     counts = firsts.groupBy("predicted_sentiment").agg(F.count(F.lit(1)).alias("count"))
