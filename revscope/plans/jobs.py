@@ -33,17 +33,22 @@ def _lexicon(spark, base_dir):
     return load_table(spark, base_dir, "sentiment_lexicon")
 
 
-def build_fact(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The scored fact table, computed lazily (not staged)."""
+def build_fact(spark: SparkSession, base_dir: str, scorer=None) -> DataFrame:
+    """The scored fact table, computed lazily (not staged).
+
+    ``scorer`` labels the text (anything with ``add_score(df, text_col)``, such
+    as ``model.TrainedScorer``); the lexicon scorer over ``sentiment_lexicon``
+    is the default.
+    """
     clean_r = cleaning.clean_reviews(_reviews(spark, base_dir), cleaning.FACT_INPUT_COLUMNS)
     clean_p = cleaning.clean_products(_products(spark, base_dir))
-    scorer = LexiconScorer(_lexicon(spark, base_dir))
+    scorer = scorer or LexiconScorer(_lexicon(spark, base_dir))
     return sentiment.review_sentiment(clean_r, clean_p, scorer)
 
 
-def staged_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+def staged_fact(spark: SparkSession, base_dir: str, scorer=None) -> DataFrame:
     """The fact table written once as Parquet and re-read, for reuse by many reports."""
-    return stage(build_fact(spark, base_dir), run_dir(spark, "fact"))
+    return stage(build_fact(spark, base_dir, scorer), run_dir(spark, "fact"))
 
 
 # -- cleaning ----------------------------------------------------------------------------

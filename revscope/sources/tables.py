@@ -6,9 +6,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-INPUT_TABLES = ("reviews", "products", "retailer_reviews", "sentiment_lexicon")
-
-
 def table_path(base_dir: str, name: str) -> str:
     """Path of table ``name`` under ``base_dir`` (``<name>.parquet``)."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -19,10 +16,6 @@ def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def load_inputs(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    return {name: load_table(spark, base_dir, name) for name in INPUT_TABLES}
-
-
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by all executors for staged and published tables.
 

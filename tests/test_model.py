@@ -37,3 +37,14 @@ def test_trained_scorer_fills_the_fact_table(spark, small_dir):
                                       model.TrainedScorer(fitted))
     labels = {r.predicted_sentiment for r in fact.select("predicted_sentiment").distinct().collect()}
     assert labels <= {"negative", "positive"} and fact.count() > 0
+
+
+def test_fact_table_with_a_trained_scorer_through_the_job(spark, small_dir):
+    from revscope.plans import jobs
+
+    clean = cleaning.clean_reviews(load_table(spark, small_dir, "reviews"))
+    fitted = model.train(model.star_labels(clean).select("review_id", "reviewText", "label"))
+    fact = jobs.build_fact(spark, small_dir, scorer=model.TrainedScorer(fitted))
+    lexicon_fact = jobs.build_fact(spark, small_dir)
+    assert fact.count() == lexicon_fact.count()
+    assert fact.columns == lexicon_fact.columns
