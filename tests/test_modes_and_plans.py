@@ -100,3 +100,27 @@ def test_lexicon_rules(spark):
     assert got[3] == (-3, "negative") and got[4] == (1, "positive") and got[5] == (0, "positive")
     assert got[6] == (None, "Unknown") and got[7] == (None, "Unknown") and got[8] == (None, "Unknown")
     assert got[9] == (3, "positive") and got[10] == (2, "positive")
+
+
+PRE_AGGREGATED = ["brand_stats", "brand_stats_by_product", "category_stats", "monthly_reviews", "yearly_reviews",
+                  "monthly_trend_rollup", "brand_monthly_trend", "review_counts_by_product", "review_word_counts",
+                  "price_tier_ratings", "recommendation_sentiment"]
+
+
+def _exchange_children(plan: str):
+    """For each hash exchange in a plan tree, the operator right below it."""
+    lines = [ln for ln in plan.splitlines() if ln.strip()]
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" in line and i + 1 < len(lines):
+            yield lines[i + 1].lstrip(" :+-")
+
+
+@pytest.mark.parametrize("name", PRE_AGGREGATED)
+def test_reviews_are_combined_map_side_before_each_shuffle(spark, small_dir, name):
+    df = getattr(jobs, name)(spark, small_dir)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    children = list(_exchange_children(plan))
+    assert children, name
+    for child in children:
+        assert child.startswith("HashAggregate") or child.startswith("SortAggregate") \
+            or child.startswith("ObjectHashAggregate"), (name, child)
