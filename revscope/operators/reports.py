@@ -35,7 +35,7 @@ from revscope.operators.cleaning import (
     LENIENT_PRICE_SQL_EXPR,
     STRICT_PRICE_SQL_EXPR,
 )
-from revscope.operators.sentiment import FACT_CTES, STAR_CLASS_SQL_EXPR, STAR_SENTIMENT_CTE
+from revscope.operators.sentiment import FACT_CTES, STAR_CLASS_SQL_EXPR, STAR_SENTIMENT_CTE, TEXT_SCORES_CTE
 
 LOW_PRICE, HIGH_PRICE = 50.0, 150.0
 LONG_REVIEW = 500
@@ -407,6 +407,44 @@ def helpfulness_by_star(reviews: DataFrame) -> DataFrame:
     )
 
 
+
+def sentiment_trend_monthly(clean_reviews_df: DataFrame, clean_products_df: DataFrame, scorer,
+                            zone: str = "UTC") -> DataFrame:
+    """Per month of review time: fact rows by predicted label, negative share and mean stars.
+
+    Counts are over fact rows (a review once per kept brand of its product).
+    Reviews are scored and reduced per (product, month) first, then weighted by
+    the product's number of kept brands, so the brand fan-out never
+    materialises.  ``negative_share`` is negative / (negative + positive).
+    """
+    scored = scorer.add_score(clean_reviews_df.select("asin", "reviewText", "overall", "unixReviewTime"),
+                              "reviewText")
+    label = F.col("predicted_sentiment")
+    per = scored.groupBy("asin", period("unixReviewTime", "month", zone).alias("review_month")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(label == "negative", 1)).alias("neg"),
+        F.count(F.when(label == "positive", 1)).alias("pos"),
+        F.sum("overall").alias("s"),
+        F.count("overall").alias("c"),
+    )
+    brands = clean_products_df.groupBy("asin").agg(F.count(F.lit(1)).alias("b"))
+    b = F.col("b")
+    out = per.join(brands, "asin", "inner").groupBy("review_month").agg(
+        F.sum(F.col("n") * b).alias("n_reviews"),
+        F.sum(F.col("neg") * b).alias("n_negative"),
+        F.sum(F.col("pos") * b).alias("n_positive"),
+        F.sum(F.col("s") * b).alias("s"),
+        F.sum(F.col("c") * b).alias("c"),
+    )
+    return out.select(
+        "review_month",
+        F.col("n_reviews").cast("long"),
+        F.col("n_negative").cast("long"),
+        F.col("n_positive").cast("long"),
+        safe_ratio("n_negative", F.col("n_negative") + F.col("n_positive")).alias("negative_share"),
+        safe_ratio("s", "c").alias("avg_stars"),
+    )
+
 # Reference SQL (DuckDB, over the input tables as views) stating each result;
 # the tests compare the operators with it.  Star means are rounded half up with
 # integer arithmetic (ratings are whole or half stars) and price means from
@@ -651,3 +689,18 @@ WITH d AS (
 SELECT overall, count(*) AS n_reviews, CAST(sum(up) AS BIGINT) AS helpful_votes, CAST(sum(total) AS BIGINT) AS total_votes,
     CASE WHEN sum(total) <> 0 THEN sum(up)::DOUBLE / sum(total) END AS helpful_share
 FROM d GROUP BY overall"""
+
+
+SENTIMENT_TREND_MONTHLY_SQL = "WITH" + CLEAN_REVIEWS_CTE + "," + CLEAN_PRODUCTS_CTE + """,
+text_source AS (SELECT reviewText AS txt FROM clean_reviews),""" + TEXT_SCORES_CTE + """,
+fact AS (
+    SELECT strftime(make_timestamp(r.unixReviewTime * 1000000), '%Y-%m') AS review_month, lb.label, r.overall
+    FROM clean_reviews r JOIN clean_products p ON p.asin = r.asin JOIN text_labels lb ON lb.txt = r.reviewText
+)
+SELECT review_month, count(*) AS n_reviews, count(*) FILTER (WHERE label = 'negative') AS n_negative,
+    count(*) FILTER (WHERE label = 'positive') AS n_positive,
+    CASE WHEN count(*) FILTER (WHERE label IN ('negative', 'positive')) > 0 THEN
+        (count(*) FILTER (WHERE label = 'negative'))::DOUBLE / count(*) FILTER (WHERE label IN ('negative', 'positive'))
+    END AS negative_share,
+    avg(overall) AS avg_stars
+FROM fact GROUP BY review_month"""

@@ -250,6 +250,14 @@ def helpfulness_by_star(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.helpfulness_by_star(_reviews(spark, base_dir))
 
 
+def sentiment_trend_monthly(spark: SparkSession, base_dir: str, scorer=None) -> DataFrame:
+    """Fact rows per month by predicted label, with the negative share and mean stars."""
+    columns = cleaning.FACT_INPUT_COLUMNS + ["unixReviewTime"]
+    clean_r = cleaning.clean_reviews(_reviews(spark, base_dir), columns)
+    scorer = scorer or LexiconScorer(_lexicon(spark, base_dir))
+    return reports.sentiment_trend_monthly(clean_r, cleaning.clean_products(_products(spark, base_dir)), scorer)
+
+
 def review_counts_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw review rows per product, most reviewed first."""
     return reports.review_counts_by_product(_reviews(spark, base_dir))

@@ -64,6 +64,7 @@ CASES = {
     "brand_monthly_trend": (jobs.brand_monthly_trend, reports.BRAND_MONTHLY_TREND_SQL),
     "reviewer_activity": (jobs.reviewer_activity, reports.REVIEWER_ACTIVITY_SQL),
     "helpfulness_by_star": (jobs.helpfulness_by_star, reports.HELPFULNESS_BY_STAR_SQL),
+    "sentiment_trend_monthly": (jobs.sentiment_trend_monthly, reports.SENTIMENT_TREND_MONTHLY_SQL),
 }
 
 ORDERED = {"price_tier_ratings", "top_brands", "top_categories", "review_counts_by_product",
