@@ -51,15 +51,16 @@ class LexiconScorer:
     def _inline_terms(self) -> tuple[dict[int, list[str]], list[str]] | None:
         """Terms by non-zero weight, and the negators, when the lexicon is within the bound.
 
-        The size is checked with a bounded count before anything is collected.
+        At most ``max_inline_terms + 1`` rows are ever collected, so the size
+        check and the read are one bounded job.
         """
         if not self._inline_checked:
             self._inline_checked = True
-            bounded = self.lexicon.limit(self.max_inline_terms + 1).count()
-            if bounded <= self.max_inline_terms:
+            rows = self.lexicon.where(F.col("term").isNotNull()).limit(self.max_inline_terms + 1).collect()
+            if len(rows) <= self.max_inline_terms:
                 by_weight: dict[int, list[str]] = {}
                 negators: list[str] = []
-                for row in self.lexicon.where(F.col("term").isNotNull()).collect():
+                for row in rows:
                     if row["weight"]:
                         by_weight.setdefault(int(row["weight"]), []).append(row["term"])
                     if row["is_negator"]:
