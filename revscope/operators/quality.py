@@ -104,10 +104,8 @@ def _sum_checks(parts: list[DataFrame], order: list[str]) -> DataFrame:
 
 def review_quality_report(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Raw review rows failing each check, before cleaning."""
-    catalogued = products.where(F.col("asin").isNotNull()).select("asin").distinct().withColumn("_known", F.lit(True))
-    tagged = reviews.join(catalogued, "asin", "left")
     text = F.col("reviewText")
-    row_counts = tagged.agg(
+    row_counts = reviews.agg(
         F.count(F.lit(1)).alias("rows"),
         _count_if(F.col("asin").isNull()).alias("missing_asin"),
         _count_if(text.isNull()).alias("missing_text"),
@@ -116,16 +114,22 @@ def review_quality_report(reviews: DataFrame, products: DataFrame) -> DataFrame:
         _count_if(invalid_rating()).alias("invalid_rating"),
         _count_if(bad_votes()).alias("bad_votes"),
         _count_if(F.col("unixReviewTime").isNull()).alias("missing_time"),
-        _count_if(F.col("asin").isNotNull() & F.col("_known").isNull()).alias("unknown_product"),
     )
+    # Reviews of unknown products: rows per asin (combined map-side), then an
+    # anti join of those small rows with the catalogue's product ids.
+    catalogued = products.where(F.col("asin").isNotNull()).select("asin").distinct()
+    per_asin = reviews.where(F.col("asin").isNotNull()).groupBy("asin").agg(F.count(F.lit(1)).alias("n"))
+    unknown = per_asin.join(catalogued, "asin", "left_anti").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("unknown_product"))
     keyed = F.col("asin").isNotNull() & text.isNotNull()
     ids = reviews.groupBy("review_id").agg(F.max(keyed.cast("int")).alias("_keyed"))
     id_counts = ids.agg(F.count(F.lit(1)).alias("n_ids"), F.coalesce(F.sum("_keyed"), F.lit(0)).alias("n_keyed"))
     key_counts = reviews.where(keyed).select("asin", "reviewText").distinct().agg(F.count(F.lit(1)).alias("n_keys"))
     # repeated_rows = rows - distinct ids; near_copies = keyed distinct ids - distinct keys
-    plain = [c for c in REVIEW_CHECKS if c not in ("repeated_rows", "near_copies")]
+    plain = [c for c in REVIEW_CHECKS if c not in ("repeated_rows", "near_copies", "unknown_product")]
     parts = [
         _as_checks(row_counts.withColumn("repeated_rows", F.col("rows")), plain + ["repeated_rows"]),
+        _as_checks(unknown, ["unknown_product"]),
         _stack_signed(id_counts, [("repeated_rows", "n_ids", -1), ("near_copies", "n_keyed", 1)]),
         _stack_signed(key_counts, [("near_copies", "n_keys", -1)]),
     ]
@@ -183,13 +187,15 @@ def duplicate_review_report(reviews: DataFrame) -> DataFrame:
 def join_coverage_report(clean_reviews_df: DataFrame, clean_products_df: DataFrame,
                          fact: DataFrame, clean_prices_df: DataFrame) -> DataFrame:
     """Join misses and boundary cases that the published reports depend on."""
-    review_asins = clean_reviews_df.select("asin").distinct()
-    product_asins = clean_products_df.select("asin").distinct()
+    # Rows per asin on each side (combined map-side), anti-joined with the
+    # other side's ids, so no full table is shuffled for the join.
+    review_asins = clean_reviews_df.groupBy("asin").agg(F.count(F.lit(1)).alias("n"))
+    product_asins = clean_products_df.groupBy("asin").agg(F.count(F.lit(1)).alias("n"))
     parts = [
-        clean_reviews_df.join(product_asins, "asin", "left_anti")
-        .agg(F.count(F.lit(1)).alias("v")).select(F.lit("n_reviews_no_product").alias("m"), "v"),
-        clean_products_df.join(review_asins, "asin", "left_anti")
-        .agg(F.count(F.lit(1)).alias("v")).select(F.lit("n_products_no_review").alias("m"), "v"),
+        review_asins.join(product_asins.select("asin"), "asin", "left_anti")
+        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("v")).select(F.lit("n_reviews_no_product").alias("m"), "v"),
+        product_asins.join(review_asins.select("asin"), "asin", "left_anti")
+        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("v")).select(F.lit("n_products_no_review").alias("m"), "v"),
         _as_metric_rows(
             fact.agg(
                 _count_if(F.col("vote_count").isNull()).alias("n_fact_null_votes"),
