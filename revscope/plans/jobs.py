@@ -392,6 +392,18 @@ def trend_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- trained sentiment model -------------------------------------------------------------
 
+def predict_sentiment_pretrained(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fact table labelled by a saved text classifier instead of the lexicon.
+
+    The classifier is fitted on star labels of the cleaned reviews, saved,
+    reloaded from storage and applied to the review texts alone.
+    """
+    clean = cleaning.clean_reviews(_reviews(spark, base_dir), cleaning.FACT_INPUT_COLUMNS)
+    fitted = model.pretrain(clean, run_dir(spark, "pretrained-model"))
+    return sentiment.review_sentiment(clean, cleaning.clean_products(_products(spark, base_dir)),
+                                      model.TrainedScorer(fitted))
+
+
 def train_sentiment_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train on star-labelled cleaned reviews, save and reload the model, label held-out rows."""
     clean = cleaning.clean_reviews(_reviews(spark, base_dir), cleaning.FACT_INPUT_COLUMNS)

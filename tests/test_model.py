@@ -48,3 +48,13 @@ def test_fact_table_with_a_trained_scorer_through_the_job(spark, small_dir):
     lexicon_fact = jobs.build_fact(spark, small_dir)
     assert fact.count() == lexicon_fact.count()
     assert fact.columns == lexicon_fact.columns
+
+
+def test_pretrained_labels_fill_the_fact_table(spark, small_dir):
+    from revscope.plans import jobs
+
+    labelled = jobs.predict_sentiment_pretrained(spark, small_dir)
+    assert labelled.columns == jobs.build_fact(spark, small_dir).columns
+    assert labelled.count() == jobs.build_fact(spark, small_dir).count()
+    labels = {r[0] for r in labelled.select("predicted_sentiment").distinct().collect()}
+    assert labels <= {"negative", "positive"}
