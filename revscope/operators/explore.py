@@ -127,7 +127,11 @@ def value_frequencies(df: DataFrame, column: str) -> DataFrame:
 
 
 def length_share(length_summary: DataFrame) -> DataFrame:
-    """Each length class's share of all reviews, in percent to 1 decimal."""
+    """Each length class's share of all reviews, in percent to 1 decimal.
+
+    The input is the length summary, one row per length class, so the
+    whole-table window below sees two rows, not the reviews.
+    """
     total = F.sum("review_count").over(Window.partitionBy())
     share = F.round(F.try_divide(F.col("review_count") * 100.0, total), 1)
     return length_summary.select("length_category", "review_count", share.alias("share_pct"))
