@@ -72,3 +72,18 @@ def test_daily_and_ingest_streams_equal_batch(spark, odd_dir, waves):
     staged = streaming.streaming_ingest_reviews(spark, f"{landing}/*", tempfile.mkdtemp(prefix="revscope-out-"),
                                                 tempfile.mkdtemp(prefix="revscope-ckpt-"), files_per_batch=3)
     assert staged.count() == reviews.count()
+
+
+def test_replayed_and_unfinished_batches_do_not_double_count(spark):
+    out = tempfile.mkdtemp(prefix="revscope-out-")
+    first = spark.createDataFrame([("2014-01-01", 2), ("2014-01-02", 1)], "day string, n long")
+    streaming.write_changes(first, out, 0)
+    streaming.write_changes(first, out, 0)  # the same batch written again, as after a restart
+    later = spark.createDataFrame([("2014-01-02", 3)], "day string, n long")
+    streaming.write_changes(later, out, 1)
+    # an attempt whose commit marker never got written, as after a crash mid-batch
+    spark.createDataFrame([("2014-01-01", 99)], "day string, n long").write.parquet(
+        os.path.join(out, "changes", "batch_id=2", "attempt=unfinished"))
+    got = sorted((r.day, r.n) for r in streaming.current_rows(spark, out, ["day"]).collect())
+    assert got == [("2014-01-01", 2), ("2014-01-02", 3)]
+    assert streaming.committed_changes(spark, out).count() == 3
