@@ -50,3 +50,15 @@ def test_preview_rows_are_input_rows(spark, odd_dir):
     everything = Counter(rows_of_spark(load_table(spark, odd_dir, "reviews")))
     for row, n in Counter(preview).items():
         assert everything[row] >= n
+
+
+def test_republishing_shows_one_whole_run(spark, small_dir):
+    from revscope.plans import publish
+
+    root = os.path.join(tempfile.mkdtemp(prefix="revscope-publish-"), "published")
+    first = {r.table_name: r.row_count for r in publish.publish_review_tables(spark, small_dir, root).collect()}
+    second = {r.table_name: r.row_count for r in publish.publish_review_tables(spark, small_dir, root).collect()}
+    assert first == second and len(second) == 8
+    manifest = publish.latest_manifest(spark, root).collect()
+    assert len(manifest) == 8 and len({r.run for r in manifest}) == 1
+    assert all(f"run={manifest[0].run}" in r.path for r in manifest)
