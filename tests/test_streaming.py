@@ -87,3 +87,18 @@ def test_replayed_and_unfinished_batches_do_not_double_count(spark):
     got = sorted((r.day, r.n) for r in streaming.current_rows(spark, out, ["day"]).collect())
     assert got == [("2014-01-01", 2), ("2014-01-02", 3)]
     assert streaming.committed_changes(spark, out).count() == 3
+
+
+def test_stream_tags_a_line_that_is_not_json(spark):
+    landing = tempfile.mkdtemp(prefix="revscope-landing-")
+    with open(os.path.join(landing, "part-0.json"), "w") as fh:
+        # made-up records: one valid review and one corrupted line
+        fh.write('{"review_id": 7, "asin": "A", "reviewText": "fine", "overall": 4.0, "helpful": [1, 2], '
+                 '"unixReviewTime": 1388534400}\n')
+        fh.write("{not json at all\n")
+    out, ckpt = tempfile.mkdtemp(prefix="revscope-out-"), tempfile.mkdtemp(prefix="revscope-ckpt-")
+    staged = {r.review_id: r.issues for r in streaming.streaming_ingest_reviews(spark, landing, out, ckpt).collect()}
+    assert staged[7] == []
+    assert staged[None] == ["missing_asin", "missing_text", "missing_rating", "bad_votes", "missing_time"]
+    quarantined = streaming.committed_changes(spark, f"{out}/quarantine").collect()
+    assert len(quarantined) == 1 and quarantined[0].review_id is None
