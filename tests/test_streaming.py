@@ -102,3 +102,21 @@ def test_stream_tags_a_line_that_is_not_json(spark):
     assert staged[None] == ["missing_asin", "missing_text", "missing_rating", "bad_votes", "missing_time"]
     quarantined = streaming.committed_changes(spark, f"{out}/quarantine").collect()
     assert len(quarantined) == 1 and quarantined[0].review_id is None
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2, 3, 4), (4, 2, 0, 3, 1)])
+def test_daily_stream_is_independent_of_arrival_order(spark, odd_dir, order):
+    from revscope.functions.columns import utc_date
+
+    reviews = load_table(spark, odd_dir, "reviews")
+    landing = tempfile.mkdtemp(prefix="revscope-landing-")
+    groups = reviews.withColumn("_g", F.abs(F.xxhash64("review_id")) % 5)
+    for g in order:
+        files.write_json_lines(groups.where(F.col("_g") == g).drop("_g").coalesce(1),
+                               os.path.join(landing, f"arrival-{order.index(g)}"))
+    got = streaming.streaming_daily_reviews(spark, f"{landing}/*", tempfile.mkdtemp(prefix="revscope-out-"),
+                                            tempfile.mkdtemp(prefix="revscope-ckpt-"), files_per_batch=1)
+    want = reviews.where(F.col("unixReviewTime").isNotNull()).groupBy(
+        utc_date("unixReviewTime").alias("review_day")).agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.avg("overall").alias("avg_stars"))
+    assert _sorted(got) == _sorted(want)
