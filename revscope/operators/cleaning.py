@@ -48,8 +48,17 @@ def clean_reviews(reviews: DataFrame, columns: list[str] | None = None) -> DataF
     return keep_lowest_id(present, ["asin", "reviewText"], "review_id")
 
 
-def clean_products(products: DataFrame) -> DataFrame:
-    """Catalogue lines with product and brand, one per (asin, brand)."""
+# Catalogue columns the fact table and the price reports need.
+PRICE_INPUT_COLUMNS = ["product_row_id", "asin", "brand", "price"]
+
+
+def clean_products(products: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Catalogue lines with product and brand, one per (asin, brand).
+
+    ``columns`` limits the output (and the shuffle) to those catalogue columns.
+    """
+    if columns is not None:
+        products = products.select(*columns)
     present = drop_missing(products, ["asin", "brand"])
     return keep_lowest_id(present, ["asin", "brand"], "product_row_id")
 

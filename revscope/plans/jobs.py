@@ -65,7 +65,7 @@ def clean_products(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def clean_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned catalogue lines whose price is a plain unsigned decimal, with its value."""
-    return cleaning.clean_prices(cleaning.clean_products(_products(spark, base_dir)))
+    return cleaning.clean_prices(cleaning.clean_products(_products(spark, base_dir), cleaning.PRICE_INPUT_COLUMNS))
 
 
 def expand_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -288,7 +288,7 @@ def duplicate_review_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def join_coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Join misses and boundary cases the published reports depend on."""
     clean_r = cleaning.clean_reviews(_reviews(spark, base_dir), cleaning.FACT_INPUT_COLUMNS)
-    clean_p = cleaning.clean_products(_products(spark, base_dir))
+    clean_p = cleaning.clean_products(_products(spark, base_dir), cleaning.PRICE_INPUT_COLUMNS)
     fact = sentiment.review_sentiment(clean_r, clean_p, LexiconScorer(_lexicon(spark, base_dir)))
     return quality.join_coverage_report(clean_r, clean_p, fact, cleaning.clean_prices(clean_p))
 

@@ -54,7 +54,7 @@ def build_tables(spark: SparkSession, base_dir: str, fact: DataFrame | None = No
     products = load_table(spark, base_dir, "products")
     feed = load_table(spark, base_dir, "retailer_reviews")
     lexicon = load_table(spark, base_dir, "sentiment_lexicon")
-    clean_p = cleaning.clean_products(products)
+    clean_p = cleaning.clean_products(products, cleaning.PRICE_INPUT_COLUMNS)
     if fact is None:
         clean_r = cleaning.clean_reviews(reviews, cleaning.FACT_INPUT_COLUMNS)
         fact = sentiment.review_sentiment(clean_r, clean_p, LexiconScorer(lexicon))
