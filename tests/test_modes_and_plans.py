@@ -124,3 +124,12 @@ def test_reviews_are_combined_map_side_before_each_shuffle(spark, small_dir, nam
     for child in children:
         assert child.startswith("HashAggregate") or child.startswith("SortAggregate") \
             or child.startswith("ObjectHashAggregate"), (name, child)
+
+
+def test_fact_and_price_dedupes_read_only_the_columns_they_use(spark, small_dir):
+    fact_plan = jobs.build_fact(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    prices_plan = jobs.clean_prices(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    for wide in ("reviewerName", "summary", "reviewTime"):
+        assert wide not in fact_plan, wide
+    for wide in ("title", "description", "salesRank", "imUrl"):
+        assert wide not in prices_plan, wide
