@@ -27,8 +27,10 @@ LENIENT_PRICE_PATTERN = r"\A\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-
 # Decimal number with outer white space and an optional sign, no exponent.
 DECIMAL_PATTERN = r"\A\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))\s*\z"
 
-# Category paths: a bracketed list, as a whole text.
-CATEGORY_LIST_PATTERN = r"\A\s*\[[\s\S]*\]\s*\z"
+# Category paths: a list of lists of quoted strings, as a whole text.
+_QUOTED = r"""(?:'(?:[^'\\]|\\[\s\S])*+'|"(?:[^"\\]|\\[\s\S])*+")"""
+_PATH = rf"\[\s*+(?:{_QUOTED}\s*+(?:,\s*+{_QUOTED}\s*+)*+)?\]\s*+"
+CATEGORY_LIST_PATTERN = rf"\A\s*+\[\s*+(?:{_PATH}(?:,\s*+{_PATH})*+)?\]\s*+\z"
 CATEGORY_SCHEMA = "array<array<string>>"
 
 SECONDS_PER_DAY = 86400
@@ -112,9 +114,33 @@ def decimal_number(text: str | Column) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), F.regexp_extract(t, DECIMAL_PATTERN, 1).try_cast("double"))
 
 
-def exact_money(value: str | Column) -> Column:
-    """A double as an exact decimal, so sums do not depend on row order."""
-    return col(value).try_cast("decimal(38,10)")
+# Prices up to here are summed as exact decimals; products and sums of them fit.
+EXACT_PRICE_LIMIT = 1e9
+
+
+def price_sums(price: str | Column, weight: str | Column) -> list[Column]:
+    """Aggregates for ``mean_price``: weighted sums of ordinary and of huge prices, and the weight.
+
+    Ordinary prices are summed exactly, so neither row order nor binary
+    fractions move a mean across a rounding boundary.
+    """
+    p, w = col(price), col(weight)
+    ordinary = F.abs(p) < EXACT_PRICE_LIMIT
+    return [
+        F.sum(F.when(ordinary, p.try_cast("decimal(19,10)") * w.try_cast("decimal(12,0)"))).alias("price_exact"),
+        F.sum(F.when(~ordinary, p * w)).alias("price_huge"),
+        F.sum(F.when(p.isNotNull(), w)).cast("decimal(20,0)").alias("price_weight"),
+    ]
+
+
+def mean_price() -> Column:
+    """The mean of ``price_sums`` rounded half up to 2 decimals, once; null without a price."""
+    cents = F.expr(
+        "sign(price_exact) * ((cast(abs(price_exact) as decimal(33,10)) * 200 + price_weight) div (2 * price_weight))"
+    )
+    total = F.coalesce(F.col("price_exact").cast("double"), F.lit(0.0)) + F.col("price_huge")
+    with_huge = F.round(F.try_divide(total, F.col("price_weight").cast("double")), 2)
+    return F.when(F.col("price_huge").isNotNull(), with_huge).when(F.col("price_weight") > 0, cents / 100)
 
 
 def parse_categories(categories: str | Column = "categories") -> Column:

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revscope.functions.columns import (
-    exact_money,
+    mean_price,
+    price_sums,
     lenient_price,
     parse_categories,
     pearson,
@@ -195,31 +196,29 @@ def brand_stats(products: DataFrame, reviews: DataFrame) -> DataFrame:
     line with no review still counts as one row with null review fields.
     """
     lines = known_brand_products(products).select(
-        "asin", "brand", exact_money(lenient_price("price")).alias("price_dec")
+        "asin", "brand", lenient_price("price").alias("price")
     )
     per_asin = reviews_per_product(reviews)
     joined = lines.join(per_asin, "asin", "left")
     w = F.coalesce(F.col("n_rows"), F.lit(1))
-    priced = F.col("price_dec").isNotNull()
     out = joined.groupBy("brand").agg(
         F.sum(w).alias("review_count"),
         F.sum("sum_overall").alias("so"),
         F.sum("n_overall").alias("no"),
-        F.sum(F.when(priced, F.col("price_dec") * w)).alias("sp"),
-        F.sum(F.when(priced, w)).alias("np"),
+        *price_sums("price", w),
     )
     return out.select(
         "brand",
         F.col("review_count").cast("long"),
         round_half_up(safe_ratio("so", "no"), 1).alias("avg_stars"),
-        F.round(F.try_divide(F.col("sp"), F.col("np")), 2).cast("double").alias("avg_price"),
+        mean_price().alias("avg_price"),
     ).orderBy(F.col("review_count").desc(), F.col("brand"))
 
 
 def brand_stats_by_product(products: DataFrame, reviews: DataFrame) -> DataFrame:
     """Brand report counting only real reviews, price averaged over catalogue lines."""
     lines = known_brand_products(products).select(
-        "asin", "brand", exact_money(lenient_price("price")).alias("price_dec")
+        "asin", "brand", lenient_price("price").alias("price")
     )
     joined = lines.join(reviews_per_product(reviews), "asin", "left")
     out = joined.groupBy("brand").agg(
@@ -227,14 +226,14 @@ def brand_stats_by_product(products: DataFrame, reviews: DataFrame) -> DataFrame
         F.coalesce(F.sum("n_rows"), F.lit(0)).alias("review_count"),
         F.sum("sum_overall").alias("so"),
         F.sum("n_overall").alias("no"),
-        F.avg("price_dec").alias("ap"),
+        *price_sums("price", F.lit(1)),
     )
     return out.select(
         "brand",
         F.col("n_products").cast("long"),
         F.col("review_count").cast("long"),
         round_half_up(safe_ratio("so", "no"), 1).alias("avg_stars"),
-        F.round("ap", 2).cast("double").alias("avg_price"),
+        mean_price().alias("avg_price"),
     )
 
 
@@ -247,24 +246,22 @@ def category_stats(products: DataFrame, reviews: DataFrame, distinct_paths: bool
     cats = parse_categories("categories")
     occurrences = products.select(
         "asin",
-        exact_money(lenient_price("price")).alias("price_dec"),
+        lenient_price("price").alias("price"),
         F.explode(F.array_distinct(cats) if distinct_paths else cats).alias("category"),
     )
     joined = occurrences.join(reviews_per_product(reviews), "asin", "inner")
     n = F.col("n_rows")
-    priced = F.col("price_dec").isNotNull()
     out = joined.groupBy("category").agg(
         F.sum(n).alias("review_count"),
         F.sum("sum_overall").alias("so"),
         F.sum("n_overall").alias("no"),
-        F.sum(F.when(priced, F.col("price_dec") * n)).alias("sp"),
-        F.sum(F.when(priced, n)).alias("np"),
+        *price_sums("price", n),
     )
     out = out.select(
         "category",
         F.col("review_count").cast("long"),
         round_half_up(safe_ratio("so", "no"), 2).alias("avg_stars"),
-        F.round(F.try_divide(F.col("sp"), F.col("np")), 2).cast("double").alias("avg_price"),
+        mean_price().alias("avg_price"),
     )
     return out.where(F.col("avg_stars").isNotNull()).orderBy(F.col("avg_stars").desc(), F.col("category"))
 
