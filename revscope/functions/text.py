@@ -11,10 +11,10 @@ from revscope.functions.columns import NEGATIVE, POSITIVE, UNKNOWN, col
 # apostrophe, taken from the lower-cased text.
 TOKEN_PATTERN = r"[\p{L}0-9']+"
 
-# Lexicons up to this many terms are inlined into the plan as literal term
-# lists (shipped with each task like a broadcast; Catalyst turns each list into
-# a hash-set lookup); larger ones are joined with the tokens.
-MAX_INLINE_TERMS = 10_000
+# The terms are inlined into the plan as literal lists, which are shipped with each
+# task and looked up by hash.  A word list is as large as a dictionary at most;
+# anything beyond this is taken for a wrong table.
+MAX_TERMS = 500_000
 
 
 def tokens(text: str | Column = "reviewText") -> Column:
@@ -42,38 +42,26 @@ class LexiconScorer:
     score below zero is ``negative`` and anything else ``positive``.
     """
 
-    def __init__(self, lexicon: DataFrame, max_inline_terms: int = MAX_INLINE_TERMS):
+    def __init__(self, lexicon: DataFrame):
         self.lexicon = lexicon.select("term", "weight", "is_negator")
-        self.max_inline_terms = max_inline_terms
-        self._inline: tuple[dict[int, list[str]], list[str]] | None = None
-        self._inline_checked = False
-
-    def _inline_terms(self) -> tuple[dict[int, list[str]], list[str]] | None:
-        """Terms by non-zero weight, and the negators, when the lexicon is within the bound.
-
-        At most ``max_inline_terms + 1`` rows are ever collected, so the size
-        check and the read are one bounded job.
-        """
-        if not self._inline_checked:
-            self._inline_checked = True
-            rows = self.lexicon.where(F.col("term").isNotNull()).limit(self.max_inline_terms + 1).collect()
-            if len(rows) <= self.max_inline_terms:
-                by_weight: dict[int, list[str]] = {}
-                negators: list[str] = []
-                for row in rows:
-                    if row["weight"]:
-                        by_weight.setdefault(int(row["weight"]), []).append(row["term"])
-                    if row["is_negator"]:
-                        negators.append(row["term"])
-                self._inline = (by_weight, negators)
-        return self._inline
-
-    def score_tokens(self, toks: Column) -> Column | None:
-        """Score of a token-array column, or None when the lexicon is too large to inline."""
-        terms = self._inline_terms()
-        if terms is None:
-            return None
-        by_weight, negators = terms
+        self._terms: tuple[dict[int, list[str]], list[str]] | None = None
+
+    def _read_terms(self) -> tuple[dict[int, list[str]], list[str]]:
+        """Terms by non-zero weight, and the negators, read once."""
+        if self._terms is None:
+            rows = self.lexicon.where(F.col("term").isNotNull()).limit(MAX_TERMS + 1).collect()
+            if len(rows) > MAX_TERMS:
+                raise ValueError(f"the sentiment lexicon has more than {MAX_TERMS} terms")
+            by_weight: dict[int, list[str]] = {}
+            for row in rows:
+                if row["weight"]:
+                    by_weight.setdefault(int(row["weight"]), []).append(row["term"])
+            self._terms = by_weight, [row["term"] for row in rows if row["is_negator"]]
+        return self._terms
+
+    def score_tokens(self, toks: Column) -> Column:
+        """Score of a token-array column."""
+        by_weight, negators = self._read_terms()
         weighted = [t for ts in by_weight.values() for t in ts]
 
         def weight(t: Column) -> Column:
@@ -94,29 +82,6 @@ class LexiconScorer:
     def add_score(self, df: DataFrame, text: str = "reviewText", score_col: str = "score",
                   label_col: str = "predicted_sentiment") -> DataFrame:
         """Append the score and label of ``text`` to every row of ``df``."""
-        if self._inline_terms() is None:
-            return self._add_score_by_join(df, text, score_col, label_col)
         with_tokens = df.withColumn("_tokens", tokens(text))
         scored = with_tokens.withColumn(score_col, self.score_tokens(F.col("_tokens"))).drop("_tokens")
         return scored.withColumn(label_col, label_for_score(score_col))
-
-    def _add_score_by_join(self, df: DataFrame, text: str, score_col: str, label_col: str) -> DataFrame:
-        """Score distinct texts through a distributed join with the lexicon."""
-        texts = df.select(F.col(text).alias("_text")).where(F.col("_text").isNotNull()).distinct()
-        with_tokens = texts.select("_text", tokens("_text").alias("_toks"))
-        exploded = with_tokens.select("_text", "_toks", F.posexplode("_toks").alias("_pos", "_tok"))
-        toks = exploded.select("_text", "_tok", F.get(F.col("_toks"), F.col("_pos") - 1).alias("_prev"))
-        lex = self.lexicon
-        weights = lex.select(F.col("term").alias("_tok"), F.col("weight").alias("_w"))
-        negs = lex.where("is_negator").select(F.col("term").alias("_prev"), F.lit(True).alias("_neg"))
-        scored = (
-            toks.join(weights, "_tok", "left")
-            .join(negs, "_prev", "left")
-            .select("_text", F.coalesce("_w", F.lit(0)) * F.when(F.col("_neg"), -1).otherwise(1))
-            .toDF("_text", "_s")
-            .groupBy("_text")
-            .agg(F.sum("_s").cast("int").alias(score_col))
-        )
-        out = df.join(scored, df[text].eqNullSafe(scored["_text"]), "left").drop("_text")
-        return out.withColumn(label_col, label_for_score(score_col))
-

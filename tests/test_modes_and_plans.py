@@ -80,13 +80,14 @@ def test_monthly_counts_sum_to_yearly(spark, odd_dir):
     assert _sorted(monthly) == _sorted(yearly)
 
 
-def test_lexicon_join_path_equals_inline_path(spark, odd_dir):
+def test_large_lexicon_scores_like_a_small_one(spark, odd_dir):
     reviews = load_table(spark, odd_dir, "reviews").select("review_id", "reviewText").dropDuplicates(["review_id"])
-    lexicon = load_table(spark, odd_dir, "sentiment_lexicon")
-    inline = LexiconScorer(lexicon).add_score(reviews, "reviewText")
-    joined = LexiconScorer(lexicon, max_inline_terms=0).add_score(reviews, "reviewText")
+    lexicon = load_table(spark, odd_dir, "sentiment_lexicon").select("term", "weight", "is_negator")
+    unused = spark.range(20_000).selectExpr("concat('0unused', id)", "3", "false")
+    small = LexiconScorer(lexicon).add_score(reviews, "reviewText")
+    large = LexiconScorer(lexicon.union(unused)).add_score(reviews, "reviewText")
     cols = ["review_id", "score", "predicted_sentiment"]
-    assert _sorted(inline.select(*cols)) == _sorted(joined.select(*cols))
+    assert _sorted(small.select(*cols)) == _sorted(large.select(*cols))
 
 
 def test_lexicon_rules(spark):
