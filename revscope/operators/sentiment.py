@@ -12,7 +12,7 @@ from revscope.functions.columns import (
     text_length,
     vote_count,
 )
-from revscope.functions.text import LexiconScorer, tokens
+from revscope.functions.text import LexiconScorer, label_for_score, tokens
 from revscope.operators.cleaning import CLEAN_PRODUCTS_CTE, CLEAN_REVIEWS_CTE
 from revscope.schemas import FACT_COLUMNS
 
@@ -61,7 +61,11 @@ def review_sentiment(clean_reviews_df: DataFrame, clean_products_df: DataFrame,
     scored once per review, before the join fans rows out over brands.
     """
     reviews = clean_reviews_df.select("asin", "reviewText", "helpful", "overall")
-    scored = scorer.add_score(reviews, "reviewText")
+    # Everything derived from the text comes before the join, so that reports that
+    # do not return the text never shuffle it by product.
+    scored = scorer.add_score(reviews, "reviewText").withColumns(
+        {"vote_count": vote_count("helpful"), "review_length": text_length("reviewText")}
+    )
     brands = clean_products_df.select("asin", "brand")
     fact = scored.join(brands, "asin", "inner")
     return fact.select(
@@ -70,12 +74,38 @@ def review_sentiment(clean_reviews_df: DataFrame, clean_products_df: DataFrame,
         "reviewText",
         "predicted_sentiment",
         predicted_sentiment_index("predicted_sentiment").alias("sentiment_index"),
-        vote_count("helpful").alias("vote_count"),
-        text_length("reviewText").alias("review_length"),
+        "vote_count",
+        "review_length",
         F.col("overall").cast("double").alias("overall"),
     ).select(*FACT_COLUMNS)
 
 
+def weighted_sentiment(clean_reviews_df: DataFrame, clean_products_df: DataFrame, weights: DataFrame) -> DataFrame:
+    """Cleaned reviews with brand, labelled by the summed weights of their words and word pairs.
+
+    Each distinct feature of a text counts once.  Only features and review ids are
+    shuffled; a frequent word is one row of the weight table for Spark to
+    broadcast, or a skewed key for it to split.
+    """
+    reviews = clean_reviews_df.select("review_id", "asin", "reviewText", "overall")
+    words = reviews.select("review_id", tokens("reviewText").alias("words")).where(F.size("words") > 0)
+    n = F.size("words") - 1
+    pairs = F.zip_with(
+        F.slice("words", F.lit(1), n), F.slice("words", F.lit(2), n), lambda one, two: F.concat_ws(" ", one, two)
+    )
+    features = words.select("review_id", F.explode(F.array_distinct(F.concat("words", pairs))).alias("feature"))
+    scores = (
+        features.join(weights.select("feature", "weight"), "feature", "left")
+        .groupBy("review_id")
+        .agg(F.coalesce(F.sum("weight"), F.lit(0)).cast("long").alias("score"))
+    )
+    labelled = reviews.join(scores, "review_id", "left").join(clean_products_df.select("asin", "brand"), "asin")
+    return labelled.select(
+        "asin", "brand", "reviewText", F.col("overall").cast("double").alias("overall"), "score",
+        label_for_score("score").alias("predicted_sentiment"),
+    )
+
+
 # Reference SQL (DuckDB, over the input tables as views) stating each result;
 # the tests compare the operators with it.
 

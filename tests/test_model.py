@@ -50,11 +50,19 @@ def test_fact_table_with_a_trained_scorer_through_the_job(spark, small_dir):
     assert fact.columns == lexicon_fact.columns
 
 
-def test_pretrained_labels_fill_the_fact_table(spark, small_dir):
-    from revscope.plans import jobs
+def test_delivered_weights_count_each_feature_once(spark):
+    from revscope.operators import sentiment
 
-    labelled = jobs.predict_sentiment_pretrained(spark, small_dir)
-    assert labelled.columns == jobs.build_fact(spark, small_dir).columns
-    assert labelled.count() == jobs.build_fact(spark, small_dir).count()
-    labels = {r[0] for r in labelled.select("predicted_sentiment").distinct().collect()}
-    assert labels <= {"negative", "positive"}
+    # Invented texts and weights.
+    texts = ["Good good good", "not good", "...", "plain words", "bad good"]
+    reviews = spark.createDataFrame(
+        [(i, "A", t, 5.0) for i, t in enumerate(texts)], "review_id long, asin string, reviewText string, overall double"
+    )
+    products = spark.createDataFrame([("A", "x"), ("A", "y")], "asin string, brand string")
+    weights = spark.createDataFrame([("good", 2), ("not good", -5), ("good good", 1), ("bad", -2)], "feature string, weight int")
+    rows = sentiment.weighted_sentiment(reviews, products, weights).collect()
+    assert len(rows) == 10
+    assert {r["reviewText"]: (r["score"], r["predicted_sentiment"]) for r in rows} == {
+        "Good good good": (3, "positive"), "not good": (-3, "negative"), "...": (None, "Unknown"),
+        "plain words": (0, "positive"), "bad good": (0, "positive"),
+    }
