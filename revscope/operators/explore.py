@@ -158,8 +158,11 @@ def category_series(price_tiers: DataFrame, recommend: DataFrame, brands: DataFr
 
 
 def trend_series(period_table: DataFrame, period: str = "review_month") -> DataFrame:
-    """Per-product period rows ordered by period, the null period last."""
-    return period_table.orderBy(F.col(period).asc_nulls_last())
+    """Per-product period rows ordered by period, the null period last.
+
+    The product follows in the sort key, so that one busy period is not one task.
+    """
+    return period_table.orderBy(F.col(period).asc_nulls_last(), "asin")
 
 
 

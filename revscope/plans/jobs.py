@@ -51,6 +51,17 @@ def staged_fact(spark: SparkSession, base_dir: str, scorer=None) -> DataFrame:
     return stage(build_fact(spark, base_dir, scorer), run_dir(spark, "fact"))
 
 
+def fact_measures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fact table's measures by product, staged.
+
+    Reports that sum them per product then combine before their shuffle, which a
+    plan that joins and groups on the product in one go would not do: a busy
+    product never lands in one task.
+    """
+    fact = build_fact(spark, base_dir).select("asin", "overall", "sentiment_index", "vote_count")
+    return stage(fact, run_dir(spark, "fact-measures"))
+
+
 # -- cleaning ----------------------------------------------------------------------------
 
 def clean_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -148,12 +159,12 @@ def predicted_votes_by_sentiment(spark: SparkSession, base_dir: str) -> DataFram
 
 def price_tier_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean star rating per price tier (Low, Medium, High)."""
-    return reports.price_tier_ratings(build_fact(spark, base_dir), clean_prices(spark, base_dir))
+    return reports.price_tier_ratings(fact_measures(spark, base_dir), clean_prices(spark, base_dir))
 
 
 def price_tier_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs and mean predicted sentiment index per price tier."""
-    return reports.price_tier_sentiment(build_fact(spark, base_dir), clean_prices(spark, base_dir))
+    return reports.price_tier_sentiment(fact_measures(spark, base_dir), clean_prices(spark, base_dir))
 
 
 def review_length_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -164,13 +175,13 @@ def review_length_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def recommendation_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean sentiment index and votes per raw retailer recommend flag."""
     flags = cleaning.expand_recommendations(_feed(spark, base_dir))
-    return reports.recommendation_sentiment(build_fact(spark, base_dir), flags)
+    return reports.recommendation_sentiment(fact_measures(spark, base_dir), flags)
 
 
 def recommendation_sentiment_normalized(spark: SparkSession, base_dir: str) -> DataFrame:
     """Recommendation report with trimmed ids and TRUE/FALSE flags."""
     flags = cleaning.expand_recommendations_normalized(_feed(spark, base_dir))
-    return reports.recommendation_sentiment(build_fact(spark, base_dir), flags)
+    return reports.recommendation_sentiment(fact_measures(spark, base_dir), flags)
 
 
 def sentiment_star_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -340,10 +351,10 @@ def published_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 def browse_table(spark: SparkSession, base_dir: str, table: str = "brand_stats",
                  columns: tuple[str, ...] = ("brand", "avg_stars"), cap: int = explore.BROWSE_CAP) -> DataFrame:
     """Chosen columns of a published table, capped at 1,000 rows."""
-    tables = publish.build_tables(spark, base_dir)
+    tables = publish.table_builders(spark, base_dir)
     if table not in tables:
         raise ValueError(f"unknown table {table}; published tables are {list(tables)}")
-    return explore.browse_table(tables[table], list(columns), cap)
+    return explore.browse_table(tables[table](), list(columns), cap)
 
 
 def column_facets(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -380,9 +391,9 @@ def length_share(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def category_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Long-form chart series: tier rating, flag sentiment, brand and category figures."""
-    t = publish.build_tables(spark, base_dir)
-    return explore.category_series(t["df_price_rating"], t["df_recommend_sentiment"], t["brand_stats"],
-                                   t["category_stats"])
+    t = publish.table_builders(spark, base_dir, fact_measures(spark, base_dir))
+    return explore.category_series(t["df_price_rating"](), t["df_recommend_sentiment"](), t["brand_stats"](),
+                                   t["category_stats"]())
 
 
 def trend_series(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -390,18 +401,32 @@ def trend_series(spark: SparkSession, base_dir: str) -> DataFrame:
     return explore.trend_series(monthly_reviews(spark, base_dir), "review_month")
 
 
+def yearly_trend_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-product yearly rows ordered by year."""
+    return explore.trend_series(yearly_reviews(spark, base_dir), "review_year")
+
+
+BRAND_SENTIMENT_QUERY = """
+SELECT b.brand, b.review_count, b.avg_stars, b.avg_price,
+       COUNT(s.asin) AS n_scored, AVG(s.sentiment_index) AS avg_sentiment
+FROM brand_stats b LEFT JOIN review_sentiment s ON s.brand = b.brand
+GROUP BY b.brand, b.review_count, b.avg_stars, b.avg_price"""
+
+
+def query_published_tables(spark: SparkSession, base_dir: str, query: str = BRAND_SENTIMENT_QUERY) -> DataFrame:
+    """Publish the result tables and run a SQL query over them by name."""
+    root = run_dir(spark, "published")
+    publish.publish_review_tables(spark, base_dir, root)
+    return publish.query_published(spark, root, query)
+
+
 # -- trained sentiment model -------------------------------------------------------------
 
 def predict_sentiment_pretrained(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The fact table labelled by a saved text classifier instead of the lexicon.
-
-    The classifier is fitted on star labels of the cleaned reviews, saved,
-    reloaded from storage and applied to the review texts alone.
-    """
+    """Reviews of catalogued products labelled by a delivered model of word and word-pair weights."""
     clean = cleaning.clean_reviews(_reviews(spark, base_dir), cleaning.FACT_INPUT_COLUMNS)
-    fitted = model.pretrain(clean, run_dir(spark, "pretrained-model"))
-    return sentiment.review_sentiment(clean, cleaning.clean_products(_products(spark, base_dir)),
-                                      model.TrainedScorer(fitted))
+    weights = load_table(spark, base_dir, "sentiment_model_weights")
+    return sentiment.weighted_sentiment(clean, cleaning.clean_products(_products(spark, base_dir)), weights)
 
 
 def train_sentiment_model(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ place for the storage's own retention rules.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -48,26 +49,36 @@ PUBLISHED_TABLES = {
 }
 
 
-def build_tables(spark: SparkSession, base_dir: str, fact: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The eight result tables as lazy frames; ``fact`` may be a staged copy."""
-    reviews = load_table(spark, base_dir, "reviews")
-    products = load_table(spark, base_dir, "products")
-    feed = load_table(spark, base_dir, "retailer_reviews")
-    lexicon = load_table(spark, base_dir, "sentiment_lexicon")
-    clean_p = cleaning.clean_products(products, cleaning.PRICE_INPUT_COLUMNS)
-    if fact is None:
-        clean_r = cleaning.clean_reviews(reviews, cleaning.FACT_INPUT_COLUMNS)
-        fact = sentiment.review_sentiment(clean_r, clean_p, LexiconScorer(lexicon))
-    flags = cleaning.expand_recommendations(feed)
+def table_builders(
+    spark: SparkSession, base_dir: str, fact: DataFrame | None = None
+) -> dict[str, Callable[[], DataFrame]]:
+    """A builder per result table that reads only what the table needs; ``fact`` may be a staged copy."""
+    def table(name: str) -> DataFrame:
+        return load_table(spark, base_dir, name)
+
+    def clean_products() -> DataFrame:
+        return cleaning.clean_products(table("products"), cleaning.PRICE_INPUT_COLUMNS)
+
+    def scored() -> DataFrame:
+        if fact is not None:
+            return fact
+        clean = cleaning.clean_reviews(table("reviews"), cleaning.FACT_INPUT_COLUMNS)
+        return sentiment.review_sentiment(clean, clean_products(), LexiconScorer(table("sentiment_lexicon")))
+
+    def raw(report: Callable[..., DataFrame], *options: str) -> Callable[[], DataFrame]:
+        return lambda: report(table("products"), table("reviews"), *options)
+
     return {
-        "review_sentiment": fact,
-        "df_price_rating": reports.price_tier_ratings(fact, cleaning.clean_prices(clean_p)),
-        "review_length_summary": reports.review_length_summary(fact),
-        "df_recommend_sentiment": reports.recommendation_sentiment(fact, flags),
-        "brand_stats": reports.brand_stats(products, reviews),
-        "category_stats": reports.category_stats(products, reviews),
-        "monthly_reviews": reports.period_reviews(products, reviews, "month"),
-        "yearly_reviews": reports.period_reviews(products, reviews, "year"),
+        "review_sentiment": scored,
+        "df_price_rating": lambda: reports.price_tier_ratings(scored(), cleaning.clean_prices(clean_products())),
+        "review_length_summary": lambda: reports.review_length_summary(scored()),
+        "df_recommend_sentiment": lambda: reports.recommendation_sentiment(
+            scored(), cleaning.expand_recommendations(table("retailer_reviews"))
+        ),
+        "brand_stats": raw(reports.brand_stats),
+        "category_stats": raw(reports.category_stats),
+        "monthly_reviews": raw(reports.period_reviews, "month"),
+        "yearly_reviews": raw(reports.period_reviews, "year"),
     }
 
 
@@ -83,10 +94,9 @@ def publish_review_tables(spark: SparkSession, base_dir: str, root: str, paralle
     """
     run_id = new_run_id()
     paths = {name: f"{root}/{name}/run={run_id}" for name in PUBLISHED_TABLES}
-    staged = build_tables(spark, base_dir)["review_sentiment"]
-    fact = stage(staged, paths["review_sentiment"])
-    tables = build_tables(spark, base_dir, fact=fact)
-    pending = [(paths[name], df) for name, df in tables.items() if name != "review_sentiment"]
+    fact = stage(table_builders(spark, base_dir)["review_sentiment"](), paths["review_sentiment"])
+    tables = table_builders(spark, base_dir, fact)
+    pending = [(paths[name], build()) for name, build in tables.items() if name != "review_sentiment"]
     # The seven reports are independent Spark jobs; submitting them together lets
     # the scheduler overlap their stages instead of idling between small ones.
     with ThreadPoolExecutor(max_workers=max(1, min(parallel_writes, len(pending)))) as pool:
@@ -123,6 +133,16 @@ def register_published(spark: SparkSession, root: str) -> list[str]:
     return [r["table_name"] for r in rows]
 
 
+def query_published(spark: SparkSession, root: str, query: str) -> DataFrame:
+    """The result of a SQL query over the newest published tables, by their names.
+
+    The tables are views of a session of their own, so no other view can answer.
+    """
+    own = spark.newSession()
+    register_published(own, root)
+    return own.sql(query)
+
+
 def published_catalog(spark: SparkSession, root: str) -> DataFrame:
     """The published tables of the newest run, with a description and row count."""
     manifest = latest_manifest(spark, root)
