@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revscope.llm.text import whole_text, without_ids
+from revscope.llm.text import whole_text
 from revscope.sources.tables import run_dir, stage
 
 DIMENSIONS = ("source", "lang", "topic")
@@ -144,6 +144,12 @@ def sample_to_mix(
     source_col: str = "source", lang_col: str = "lang", topic: Column | None = None,
 ) -> DataFrame:
     """The sampled documents, all columns unchanged."""
-    plan = mixing_plan(docs, id_col, text_col, source_col, lang_col, topic)
-    dropped = plan.filter(~F.col("sampled")).select("id")
-    return without_ids(docs, id_col, dropped)
+    topic = topic_of(F.col(text_col)) if topic is None else topic
+    cells = mixing_weights(docs, text_col, source_col, lang_col, topic).select(
+        F.struct(*DIMENSIONS).alias("mix_cell"), F.col("probability").alias("mix_probability")
+    )
+    # Staged, so that Spark knows the cells are few and leaves the documents where they are.
+    cells = stage(cells, run_dir(docs.sparkSession, "mix-sample"))
+    keys = _keys(source_col, lang_col, topic)
+    met = [value == cells["mix_cell"][name] for name, value in keys.items()]
+    return docs.join(cells, [*met, _draw(F.col(id_col)) < cells["mix_probability"]], "left_semi")

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from revscope.llm.sampling import stratified_sample
 from revscope.llm.text import without_ids
+from revscope.sources.tables import run_dir, stage
 
 PER_CLASS = 1200
 MAX_CHARS = 3000
@@ -192,14 +193,23 @@ def fit_tagger(
 
 
 def fit_on_labels(
-    texts: DataFrame, label_col: str, key_col: str, text_col: str = "text",
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     per_class: int = PER_CLASS, max_chars: int = MAX_CHARS,
 ) -> ToxicTagger:
-    """Fit on a bounded sample of labelled texts (label 1 is toxic, 0 clean)."""
-    usable = texts.select(
-        F.col(label_col).alias("label"), F.col(key_col).alias("key"), F.col(text_col).alias("text")
-    ).filter(F.col("label").isin(0, 1) & F.char_length("text").between(1, max_chars))
-    rows = stratified_sample(usable, "label", "key", per_class).collect()
+    """Fit on a bounded sample of labelled texts.
+
+    ``labels`` has the id column and ``label`` (1 is toxic, 0 clean).  The sample is
+    drawn from ids and lengths alone; only its own texts are moved.
+    """
+    texts = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text"))
+    usable = (
+        texts.select("key", F.char_length("text").alias("chars"))
+        .join(labels.select(F.col(id_col).alias("key"), "label"), "key")
+        .filter(F.col("label").isin(0, 1) & F.col("chars").between(1, max_chars))
+    )
+    chosen = stratified_sample(usable.select("key", "label"), "label", "key", per_class)
+    chosen = stage(chosen, run_dir(docs.sparkSession, "toxicity-sample"))
+    rows = texts.join(chosen, "key").collect()
     rows.sort(key=lambda r: (str(r["key"]), r["text"]))
     return fit_tagger(
         [r["text"] for r in rows if r["label"] == 1], [r["text"] for r in rows if r["label"] == 0]
