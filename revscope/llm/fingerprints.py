@@ -31,8 +31,12 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def _keep(hashes: Column, share: float) -> Column:
     limit = F.lit(int(-(2**63) + share * 2**64))
+    # The minimum is added once: inside the filter it would be sought again for every hash.
     return _once(
-        hashes, lambda h: F.array_sort(F.array_distinct(F.filter(h, lambda x: (x < limit) | (x == F.array_min(h)))))
+        hashes,
+        lambda h: F.sort_array(
+            F.array_distinct(F.concat(F.filter(h, lambda x: x < limit), F.array(F.array_min(h))))
+        ),
     )
 
 
