@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from revscope.llm import bpe, exact_dedup, html_text, language, mixing, ngram_quality, simhash, toxicity, warc
 from revscope.llm.text import fold_ascii, fold_of, whole_text
-from revscope.sources.tables import load_table, run_dir
+from revscope.sources.tables import load_table, run_dir, stage
 
 
 def held_out() -> Column:
@@ -49,8 +49,7 @@ def token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxic_tagger(spark: SparkSession, docs: DataFrame, sf_dir: str) -> toxicity.ToxicTagger:
     """A tagger fitted on the labelled documents that are not held out."""
     labels = load_table(spark, sf_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id").filter(~held_out())
-    return toxicity.fit_on_labels(labelled, "label", "doc_id")
+    return toxicity.fit_on_labels(docs, labels.filter(~held_out()))
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -83,6 +82,7 @@ def text_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     trusted = docs.select("doc_id", "text").join(good, "doc_id")
     model = ngram_quality.fit_ngram_model(trusted.filter(fold_of(F.col("doc_id")) == 0))
     scored = ngram_quality.perplexities(docs, model).withColumnRenamed("id", "doc_id")
+    scored = stage(scored, run_dir(spark, "perplexities"))
     limits = good.filter(fold_of(F.col("doc_id")) == 2).withColumn("sets_limit", F.lit(True))
     scored = (
         docs.select("doc_id", "lang").join(scored, "doc_id").join(limits, "doc_id", "left")
