@@ -81,14 +81,6 @@ class TrainedScorer:
         return out.withColumnRenamed("reviewText", text) if text != "reviewText" else out
 
 
-def pretrain(clean_reviews_df: DataFrame, model_path: str) -> PipelineModel:
-    """Fit on the star labels of all cleaned reviews, save to the new path
-    ``model_path`` and return the model as reloaded from storage."""
-    labelled = star_labels(clean_reviews_df).select("review_id", "reviewText", "label")
-    train(labelled).write().save(model_path)
-    return PipelineModel.load(model_path)
-
-
 def train_and_label_held_out(clean_reviews_df: DataFrame, model_path: str) -> DataFrame:
     """Train on star labels of the non-held-out rows, save the model to the new
     path ``model_path``, reload it and label the held-out rows from their text."""
