@@ -161,27 +161,19 @@ def product_quality_report(products: DataFrame) -> DataFrame:
 def duplicate_review_report(reviews: DataFrame) -> DataFrame:
     """(asin, text) groups held by more than one row, with the surviving id.
 
-    Copies of one review_id collapse first (map-side), so the second level sees
-    one row per distinct review.
+    Texts are counted by a strong hash; only those of the groups found are fetched.
     """
     keyed = reviews.where(F.col("asin").isNotNull() & F.col("reviewText").isNotNull())
-    per_id = keyed.groupBy("asin", "reviewText", "review_id").agg(
-        F.count(F.lit(1)).alias("c"), F.max("overall").alias("o")
-    )
-    out = per_id.groupBy("asin", "reviewText").agg(
-        F.sum("c").alias("n_rows"),
-        F.count(F.lit(1)).alias("n_ids"),
+    keyed = keyed.select("asin", F.sha2("reviewText", 256).alias("text_key"), "review_id", "overall", "reviewText")
+    groups = keyed.groupBy("asin", "text_key").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("review_id").alias("n_ids"),
         F.min("review_id").alias("kept_review_id"),
-        F.count_distinct("o").alias("n_ratings"),
-    )
-    return out.where(F.col("n_rows") > 1).select(
-        "asin",
-        "reviewText",
-        F.col("n_rows").cast("long"),
-        F.col("n_ids").cast("long"),
-        "kept_review_id",
-        F.col("n_ratings").cast("long"),
-    )
+        F.count_distinct("overall").alias("n_ratings"),
+    ).where(F.col("n_rows") > 1)
+    kept = F.col("review_id").eqNullSafe(F.col("kept_review_id"))
+    found = keyed.drop("overall").join(groups, ["asin", "text_key"]).where(kept).dropDuplicates(["asin", "text_key"])
+    return found.select("asin", "reviewText", "n_rows", "n_ids", "kept_review_id", "n_ratings")
 
 
 def join_coverage_report(clean_reviews_df: DataFrame, clean_products_df: DataFrame,
