@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revscope.functions.text import LexiconScorer
-from revscope.operators import cleaning, explore, ingest, model, profiling, quality, reports, sentiment
+from revscope.operators import cleaning, explore, ingest, insights, model, profiling, quality, reports, sentiment
 from revscope.plans import publish
 from revscope.sources.tables import load_table, run_dir, stage
 
@@ -269,6 +269,34 @@ def sentiment_trend_monthly(spark: SparkSession, base_dir: str, scorer=None) ->
     return reports.sentiment_trend_monthly(clean_r, cleaning.clean_products(_products(spark, base_dir)), scorer)
 
 
+def brand_sentiment_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviews by predicted label per known brand and month, flagging text that turns before stars."""
+    clean_r = cleaning.clean_reviews(_reviews(spark, base_dir), cleaning.FACT_INPUT_COLUMNS + ["unixReviewTime"])
+    clean_p = cleaning.clean_products(_products(spark, base_dir), cleaning.PRICE_INPUT_COLUMNS)
+    return insights.brand_sentiment_trend(clean_r, clean_p, LexiconScorer(_lexicon(spark, base_dir)))
+
+
+def product_reception(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text sentiment and stars per product beside its share of recommending retailer reviews."""
+    clean = cleaning.clean_reviews(_reviews(spark, base_dir), cleaning.FACT_INPUT_COLUMNS)
+    flags = cleaning.expand_recommendations_normalized(_feed(spark, base_dir))
+    return insights.product_reception(clean, flags, LexiconScorer(_lexicon(spark, base_dir)))
+
+
+def brand_complaint_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 words per known brand that set low-star reviews apart from high-star ones."""
+    clean_r = stage(
+        cleaning.clean_reviews(_reviews(spark, base_dir), cleaning.FACT_INPUT_COLUMNS), run_dir(spark, "clean-reviews")
+    )
+    clean_p = cleaning.clean_products(_products(spark, base_dir), cleaning.PRICE_INPUT_COLUMNS)
+    return insights.brand_complaint_words(clean_r, clean_p)
+
+
+def monthly_product_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 most reviewed products of every month with their rank the month before."""
+    return insights.monthly_product_ranking(stage(monthly_reviews(spark, base_dir), run_dir(spark, "monthly")))
+
+
 def review_counts_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw review rows per product, most reviewed first."""
     return reports.review_counts_by_product(_reviews(spark, base_dir))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from revscope.operators import cleaning, explore, profiling, quality, reports, sentiment
+from revscope.operators import cleaning, explore, insights, profiling, quality, reports, sentiment
 from revscope.plans import jobs, publish
 from tests.oracle import assert_same, duck
 
@@ -64,6 +64,10 @@ CASES = {
     "brand_monthly_trend": (jobs.brand_monthly_trend, reports.BRAND_MONTHLY_TREND_SQL),
     "reviewer_activity": (jobs.reviewer_activity, reports.REVIEWER_ACTIVITY_SQL),
     "helpfulness_by_star": (jobs.helpfulness_by_star, reports.HELPFULNESS_BY_STAR_SQL),
+    "brand_sentiment_trend": (jobs.brand_sentiment_trend, insights.BRAND_SENTIMENT_TREND_SQL),
+    "product_reception": (jobs.product_reception, insights.PRODUCT_RECEPTION_SQL),
+    "brand_complaint_words": (jobs.brand_complaint_words, insights.BRAND_COMPLAINT_WORDS_SQL),
+    "monthly_product_ranking": (jobs.monthly_product_ranking, insights.MONTHLY_PRODUCT_RANKING_SQL),
     "sentiment_trend_monthly": (jobs.sentiment_trend_monthly, reports.SENTIMENT_TREND_MONTHLY_SQL),
 }
 
