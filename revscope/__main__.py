@@ -4,10 +4,14 @@
     python -m revscope brand_stats /data/reviews --show 20
     python -m revscope monthly_reviews /data/reviews --output /data/out/monthly
     python -m revscope publish_review_tables /data/reviews --output /data/published
+    python -m revscope publish_delivered_files --files reviews.jsonl products.csv feed.csv lexicon.parquet \\
+        --output /data/published
 
 Works the same under ``spark-submit``; cluster settings come from the
 submission.  ``publish_review_tables`` with ``--output`` publishes there; other
 jobs write their result to ``--output`` (a new path) in the chosen format.
+``publish_delivered_files`` does the same from the files as they are delivered; a
+rerun into the same folder replaces what readers see.
 """
 
 from __future__ import annotations
@@ -36,6 +40,8 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="revscope", description="Run a review analytics job.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("input", nargs="?", help="folder holding the input tables")
+    parser.add_argument("--files", nargs=4, metavar=("REVIEWS", "PRODUCTS", "FEED", "LEXICON"),
+                        help="delivered files for publish_delivered_files")
     parser.add_argument("--output", help="where to write the result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--show", type=int, default=20, help="rows to print when no --output is given")
@@ -48,6 +54,13 @@ def main(argv: list[str] | None = None) -> int:
             doc = (catalog[name].__doc__ or "").strip().splitlines()
             print(f"{name:40s} {doc[0] if doc else ''}")
         return 0
+    if args.job == "publish_delivered_files":
+        if not (args.files and args.output):
+            parser.error("publish_delivered_files needs --files and --output")
+        spark = SparkSession.builder.appName("revscope-publish_delivered_files").getOrCreate()
+        *paths, lexicon = args.files
+        publish.publish_delivered_files(spark, *paths, spark.read.parquet(lexicon), args.output).show(truncate=False)
+        return 0
     if args.job not in catalog:
         parser.error(f"unknown job {args.job}")
     if not args.input:

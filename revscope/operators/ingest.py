@@ -16,6 +16,7 @@ from revscope.functions.columns import decimal_number, issue_list
 from revscope.operators.quality import bad_categories, bad_votes, invalid_rating, missing_rating, strict_price_invalid
 from revscope.schemas import FACT_SCHEMA, PRODUCT_COLUMNS, RETAILER_RENAMES
 from revscope.sources import files, versions
+from revscope.sources.tables import table_path
 
 INGEST_REVIEW_COLUMNS = ["review_id", "asin", "reviewText", "overall", "helpful", "unixReviewTime"]
 INGEST_PRODUCT_COLUMNS = ["product_row_id", "asin", "brand", "price", "categories"]
@@ -118,6 +119,30 @@ def ingest_retailer_reviews(spark: SparkSession, csv_path: str, out_dir: str) ->
     return spark.read.parquet(path)
 
 
+def stage_delivered_files(
+    spark: SparkSession, reviews_json: str, products_csv: str, feed_csv: str, lexicon: DataFrame, out_dir: str
+) -> str:
+    """Delivered files -> a folder of typed input tables, which all jobs can read.
+
+    Files need no ``review_id`` or ``product_row_id``: without them the ids are null,
+    and dedupes keep the row whose other values sort first, the same on every run.
+    """
+    catalogue = files.read_csv_text(spark, products_csv)
+    named = [name for name in PRODUCT_COLUMNS if name != "product_row_id" or name in catalogue.columns]
+    products = files.select_by_header(catalogue, named)
+    row_id = F.col("product_row_id") if "product_row_id" in named else F.lit(None)
+    feed = rename_feed_columns(files.read_csv_text(spark, feed_csv))
+    tables = {
+        "reviews": files.read_reviews_json(spark, reviews_json),
+        "products": products.withColumn("product_row_id", row_id.try_cast("bigint")),
+        "retailer_reviews": feed.select("asins", F.col("doRecommend").alias("reviews_do_recommend")),
+        "sentiment_lexicon": lexicon,
+    }
+    for name, table in tables.items():
+        versions.write_new(table, table_path(out_dir, name))
+    return out_dir
+
+
 def export_fact_csv(fact: DataFrame, out_dir: str) -> DataFrame:
     """Export the fact table as a new CSV version under ``out_dir`` and read it back losslessly.
 

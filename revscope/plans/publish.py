@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from revscope.functions.text import LexiconScorer
 from revscope.operators import cleaning, reports, sentiment
+from revscope.operators.ingest import stage_delivered_files
 from revscope.operators.reports import (
     BRAND_STATS_CTE,
     CATEGORY_STATS_CTE,
@@ -28,7 +29,7 @@ from revscope.operators.reports import (
     TIER_PAIRS_CTES,
     YEARLY_REVIEWS_SQL,
 )
-from revscope.sources.tables import load_table, stage
+from revscope.sources.tables import load_table, run_dir, stage
 from revscope.sources.versions import new_run_id, write_new
 
 # Published tables, in publishing order, with what each helps to judge.
@@ -118,6 +119,17 @@ def publish_review_tables(spark: SparkSession, base_dir: str, root: str, paralle
     return spark.read.parquet(manifest_path).select("table_name", "row_count")
 
 
+def publish_delivered_files(
+    spark: SparkSession, reviews_json: str, products_csv: str, feed_csv: str, lexicon: DataFrame, root: str
+) -> DataFrame:
+    """The whole batch run from delivered JSON Lines and CSV files to the tables under ``root``.
+
+    A later run into the same folder replaces the earlier one for all readers.
+    """
+    inputs = stage_delivered_files(spark, reviews_json, products_csv, feed_csv, lexicon, run_dir(spark, "delivered"))
+    return publish_review_tables(spark, inputs, root)
+
+
 def latest_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Manifest rows of the newest finished run under ``root``."""
     manifests = spark.read.parquet(f"{root}/_manifest")
