@@ -78,9 +78,11 @@ def text_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     One third of the documents rated good trains the model, another sets the limits.
     """
     docs = load_table(spark, sf_dir, "documents")
-    good = load_table(spark, sf_dir, "labels").filter("quality = 1").select("doc_id")
-    trusted = docs.select("doc_id", "text").join(good, "doc_id")
-    model = ngram_quality.fit_ngram_model(trusted.filter(fold_of(F.col("doc_id")) == 0))
+    # Staged, so that Spark knows the size of the ids and leaves the texts in place while they are few.
+    good = load_table(spark, sf_dir, "labels").filter("quality = 1").select("doc_id").distinct()
+    good = stage(good, run_dir(spark, "trusted-ids"))
+    trusted = docs.select("doc_id", "text").join(good.filter(fold_of(F.col("doc_id")) == 0), "doc_id", "left_semi")
+    model = ngram_quality.fit_ngram_model(trusted)
     scored = ngram_quality.perplexities(docs, model).withColumnRenamed("id", "doc_id")
     scored = stage(scored, run_dir(spark, "perplexities"))
     limits = good.filter(fold_of(F.col("doc_id")) == 2).withColumn("sets_limit", F.lit(True))

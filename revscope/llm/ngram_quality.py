@@ -10,8 +10,9 @@ The bigram table grows with the trusted text and is never broadcast whole.  A
 document's log-probability is a sum over its words that needs only the small
 tables, plus a bonus for every bigram the trusted text has.  The bonuses of the
 ``FREQUENT_PAIRS`` most frequent bigrams travel to the tasks, which keeps the hot
-keys out of the shuffle; all others are counted per document and joined with the
-table by key.
+keys out of the shuffle, and so does one bit per possible bigram that tells
+whether trusted text has it (3 MB for the whole vocabulary).  The other bigrams
+that it has are counted per document and joined with the table by key.
 
 A document is kept if its perplexity is at most the ``QUANTILE`` of trusted texts
 of its language that did not train the model (of all languages together where a
@@ -74,6 +75,7 @@ class NgramModel:
     follow: np.ndarray
     frequent: np.ndarray
     frequent_bonus: np.ndarray
+    seen: np.ndarray
     bonuses: DataFrame
 
 
@@ -109,6 +111,23 @@ def _discounts(counts: dict[int, int]) -> list[float]:
     return [min(max(d, 0.05), i + 0.95) for i, d in enumerate(raw)]
 
 
+def _seen_bits(pairs: DataFrame, size: int) -> np.ndarray:
+    """One bit per possible bigram of ``size`` words, set for those in the table."""
+    place = F.col("first").cast("long") * size + F.col("second") + 1
+    parts = pairs.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+    )
+    seen = np.zeros((size * size // 32768 + 1, 4096), dtype=np.uint8)
+    for row in parts.collect():
+        seen[row["part"] - 1] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return seen.reshape(-1)
+
+
+def _is_seen(pairs: np.ndarray, size: int, seen: np.ndarray) -> np.ndarray:
+    place = pairs // WIDTH * size + pairs % WIDTH
+    return (seen[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+
+
 def fit_ngram_model(texts: DataFrame, vocabulary: int = VOCABULARY) -> NgramModel:
     """Fit on the ``text`` column of trusted texts, all of them."""
     spark = texts.sparkSession
@@ -144,7 +163,8 @@ def fit_ngram_model(texts: DataFrame, vocabulary: int = VOCABULARY) -> NgramMode
     )
     top = bonuses.orderBy(F.desc("n"), "pair").limit(FREQUENT_PAIRS).select("pair", "bonus").toArrow().sort_by("pair")
     return NgramModel(
-        words, np.log(backoff), np.log(follow), top["pair"].to_numpy(), top["bonus"].to_numpy(), bonuses
+        words, np.log(backoff), np.log(follow), top["pair"].to_numpy(), top["bonus"].to_numpy(),
+        _seen_bits(pairs, size), bonuses,
     )
 
 
@@ -152,11 +172,11 @@ def perplexities(docs: DataFrame, model: NgramModel, id_col: str = "doc_id", tex
     """``id``, ``tokens`` and ``perplexity`` (null without tokens) of every document."""
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
-    small = (model.words, model.backoff, model.follow, model.frequent, model.frequent_bonus)
+    small = (model.words, model.backoff, model.follow, model.frequent, model.frequent_bonus, model.seen)
     shared = docs.sparkSession.sparkContext.broadcast(small)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, backoff, follow, frequent, bonus = shared.value
+        words, backoff, follow, frequent, bonus, seen = shared.value
         known = _Words(words)
         for batch in batches:
             for start in range(0, len(batch), 500):
@@ -164,7 +184,9 @@ def perplexities(docs: DataFrame, model: NgramModel, id_col: str = "doc_id", tex
                 at, keys, n, value, tokens = [], [], [], [], []
                 for i, text in enumerate(part.column(1)):
                     found, times = np.unique(known.pairs(text.as_py()), return_counts=True)
-                    sure = (backoff[found // WIDTH] + follow[found % WIDTH]) @ times
+                    sure, length = (backoff[found // WIDTH] + follow[found % WIDTH]) @ times, times.sum()
+                    met = _is_seen(found, len(backoff), seen)
+                    found, times = found[met], times[met]
                     if len(frequent) and len(found):
                         place = np.minimum(np.searchsorted(frequent, found), len(frequent) - 1)
                         hit = frequent[place] == found
@@ -177,7 +199,7 @@ def perplexities(docs: DataFrame, model: NgramModel, id_col: str = "doc_id", tex
                     keys += [np.array([-1 - i - start]), rest]
                     n += [np.zeros(1, np.int64), rest_times]
                     value += [np.array([sure]), np.zeros(len(rest))]
-                    tokens += [np.array([times.sum()]), np.zeros(len(rest), np.int64)]
+                    tokens += [np.array([length]), np.zeros(len(rest), np.int64)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(at)), *(pa.array(np.concatenate(c)) for c in (keys, n, value, tokens))],
                     ["id", "pair", "n", "value", "tokens"],

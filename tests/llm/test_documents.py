@@ -189,3 +189,19 @@ def test_junk_is_more_perplexing_than_trusted_text(spark, nothing):
     start = words["the"]
     total = sum(math.exp(model.backoff[start] + model.follow[v] + bonus.get(start * ngram_quality.WIDTH + v, 0)) for v in range(size))
     assert total == pytest.approx(1, abs=0.02)
+
+
+def test_perplexity_does_not_depend_on_how_bigrams_travel(spark, monkeypatch):
+    words = "the cat sat on a mat while one dog ran far over that old hill".split()
+    rows = [(i, " ".join(words[(i * k) % len(words)] for k in range(12))) for i in range(30)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+
+    def found(frequent):
+        monkeypatch.setattr(ngram_quality, "FREQUENT_PAIRS", frequent)
+        model = ngram_quality.fit_ngram_model(texts.filter("doc_id % 2 = 0"))
+        return {r["id"]: (r["tokens"], r["perplexity"]) for r in ngram_quality.perplexities(texts, model).collect()}
+
+    sent, joined = found(10_000), found(5)
+    assert len(sent) == len(rows)
+    for key, (tokens, perplexity) in sent.items():
+        assert joined[key] == (tokens, pytest.approx(perplexity))
