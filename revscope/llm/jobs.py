@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revscope.llm import bpe, exact_dedup, html_text, language, mixing, ngram_quality, simhash, toxicity, warc
-from revscope.llm.text import fold_ascii, fold_of, whole_text
+from revscope.llm.text import fold_ascii, fold_of, match_ids, whole_text
 from revscope.sources.tables import load_table, run_dir, stage
 
 
@@ -78,11 +78,9 @@ def text_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     One third of the documents rated good trains the model, another sets the limits.
     """
     docs = load_table(spark, sf_dir, "documents")
-    # Staged, so that Spark knows the size of the ids and leaves the texts in place while they are few.
     good = load_table(spark, sf_dir, "labels").filter("quality = 1").select("doc_id").distinct()
-    good = stage(good, run_dir(spark, "trusted-ids"))
-    trusted = docs.select("doc_id", "text").join(good.filter(fold_of(F.col("doc_id")) == 0), "doc_id", "left_semi")
-    model = ngram_quality.fit_ngram_model(trusted)
+    training = good.filter(fold_of(F.col("doc_id")) == 0).withColumnRenamed("doc_id", "id")
+    model = ngram_quality.fit_ngram_model(match_ids(docs.select("doc_id", "text"), "doc_id", training, "left_semi"))
     scored = ngram_quality.perplexities(docs, model).withColumnRenamed("id", "doc_id")
     scored = stage(scored, run_dir(spark, "perplexities"))
     limits = good.filter(fold_of(F.col("doc_id")) == 2).withColumn("sets_limit", F.lit(True))

@@ -31,11 +31,33 @@ def fold_of(key: Column) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % 3
 
 
-def without_ids(docs: DataFrame, id_col: str, dropped: DataFrame) -> DataFrame:
-    """The rows whose id is not in the ``id`` column of ``dropped``, all columns unchanged.
+def _id_place(key: Column) -> tuple[Column, Column]:
+    """Block and bit of a whole-number id; null has a place of its own."""
+    none = F.lit(-(1 << 62))
+    return F.coalesce(F.bitmap_bucket_number(key), none), F.coalesce(F.bitmap_bit_position(key), F.lit(0))
+
+
+def match_ids(docs: DataFrame, id_col: str, ids: DataFrame, how: str) -> DataFrame:
+    """Rows whose id is (``left_semi``) or is not (``left_anti``) in the ``id`` column of ``ids``.
 
-    The ids are staged first: Spark then knows their size and moves the documents
-    only if the ids are too many to broadcast.
+    All columns stay unchanged.  Whole-number ids are staged as one bit each, in
+    blocks of 32,768: so small that Spark can broadcast the ids of very many
+    documents and leaves the texts in place.  Beyond its limit it joins by block.
     """
-    ids = stage(dropped.select("id"), run_dir(docs.sparkSession, "dropped"))
-    return docs.join(ids, docs[id_col].eqNullSafe(ids["id"]), "left_anti")
+    spark = docs.sparkSession
+    ids = ids.select("id")
+    if ids.schema["id"].dataType.simpleString() not in ("tinyint", "smallint", "int", "bigint"):
+        ids = stage(ids, run_dir(spark, "ids"))
+        return docs.join(ids, docs[id_col].eqNullSafe(ids["id"]), how)
+    block, bit = _id_place(F.col("id"))
+    ids = ids.select(block.alias("block"), bit.alias("bit"))
+    blocks = stage(ids.groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits")), run_dir(spark, "id-blocks"))
+    block, bit = _id_place(docs[id_col])
+    byte = F.conv(F.hex(F.substring(blocks["bits"], F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = byte.bitwiseAND(F.pow(F.lit(2), bit % 8).cast("int")) != 0
+    return docs.join(blocks, (block == blocks["block"]) & is_set, how)
+
+
+def without_ids(docs: DataFrame, id_col: str, dropped: DataFrame) -> DataFrame:
+    """The rows whose id is not in the ``id`` column of ``dropped``, all columns unchanged."""
+    return match_ids(docs, id_col, dropped, "left_anti")

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revscope.llm import bpe, exact_dedup, fingerprints, html_text, language, mixing, ngram_quality, simhash, toxicity, warc
+from revscope.llm.text import match_ids
 
 TEXTS = [
     "The quick brown fox jumps over the lazy dog near the old stone bridge today",
@@ -205,3 +206,17 @@ def test_perplexity_does_not_depend_on_how_bigrams_travel(spark, monkeypatch):
     assert len(sent) == len(rows)
     for key, (tokens, perplexity) in sent.items():
         assert joined[key] == (tokens, pytest.approx(perplexity))
+
+
+@pytest.mark.parametrize("kind", ["long", "int", "string"])
+def test_rows_are_matched_by_id(spark, kind):
+    keys = [None, None, 0, 1, -1, 7, 8, 8, 32767, 32768, 32769, -32768, 65536, 2**31 - 1]
+    wanted = [None, 1, 8, 32768, -32768, 2**31 - 1]
+    docs = spark.createDataFrame([(k, "x", "y") for k in keys], "doc_id long, block string, id string")
+    docs = docs.withColumn("doc_id", F.col("doc_id").cast(kind))
+    ids = spark.createDataFrame([(k,) for k in wanted * 2], "id long").select(F.col("id").cast(kind).alias("id"))
+    for how, inside in (("left_semi", True), ("left_anti", False)):
+        found = match_ids(docs, "doc_id", ids, how)
+        assert found.columns == docs.columns
+        got = [r["doc_id"] if r["doc_id"] is None else int(r["doc_id"]) for r in found.collect()]
+        assert sorted(got, key=str) == sorted((k for k in keys if (k in wanted) == inside), key=str)
