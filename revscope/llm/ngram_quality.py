@@ -8,11 +8,13 @@ all tables of single words are small enough to broadcast.
 
 The bigram table grows with the trusted text and is never broadcast whole.  A
 document's log-probability is a sum over its words that needs only the small
-tables, plus a bonus for every bigram the trusted text has.  The bonuses of the
-``FREQUENT_PAIRS`` most frequent bigrams travel to the tasks, which keeps the hot
-keys out of the shuffle, and so does one bit per possible bigram that tells
-whether trusted text has it (3 MB for the whole vocabulary).  The other bigrams
-that it has are counted per document and joined with the table by key.
+tables, plus a bonus for every bigram the trusted text has.  The bonuses of
+bigrams that make up more than ``FREQUENT_SHARE`` of trusted text travel to the
+tasks, which keeps the hot keys out of the shuffle.  Shares sum to 1, so there are
+fewer than ``1 / FREQUENT_SHARE`` of them at any size (32 MB).  So does one bit per
+possible bigram that tells whether trusted text has it (3 MB for the whole
+vocabulary).  The other bigrams that it has are counted per document and joined
+with the table by key.
 
 A document is kept if its perplexity is at most the ``QUANTILE`` of trusted texts
 of its language that did not train the model (of all languages together where a
@@ -37,7 +39,7 @@ from pyspark.sql import functions as F
 from revscope.sources.tables import run_dir, stage
 
 VOCABULARY = 5000
-FREQUENT_PAIRS = 500_000
+FREQUENT_SHARE = 1 / 2_000_000
 QUANTILE = 0.99
 TOKEN = regex.compile(r"\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+")
 LOOKS = ("edge", "lower", "title", "upper", "mixed", "number", "symbol", "symbols")
@@ -161,10 +163,11 @@ def fit_ngram_model(texts: DataFrame, vocabulary: int = VOCABULARY) -> NgramMode
         ),
         run_dir(spark, "ngram-bonuses"),
     )
-    top = bonuses.orderBy(F.desc("n"), "pair").limit(FREQUENT_PAIRS).select("pair", "bonus").toArrow().sort_by("pair")
+    is_frequent = F.col("n") > FREQUENT_SHARE * sum(row["total"] for row in starts)
+    top = bonuses.filter(is_frequent).select("pair", "bonus").toArrow().sort_by("pair")
     return NgramModel(
         words, np.log(backoff), np.log(follow), top["pair"].to_numpy(), top["bonus"].to_numpy(),
-        _seen_bits(pairs, size), bonuses,
+        _seen_bits(pairs, size), bonuses.filter(~is_frequent),
     )
 
 
@@ -181,7 +184,7 @@ def perplexities(docs: DataFrame, model: NgramModel, id_col: str = "doc_id", tex
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.slice(start, 500)
-                at, keys, n, value, tokens = [], [], [], [], []
+                at, keys, value, tokens = [], [], [], []
                 for i, text in enumerate(part.column(1)):
                     found, times = np.unique(known.pairs(text.as_py()), return_counts=True)
                     sure, length = (backoff[found // WIDTH] + follow[found % WIDTH]) @ times, times.sum()
@@ -197,17 +200,18 @@ def perplexities(docs: DataFrame, model: NgramModel, id_col: str = "doc_id", tex
                     # The document's own row has a key that no bigram has, different for each.
                     at += [i] * (len(rest) + 1)
                     keys += [np.array([-1 - i - start]), rest]
-                    n += [np.zeros(1, np.int64), rest_times]
-                    value += [np.array([sure]), np.zeros(len(rest))]
+                    value += [np.array([sure]), rest_times.astype(np.float64)]
                     tokens += [np.array([length]), np.zeros(len(rest), np.int64)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(at)), *(pa.array(np.concatenate(c)) for c in (keys, n, value, tokens))],
-                    ["id", "pair", "n", "value", "tokens"],
+                    [part.column(0).take(pa.array(at)), *(pa.array(np.concatenate(c)) for c in (keys, value, tokens))],
+                    ["id", "pair", "value", "tokens"],
                 )
 
-    rows = source.mapInArrow(run, f"id {kind}, pair long, n long, value double, tokens long")
-    bonuses = model.bonuses.select("pair", "bonus")
-    gained = F.col("value") + F.coalesce(F.col("n") * F.col("bonus"), F.lit(0.0))
+    rows = source.mapInArrow(run, f"id {kind}, pair long, value double, tokens long")
+    # The table grows with the trusted text, so it is always joined in shards.
+    bonuses = model.bonuses.select("pair", "bonus").hint("merge")
+    # The value is a count of the bigram, or what the document's own row already sums up.
+    gained = F.col("value") * F.coalesce("bonus", F.lit(1.0))
     summed = rows.join(bonuses, "pair", "left").groupBy("id").agg(F.sum("tokens").alias("tokens"), F.sum(gained).alias("log"))
     return summed.select("id", "tokens", F.exp(-F.try_divide("log", "tokens")).alias("perplexity"))
 

@@ -185,7 +185,7 @@ def test_junk_is_more_perplexing_than_trusted_text(spark, nothing):
     # Every word has a chance, and all chances after a word sum to one at most by rounding.
     words = ngram_quality._Words(model.words)
     size = len(model.words) + len(ngram_quality.LOOKS)
-    bonus = {r.pair: r.bonus for r in model.bonuses.collect()}
+    bonus = dict(zip(model.frequent.tolist(), model.frequent_bonus)) | {r.pair: r.bonus for r in model.bonuses.collect()}
     import math
     start = words["the"]
     total = sum(math.exp(model.backoff[start] + model.follow[v] + bonus.get(start * ngram_quality.WIDTH + v, 0)) for v in range(size))
@@ -197,12 +197,12 @@ def test_perplexity_does_not_depend_on_how_bigrams_travel(spark, monkeypatch):
     rows = [(i, " ".join(words[(i * k) % len(words)] for k in range(12))) for i in range(30)]
     texts = spark.createDataFrame(rows, "doc_id long, text string")
 
-    def found(frequent):
-        monkeypatch.setattr(ngram_quality, "FREQUENT_PAIRS", frequent)
+    def found(share):
+        monkeypatch.setattr(ngram_quality, "FREQUENT_SHARE", share)
         model = ngram_quality.fit_ngram_model(texts.filter("doc_id % 2 = 0"))
         return {r["id"]: (r["tokens"], r["perplexity"]) for r in ngram_quality.perplexities(texts, model).collect()}
 
-    sent, joined = found(10_000), found(5)
+    sent, joined = found(0), found(0.02)
     assert len(sent) == len(rows)
     for key, (tokens, perplexity) in sent.items():
         assert joined[key] == (tokens, pytest.approx(perplexity))
