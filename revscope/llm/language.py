@@ -94,6 +94,7 @@ class _WordEvidence(dict):
         super().__init__()
         self.model = model
         self.rows: list[np.ndarray] = []
+        self._table = np.empty((0, len(model.languages)))
 
     def __missing__(self, word: str) -> int:
         low = word.lower()
@@ -101,14 +102,26 @@ class _WordEvidence(dict):
         for length in range(LONGEST_RUN, 0, -1):
             if evidence is not None:
                 break
-            known = [self.model.runs[r] for r in _runs(low, length) if r in self.model.runs]
+            known = [row for r in _runs(low, length) if (row := self.model.runs.get(r)) is not None]
             if known:
                 evidence = sum(known) / len(known)
         if evidence is None:
             evidence = np.zeros(len(self.model.languages))
-        self.rows.append(evidence - evidence.max() if len(evidence) else evidence)
-        self[word] = len(self.rows) - 1
-        return len(self.rows) - 1
+        self.rows.append(evidence)
+        self[word] = len(self)
+        return self[word]
+
+    def table(self) -> np.ndarray:
+        """Evidence of all words so far; only those new since the last call are copied."""
+        start = len(self) - len(self.rows)
+        if len(self) > len(self._table):
+            grown = np.empty((2 * len(self), len(self.model.languages)))
+            grown[:start] = self._table[:start]
+            self._table = grown
+        if self.rows:
+            self._table[start : len(self)] = self.rows
+            self.rows.clear()
+        return self._table
 
 
 def predict(model: LanguageModel, texts: list[str | None], known: _WordEvidence | None = None):
@@ -116,9 +129,8 @@ def predict(model: LanguageModel, texts: list[str | None], known: _WordEvidence
     known = _WordEvidence(model) if known is None else known
     if len(known) >= CACHED_WORDS:
         known.clear()
-        known.rows.clear()
     places = [[known[w] for w in WORD.findall(t or "")] for t in texts]
-    table = np.array(known.rows)
+    table = known.table()
     langs, scores = [], []
     for words in places:
         if not words or not model.languages:
