@@ -3,15 +3,21 @@
 Tokens are summed per cell (source, language, topic) in one pass.  Iterative
 proportional fitting then scales the cells until every marginal meets its
 target, and a document stays with a probability proportional to its cell's
-weight, so the expected token mix of the sample is exactly the raked one.  The
-choice is a hash of the id: a retried task or a rerun picks the same documents.
+weight.  The choice is a hash of the id: a retried task or a rerun picks the same
+documents.
 
 Targets default to tempered shares (observed share to a power below 1, which
-lifts small classes); any table of ``value`` and ``share`` can replace them.
-Cells that do not exist cannot be filled, so contradictory targets end after
-``max_rounds`` at the closest mix reached.
+lifts small classes).  Sources with less than ``LEAST_SHARE`` of all tokens form one
+rest class that keeps its observed share, and so do such languages and topics:
+lifting a few stray documents would cost most of all others.  Cells that do not
+exist cannot be filled, so contradictory targets end after ``max_rounds`` at the
+closest mix reached.
 
-Defined cases: null source, language or topic is a class of its own; null and
+No document can stay more than once.  The heaviest cells, as long as they make up
+at most ``SPARE_SHARE`` of the raked mix, therefore stay whole instead of thinning
+out all others; the expected token mix is the raked one up to that share.
+
+Defined cases: null source, language or topic is a value like any other; null and
 empty texts have no tokens and follow their cell, or weight 1 where a whole cell
 has none; rows with one id share their draw; an empty table gives an empty
 result; other columns are kept and may have any name.
@@ -29,7 +35,10 @@ DIMENSIONS = ("source", "lang", "topic")
 TEMPERING = {"source": 0.7, "lang": 0.7, "topic": 0.9}
 MAX_ROUNDS = 25
 TOLERANCE = 0.001
+LEAST_SHARE = 0.01
+SPARE_SHARE = 0.01
 NONE = "(none)"
+REST = "rest"
 
 
 def topic_of(text: Column) -> Column:
@@ -45,13 +54,31 @@ def topic_of(text: Column) -> Column:
     )
 
 
+def with_classes(cells: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
+    """Add ``<dimension>_class``: the value after "=", or ``REST`` for values with few tokens."""
+    spark = cells.sparkSession
+    total = cells.agg(F.sum("tokens")).first()[0] or 0
+    for name in DIMENSIONS:
+        common = cells.groupBy(name).agg(F.sum("tokens").alias("held")).filter(F.col("held") >= least_share * total)
+        common = stage(common.select(name, F.concat(F.lit("="), name).alias(f"{name}_class")), run_dir(spark, "mix-classes"))
+        cells = cells.join(common, name, "left").withColumn(f"{name}_class", F.coalesce(f"{name}_class", F.lit(REST)))
+    return stage(cells, run_dir(spark, "mix-classed"))
+
+
 def tempered_targets(cells: DataFrame, dimension: str, power: float) -> DataFrame:
-    """Target shares of one dimension: observed token shares to a power, made to sum to 1."""
+    """Target shares of one dimension, in sum 1: observed token shares to a power, but ``REST`` as observed."""
     seen = cells.groupBy(F.col(dimension).alias("value")).agg(F.sum("tokens").alias("tokens"))
-    seen = seen.select("value", F.pow(F.col("tokens").cast("double"), F.lit(power)).alias("lifted"))
-    total = seen.agg(F.sum("lifted").alias("all_lifted"))
+    is_rest = F.col("value") == REST
+    seen = seen.select(
+        "value", F.when(is_rest, F.col("tokens")).otherwise(0).alias("rest"), "tokens",
+        F.when(is_rest, 0.0).otherwise(F.pow(F.col("tokens").cast("double"), F.lit(power))).alias("lifted"),
+    )
+    total = seen.agg(
+        F.sum("lifted").alias("all_lifted"), F.try_divide(F.sum("rest"), F.sum("tokens")).alias("rest_share")
+    )
+    lifted = F.try_divide("lifted", "all_lifted") * (1 - F.col("rest_share"))
     return seen.join(F.broadcast(total)).select(
-        "value", F.try_divide("lifted", "all_lifted").alias("share")
+        "value", F.when(is_rest, F.col("rest_share")).otherwise(lifted).alias("share")
     )
 
 
@@ -117,11 +144,15 @@ def mixing_weights(
         run_dir(docs.sparkSession, "mix-cells"),
     )
     powers = tempering or TEMPERING
-    raked = rake(cells, {name: tempered_targets(cells, name, powers[name]) for name in DIMENSIONS})
-    top = raked.agg(F.max("weight").alias("top_weight"))
+    cells = with_classes(cells)
+    raked = rake(cells, {f"{name}_class": tempered_targets(cells, f"{name}_class", powers[name]) for name in DIMENSIONS})
+    # Every cell counts with its tokens in the raked mix.
+    mixed = F.ceil(F.col("tokens") * F.col("weight")).cast("long")
+    whole = F.percentile("weight", F.lit(1 - SPARE_SHARE), mixed)
+    top = raked.agg(F.coalesce(whole, F.max("weight")).alias("whole_weight"))
     return raked.join(F.broadcast(top)).select(
         *DIMENSIONS, "documents", "tokens", "weight",
-        (F.col("weight") / F.col("top_weight")).alias("probability"),
+        F.least(F.col("weight") / F.col("whole_weight"), F.lit(1.0)).alias("probability"),
     )
 
 

@@ -137,6 +137,17 @@ def test_raking_meets_its_targets(spark, docs, nothing):
     assert mixing.mixing_plan(nothing).count() == 0
 
 
+def test_a_stray_document_barely_changes_the_sample(spark):
+    # Invented rows: two sources and two languages, then one document of neither.
+    rows = [(i, "a few words of text", "web" if i % 10 else "books", "en" if i % 4 else "de") for i in range(4000)]
+    kept = []
+    for stray in ([], [(-1, "lone words", None, None)], [(-1, "licensed words", "books", "de")]):
+        docs = spark.createDataFrame(rows + stray, "doc_id long, text string, source string, lang string")
+        kept.append({r.doc_id for r in mixing.sample_to_mix(docs).collect()} - {-1})
+    assert len(kept[0]) > 1000
+    assert all(len(kept[0] ^ other) < 40 for other in kept[1:])
+
+
 def test_languages_by_words_and_character_runs(spark, nothing):
     rows = [(i, t, lang) for i in range(20) for t, lang in (("the house and the garden", "en"), ("das haus und der garten", "de"))]
     model = language.fit_language_model(spark.createDataFrame(rows, "k long, text string, lang string"), "lang", "k")
