@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revscope.llm.text import fold_ascii, whole_text, without_ids
+from revscope.llm.text import fold_ascii, keep_rows, whole_text
 from revscope.sources.tables import run_dir, stage
 
 PREFIX_CHARS = 256
@@ -64,6 +64,10 @@ def exact_groups(
 def drop_exact_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The documents without their exact copies, all columns unchanged."""
-    dropped = exact_groups(docs, id_col, text_col).filter(~F.col("kept")).select("id")
-    return without_ids(docs, id_col, dropped)
+    """The documents without their exact copies, all columns unchanged.
+
+    One row of every text stays, also where ids are null or repeated.
+    """
+    key = F.xxhash64(fold_ascii(whole_text(F.col(text_col))))
+    rows = docs.select(F.struct(F.col(id_col).alias("id"), key.alias("key")).alias("row"), F.col(text_col).alias("text"))
+    return keep_rows(docs, id_col, key, exact_groups(rows, "row", "text").select("id.id", "id.key", "kept"))

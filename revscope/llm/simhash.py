@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revscope.llm.components import component_labels
-from revscope.llm.text import without_ids
+from revscope.llm.text import keep_rows, whole_text
 from revscope.sources.tables import run_dir, stage
 
 SHINGLE_WORDS = 3
@@ -214,7 +214,13 @@ def near_duplicate_components(
 
 
 def keep_one_per_component(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents with only the smallest id of each near-duplicate group, columns unchanged."""
-    found = near_duplicate_components(docs, id_col, text_col)
-    dropped = found.filter(~F.col("id").eqNullSafe(F.col("component_id"))).select("id")
-    return without_ids(docs, id_col, dropped)
+    """The documents with only the smallest id of each near-duplicate group, columns unchanged.
+
+    One row of every group stays, also where ids are null (they come last) or repeated.
+    """
+    key = F.xxhash64(whole_text(F.col(text_col)))
+    own = F.col(id_col)
+    row = F.struct(own.isNull().alias("unnamed"), own.alias("id"), key.alias("key"))
+    found = near_duplicate_components(docs.select(row.alias("row"), F.col(text_col).alias("text")), "row", "text")
+    kept = (F.col("id") == F.col("component_id")).alias("kept")
+    return keep_rows(docs, id_col, key, found.select("id.id", "id.key", kept))

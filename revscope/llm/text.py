@@ -58,6 +58,27 @@ def match_ids(docs: DataFrame, id_col: str, ids: DataFrame, how: str) -> DataFra
     return docs.join(blocks, (block == blocks["block"]) & is_set, how)
 
 
-def without_ids(docs: DataFrame, id_col: str, dropped: DataFrame) -> DataFrame:
-    """The rows whose id is not in the ``id`` column of ``dropped``, all columns unchanged."""
-    return match_ids(docs, id_col, dropped, "left_anti")
+def keep_rows(docs: DataFrame, id_col: str, text_key: Column, decided: DataFrame) -> DataFrame:
+    """The rows that ``decided`` keeps, each pair of id and text once, all columns unchanged.
+
+    ``decided`` has ``id``, ``key`` (the value of ``text_key``) and ``kept`` for every
+    row.  An id of one row decides alone, so its text stays in place.  Only rows that
+    share an id, or have none, are matched by id and text.
+    """
+    spark = docs.sparkSession
+    decided = stage(decided.select("id", "key", "kept"), run_dir(spark, "decided"))
+    ids = decided.groupBy("id").agg(F.count("*").alias("rows"), F.max("kept").alias("any_kept"))
+    ids = stage(ids.filter("rows > 1 or not any_kept"), run_dir(spark, "decided-ids"))
+    single = match_ids(docs, id_col, ids, "left_anti")
+    shared = ids.filter("rows > 1 and any_kept")
+    if shared.isEmpty():
+        return single
+    wanted = match_ids(decided.filter("kept"), "id", shared, "left_semi").select("id", "key").distinct()
+    wanted = stage(wanted, run_dir(spark, "decided-rows"))
+    rows = match_ids(docs, id_col, shared, "left_semi").select(
+        F.col(id_col).alias("row_id"), text_key.alias("row_key"), F.struct("*").alias("row")
+    )
+    rows = rows.join(wanted, rows["row_id"].eqNullSafe(wanted["id"]) & (rows["row_key"] == wanted["key"]), "left_semi")
+    # Of rows that differ in other columns only, the same one stays on every run.
+    once = rows.groupBy("row_id", "row_key").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    return single.unionByName(once.select("row.*"))

@@ -31,7 +31,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revscope.llm.sampling import stratified_sample
-from revscope.llm.text import without_ids
 from revscope.sources.tables import run_dir, stage
 
 PER_CLASS = 1200
@@ -284,6 +283,19 @@ def drop_toxic(
     docs: DataFrame, tagger: ToxicTagger, threshold: float = THRESHOLD,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
-    """The documents that score below the threshold, all columns unchanged."""
-    rejected = score_toxicity(docs, tagger, id_col, text_col).filter(F.col("score") >= threshold)
-    return without_ids(docs, id_col, rejected)
+    """The documents that score below the threshold, all columns unchanged.
+
+    Every row is judged by its own text, so null and repeated ids make no difference.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(tagger)
+    place = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _WordOdds(shared.value)
+        for batch in batches:
+            for start in range(0, len(batch), 1000):
+                part = batch.slice(start, 1000)
+                scores, _ = tag_texts(shared.value, part.column(place).to_pylist(), known)
+                yield part.filter(pa.array([score < threshold for score in scores], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -8,6 +8,7 @@ import hashlib
 import os
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +65,25 @@ def test_near_duplicates_match_all_pairs(spark, nothing):
     assert simhash.near_duplicate_components(nothing).count() == 0
 
 
+# Invented rows with null ids, one id with two texts, and a fully repeated row.
+SHARED_IDS = [
+    (None, "blorgface you are"), (None, "a calm note about gardens"), (7, "blorgface again"), (7, "trains leave at nine today"),
+    (8, "soup needs salt and time"), (8, "soup needs salt and time"), (9, "SOUP needs salt and time"), (None, "a calm note about gardens"),
+]
+
+
+def test_stages_judge_rows_that_share_an_id_by_their_text(spark):
+    docs = spark.createDataFrame(SHARED_IDS, "doc_id long, text string")
+    left = lambda found: sorted(((r.doc_id, r.text) for r in found.collect()), key=str)
+    tagger = toxicity.ToxicTagger({"blorgface": 24.0}, -12.0, np.zeros((2, 2)))
+    clean = toxicity.drop_toxic(docs, tagger)
+    assert left(clean) == sorted((r for r in SHARED_IDS if "blorgface" not in r[1]), key=str)
+    toxic = [r for r in SHARED_IDS if "blorgface" in r[1]]
+    others = [(7, "trains leave at nine today"), (None, "a calm note about gardens")]
+    assert left(exact_dedup.drop_exact_copies(docs)) == sorted([*toxic, *others, (9, "SOUP needs salt and time")], key=str)
+    assert left(simhash.keep_one_per_component(docs)) == sorted([*toxic, *others, (8, "soup needs salt and time")], key=str)
+
+
 def test_links_reach_across_cut_tiles(spark):
     prints = spark.createDataFrame([(1 << i | 1 << j,) for i in range(20) for j in range(i)], "print long")
     links = simhash.fingerprint_links(prints, 2, tile_rows=3)
@@ -116,8 +136,6 @@ def test_toxic_words_are_found_with_offsets(docs, nothing):
 def test_forward_backward_equals_enumeration():
     import itertools
 
-    import numpy as np
-
     odds, move = np.array([[0.3, -1.2, 2.0]]), np.array([[0.5, -0.4], [0.1, 0.9]])
     paths = list(itertools.product((0, 1), repeat=3))
     weight = [np.exp(sum(o for o, t in zip(odds[0], p) if t) + sum(move[a, b] for a, b in zip(p, p[1:]))) for p in paths]
