@@ -10,8 +10,8 @@ Files get a new name per attempt and are listed only when their task has ended,
 so a retried task leaves no half-written archive in the list.  Defined cases: a
 null payload is an empty one; a null target address is left out; of equal
 payloads of at least ``least_bytes`` bytes the smallest id is the response; rows
-that repeat an id and a payload are all responses; an empty table gives no
-record.
+that repeat an id and a payload share one kind of record; an id may have several
+payloads; an empty table gives no record.
 """
 
 from __future__ import annotations
@@ -85,14 +85,15 @@ def write_archives(
     )
     revisits = stage(
         digests.join(firsts, "digest").filter("id <> first_id and size >= " + str(int(least_bytes)))
-        .select("id", "first_id").distinct(),
+        .select("id", F.unhex("digest").alias("copied"), "first_id").distinct(),
         run_dir(spark, "warc-revisits"),
     )
     rows = pages.select(
-        F.col(id_col).alias("id"), F.col(uri_col).alias("uri"), payload.alias("payload"), F.sha1(payload).alias("digest")
-    ).join(revisits, "id", "left")
-    rows = rows.select(
-        F.coalesce(F.col("id").cast("string"), F.lit("")).alias("record_id"), "uri", "payload", "digest",
+        F.col(id_col).alias("page"), F.col(uri_col).alias("uri"), payload.alias("payload"), F.sha1(payload).alias("digest")
+    )
+    is_copy = (F.col("page") == F.col("id")) & (F.unhex("digest") == F.col("copied"))
+    rows = rows.join(revisits, is_copy, "left").select(
+        F.coalesce(F.col("page").cast("string"), F.lit("")).alias("record_id"), "uri", "payload", "digest",
         F.col("first_id").cast("string").alias("refers_to"),
     )
     date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")

@@ -203,6 +203,15 @@ def test_archives_return_every_payload(spark, tmp_path):
     assert payload["5"].decode() == "é" * 3_000_000
 
 
+def test_one_id_with_two_payloads_loses_neither(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "u", "A"), (5, "u", "A"), (5, "u", "B"), (6, "u", "B"), (0, "u", "C"), (5, "u", "C")],
+                                  "page_id long, url string, html string")
+    records = warc.read_archives(warc.write_archives(pages, f"file://{tmp_path}/w")).collect()
+    found = sorted((r.record_id, r.record_type, r.refers_to or "", bytes(r.chunk)) for r in records)
+    assert found == [("0", "response", "", b"C"), ("1", "response", "", b"A"), ("5", "response", "", b"B"),
+                     ("5", "revisit", "0", b""), ("5", "revisit", "1", b""), ("6", "revisit", "5", b"")]
+
+
 def test_junk_is_more_perplexing_than_trusted_text(spark, nothing):
     good = [(i, f"the cat {'sat' if i % 2 else 'ran'} on the mat and the dog slept") for i in range(50)]
     model = ngram_quality.fit_ngram_model(spark.createDataFrame(good, "doc_id long, text string"))
