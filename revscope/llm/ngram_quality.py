@@ -2,26 +2,26 @@
 
 The model is a bigram model with interpolated modified Kneser-Ney smoothing:
 three discounts set by the counts of counts, backing off to how many different
-words a word follows.  Words beyond the ``VOCABULARY`` most frequent ones share
-a class by their look (lower-case, number, symbols ...), so junk stands out and
-all tables of single words are small enough to broadcast.
-
-The bigram table grows with the trusted text and is never broadcast whole.  A
-document's log-probability is a sum over its words that needs only the small
-tables, plus a bonus for every bigram the trusted text has.  The bonuses of
-bigrams that make up more than ``FREQUENT_SHARE`` of trusted text travel to the
-tasks, which keeps the hot keys out of the shuffle.  Shares sum to 1, so there are
-fewer than ``1 / FREQUENT_SHARE`` of them at any size (32 MB).  So does one bit per
-possible bigram that tells whether trusted text has it (3 MB for the whole
-vocabulary).  The other bigrams that it has are counted per document and joined
-with the table by key.
+words a word follows.  Every word of trusted text counts, under a 64-bit hash.
+Unknown words share what the last discount frees.  They are taken to be
+``UNKNOWN_PER_KNOWN`` times as many as the known ones, so that an invented word costs
+more than a rare real one in a new place.
+
+All counts are tables joined by key and grow with the trusted text.  A document's
+log-probability is that of as many unknown words, plus a gain for every word and
+every bigram that trusted text has.  The gains of those that make up more than
+``FREQUENT_SHARE`` of trusted text travel to the tasks, which keeps the hot keys out
+of the shuffle.  Shares sum to 1, so there are fewer than ``2 / FREQUENT_SHARE`` of
+them at any size (64 MB).  So does a bit table (32 MB) that rules out most words and
+bigrams that trusted text does not have; what it lets through by chance finds no
+gain in the join.
 
 A document is kept if its perplexity is at most the ``QUANTILE`` of trusted texts
 of its language that did not train the model (of all languages together where a
 language has none).  Defined cases: null, empty and blank texts have no
-perplexity and are not kept; without trusted text every document has perplexity
-equal to the number of classes and is kept; repeated ids must not occur, as words
-are summed per id; other columns are not read.
+perplexity and are not kept; without trusted text every document has perplexity 1
+and is kept; repeated ids must not occur, as words are summed per id; other columns
+are not read.
 """
 
 from __future__ import annotations
@@ -33,74 +33,72 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revscope.sources.tables import run_dir, stage
 
-VOCABULARY = 5000
 FREQUENT_SHARE = 1 / 2_000_000
+HOT_WORD_SHARE = 1 / 100_000
 QUANTILE = 0.99
 TOKEN = regex.compile(r"\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+")
-LOOKS = ("edge", "lower", "title", "upper", "mixed", "number", "symbol", "symbols")
-WIDTH = 1 << 20
-
-
-def look_of(token: str) -> int:
-    """Class of a word outside the vocabulary."""
-    if token[0].isalpha():
-        return 1 if token.islower() else 2 if token.istitle() else 3 if token.isupper() else 4
-    return 5 if token[0].isnumeric() else 6 if len(token) == 1 else 7
+EDGE = 0
+UNKNOWN_PER_KNOWN = 10
+CACHED_WORDS = 300_000
+SEEN_BITS = 28
 
 
 class _Words(dict):
-    """Number of every word: its place in the vocabulary or its class."""
+    """64-bit key of every word, computed once per distinct word and kept bounded."""
 
     def __missing__(self, token: str) -> int:
-        return look_of(token)
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        key = self[token] = xxhash.xxh64_intdigest(token.encode("utf-8", "surrogatepass"))
+        return key
 
-    def pairs(self, text: str | None) -> np.ndarray:
-        """One key per bigram of the text, edges included."""
+    def keys_of(self, text: str | None) -> np.ndarray:
+        """Keys of the text's words in order, between two edges; nothing for a text without words."""
         tokens = TOKEN.findall(text or "")
-        if not tokens:
-            return np.empty(0, np.int64)
-        numbers = np.array([0, *map(self.__getitem__, tokens), 0], dtype=np.int64)
-        return numbers[:-1] * WIDTH + numbers[1:]
+        return np.array([EDGE, *map(self.__getitem__, tokens), EDGE] if tokens else [], dtype=np.uint64)
+
+
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """64-bit key of every bigram."""
+    mixed = first * np.uint64(0x9E3779B97F4A7C15) + second
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return mixed ^ (mixed >> np.uint64(32))
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """Small tables for every task, and the table of bigram bonuses for the join."""
+    """What travels to every task, and the tables by key: ``words``, and ``gains`` for the join."""
 
-    words: dict[str, int]
-    backoff: np.ndarray
-    follow: np.ndarray
+    unknown: float
     frequent: np.ndarray
-    frequent_bonus: np.ndarray
+    frequent_gain: np.ndarray
     seen: np.ndarray
-    bonuses: DataFrame
-
+    words: DataFrame
+    gains: DataFrame
 
-def _word_counts(texts: DataFrame, limit: int) -> dict[str, int]:
-    """Numbers of the most frequent words, counted over all texts."""
-    words = texts.select(F.explode(F.regexp_extract_all("text", F.lit(r"(\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+)"))).alias("w"))
-    top = words.groupBy("w").count().orderBy(F.desc("count"), "w").limit(limit).collect()
-    return {row["w"]: i for i, row in enumerate(top, len(LOOKS))}
 
-
-def _pair_counts(texts: DataFrame, words: dict[str, int]) -> DataFrame:
-    """``pair`` and ``n`` over all texts; every task sums its own first."""
-    shared = texts.sparkSession.sparkContext.broadcast(words)
+def _pair_counts(texts: DataFrame) -> DataFrame:
+    """``pair``, its ``first`` and ``second`` word, and ``n`` over all texts; every task sums its own first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Words(shared.value)
+        known = _Words()
         for batch in batches:
             for start in range(0, len(batch), 2000):
-                found = [known.pairs(t.as_py()) for t in batch.column(0).slice(start, 2000)]
-                keys, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n.astype(np.int64))], ["pair", "n"])
+                found = [known.keys_of(t.as_py()) for t in batch.column(0).slice(start, 2000)]
+                first = np.concatenate([f[:-1] for f in found])
+                second = np.concatenate([f[1:] for f in found])
+                keys, at, n = np.unique(pair_keys(first, second), return_index=True, return_counts=True)
+                columns = [keys.view(np.int64), first[at].view(np.int64), second[at].view(np.int64), n.astype(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["pair", "first", "second", "n"])
 
-    return texts.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    found = texts.select("text").mapInArrow(run, "pair long, first long, second long, n long")
+    return found.groupBy("pair", "first", "second").agg(F.sum("n").alias("n"))
 
 
 def _discounts(counts: dict[int, int]) -> list[float]:
@@ -113,61 +111,61 @@ def _discounts(counts: dict[int, int]) -> list[float]:
     return [min(max(d, 0.05), i + 0.95) for i, d in enumerate(raw)]
 
 
-def _seen_bits(pairs: DataFrame, size: int) -> np.ndarray:
-    """One bit per possible bigram of ``size`` words, set for those in the table."""
-    place = F.col("first").cast("long") * size + F.col("second") + 1
-    parts = pairs.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+def _seen_bits(gains: DataFrame) -> np.ndarray:
+    """One bit per leading ``SEEN_BITS`` bits of a key, set for the keys in the table."""
+    place = F.shiftrightunsigned("key", 64 - SEEN_BITS) + 1
+    parts = gains.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
     )
-    seen = np.zeros((size * size // 32768 + 1, 4096), dtype=np.uint8)
-    for row in parts.collect():
+    seen = np.zeros(((1 << SEEN_BITS) // 32768, 4096), dtype=np.uint8)
+    for row in parts.toLocalIterator():
         seen[row["part"] - 1] = np.frombuffer(row["bits"], dtype=np.uint8)
     return seen.reshape(-1)
 
 
-def _is_seen(pairs: np.ndarray, size: int, seen: np.ndarray) -> np.ndarray:
-    place = pairs // WIDTH * size + pairs % WIDTH
-    return (seen[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+def _is_seen(keys: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    place = keys.view(np.uint64) >> np.uint64(64 - SEEN_BITS)
+    return (seen[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def _join_words(pairs: DataFrame, words: DataFrame, hot: DataFrame, key: str) -> DataFrame:
+    """Add the columns of ``words`` by ``key``; pairs of hot words stay where they are."""
+    of_hot = pairs.join(F.broadcast(hot), key)
+    return of_hot.unionByName(pairs.join(F.broadcast(hot), key, "left_anti").join(words, key))
 
 
-def fit_ngram_model(texts: DataFrame, vocabulary: int = VOCABULARY) -> NgramModel:
+def fit_ngram_model(texts: DataFrame) -> NgramModel:
     """Fit on the ``text`` column of trusted texts, all of them."""
     spark = texts.sparkSession
-    words = _word_counts(texts, vocabulary)
-    size = len(words) + len(LOOKS)
-    pairs = stage(_pair_counts(texts, words), run_dir(spark, "ngram-pairs"))
+    pairs = stage(_pair_counts(texts), run_dir(spark, "ngram-pairs"))
     steps = _discounts({r["n"]: r["count"] for r in pairs.filter("n <= 4").groupBy("n").count().collect()})
     cut = F.when(F.col("n") == 1, steps[0]).when(F.col("n") == 2, steps[1]).otherwise(steps[2])
-    pairs = pairs.withColumn("first", F.shiftright("pair", 20).cast("int")).withColumn(
-        "second", F.col("pair").bitwiseAND(F.lit(WIDTH - 1)).cast("int")
+    starts = pairs.groupBy(F.col("first").alias("word")).agg(
+        F.sum("n").alias("total"), (F.sum(cut) / F.sum("n")).alias("backoff")
     )
-    # One row per word of the vocabulary at most.
-    starts = pairs.groupBy("first").agg(F.sum("n").alias("total"), F.sum(cut).alias("freed")).collect()
-    ends = pairs.groupBy("second").agg(F.count("*").alias("kinds")).collect()
-    total, backoff = np.ones(size), np.ones(size)
-    for row in starts:
-        total[row["first"]], backoff[row["first"]] = row["total"], row["freed"] / row["total"]
-    kinds = np.zeros(size)
-    for row in ends:
-        kinds[row["second"]] = row["kinds"]
-    # The last step interpolates with equal chances, so no word is impossible.
-    follow = (np.maximum(kinds - 0.5, 0) + 0.5 * (kinds > 0).sum() / size) / kinds.sum() if kinds.sum() else np.full(size, 1 / size)
-    table = [(i, float(total[i]), float(backoff[i]), float(follow[i])) for i in range(size)]
-    table = spark.createDataFrame(table, "word int, total double, backoff double, follow double")
-    first = table.select(F.col("word").alias("first"), "total", "backoff")
-    second = table.select(F.col("word").alias("second"), "follow")
+    ends = pairs.groupBy(F.col("second").alias("word")).agg(F.count("*").alias("kinds"))
+    # Every word, and the edge, both starts and ends a bigram.
+    words = stage(starts.join(ends, "word"), run_dir(spark, "ngram-words"))
+    tokens, kinds = words.agg(F.sum("total"), F.sum("kinds")).first()
+    unknown = 0.5 / kinds / UNKNOWN_PER_KNOWN if kinds else 1.0
+    words = words.withColumn("follow", (F.col("kinds") - 0.5) / F.lit(kinds or 1))
+    hot = words.filter(F.col("total") > HOT_WORD_SHARE * (tokens or 0))
+    first = [F.col("word").alias("first"), "total", "backoff"]
+    second = [F.col("word").alias("second"), "follow"]
+    joined = _join_words(pairs, words.select(*first), hot.select(*first), "first")
+    joined = _join_words(joined, words.select(*second), hot.select(*second), "second")
     seen = F.greatest((F.col("n") - cut) / F.col("total"), F.lit(0.0))
-    bonuses = stage(
-        pairs.join(F.broadcast(first), "first").join(F.broadcast(second), "second").select(
-            "pair", "n", F.log1p(seen / (F.col("backoff") * F.col("follow"))).alias("bonus")
-        ),
-        run_dir(spark, "ngram-bonuses"),
+    of_pairs = joined.select(
+        F.col("pair").alias("key"), "n", F.log1p(seen / (F.col("backoff") * F.col("follow"))).alias("gain")
     )
-    is_frequent = F.col("n") > FREQUENT_SHARE * sum(row["total"] for row in starts)
-    top = bonuses.filter(is_frequent).select("pair", "bonus").toArrow().sort_by("pair")
+    of_words = words.select(
+        F.col("word").alias("key"), F.col("total").alias("n"), F.log(F.col("backoff") * F.col("follow") / unknown).alias("gain")
+    )
+    gains = stage(of_pairs.unionByName(of_words), run_dir(spark, "ngram-gains"))
+    is_frequent = F.col("n") > FREQUENT_SHARE * (tokens or 0)
+    top = gains.filter(is_frequent).select("key", "gain").toArrow().sort_by("key")
     return NgramModel(
-        words, np.log(backoff), np.log(follow), top["pair"].to_numpy(), top["bonus"].to_numpy(),
-        _seen_bits(pairs, size), bonuses.filter(~is_frequent),
+        math.log(unknown), top["key"].to_numpy(), top["gain"].to_numpy(), _seen_bits(gains), words, gains.filter(~is_frequent)
     )
 
 
@@ -175,44 +173,45 @@ def perplexities(docs: DataFrame, model: NgramModel, id_col: str = "doc_id", tex
     """``id``, ``tokens`` and ``perplexity`` (null without tokens) of every document."""
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
-    small = (model.words, model.backoff, model.follow, model.frequent, model.frequent_bonus, model.seen)
-    shared = docs.sparkSession.sparkContext.broadcast(small)
+    shared = docs.sparkSession.sparkContext.broadcast((model.unknown, model.frequent, model.frequent_gain, model.seen))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, backoff, follow, frequent, bonus, seen = shared.value
-        known = _Words(words)
+        unknown, frequent, gain, seen = shared.value
+        known = _Words()
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.slice(start, 500)
                 at, keys, value, tokens = [], [], [], []
                 for i, text in enumerate(part.column(1)):
-                    found, times = np.unique(known.pairs(text.as_py()), return_counts=True)
-                    sure, length = (backoff[found // WIDTH] + follow[found % WIDTH]) @ times, times.sum()
-                    met = _is_seen(found, len(backoff), seen)
-                    found, times = found[met], times[met]
+                    words = known.keys_of(text.as_py())
+                    length = max(len(words) - 1, 0)
+                    found = np.concatenate([words[1:], pair_keys(words[:-1], words[1:])]).view(np.int64)
+                    found, times = np.unique(found[_is_seen(found, seen)], return_counts=True)
+                    sure = unknown * length
                     if len(frequent) and len(found):
                         place = np.minimum(np.searchsorted(frequent, found), len(frequent) - 1)
                         hit = frequent[place] == found
-                        sure += bonus[place[hit]] @ times[hit]
-                        rest, rest_times = found[~hit], times[~hit]
-                    else:
-                        rest, rest_times = found, times
-                    # The document's own row has a key that no bigram has, different for each.
-                    at += [i] * (len(rest) + 1)
-                    keys += [np.array([-1 - i - start]), rest]
-                    value += [np.array([sure]), rest_times.astype(np.float64)]
-                    tokens += [np.array([length]), np.zeros(len(rest), np.int64)]
+                        sure += gain[place[hit]] @ times[hit]
+                        found, times = found[~hit], times[~hit]
+                    # The document's own row has a key of its own, so that these rows spread.
+                    at += [i] * (len(found) + 1)
+                    keys += [np.array([-1 - i - start]), found]
+                    value += [np.array([sure]), times.astype(np.float64)]
+                    tokens += [np.array([length]), np.full(len(found), -1)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(at)), *(pa.array(np.concatenate(c)) for c in (keys, value, tokens))],
-                    ["id", "pair", "value", "tokens"],
+                    ["id", "key", "value", "tokens"],
                 )
 
-    rows = source.mapInArrow(run, f"id {kind}, pair long, value double, tokens long")
+    rows = source.mapInArrow(run, f"id {kind}, key long, value double, tokens long")
     # The table grows with the trusted text, so it is always joined in shards.
-    bonuses = model.bonuses.select("pair", "bonus").hint("merge")
-    # The value is a count of the bigram, or what the document's own row already sums up.
-    gained = F.col("value") * F.coalesce("bonus", F.lit(1.0))
-    summed = rows.join(bonuses, "pair", "left").groupBy("id").agg(F.sum("tokens").alias("tokens"), F.sum(gained).alias("log"))
+    gains = model.gains.select("key", "gain").hint("merge")
+    # The value is how often the document has the key, or what its own row already sums up.
+    is_own = F.col("tokens") >= 0
+    gained = F.when(is_own, F.col("value")).otherwise(F.col("value") * F.coalesce("gain", F.lit(0.0)))
+    summed = rows.join(gains, "key", "left").groupBy("id").agg(
+        F.sum(F.when(is_own, F.col("tokens")).otherwise(0)).alias("tokens"), F.sum(gained).alias("log")
+    )
     return summed.select("id", "tokens", F.exp(-F.try_divide("log", "tokens")).alias("perplexity"))
 
 

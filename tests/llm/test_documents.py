@@ -220,14 +220,30 @@ def test_junk_is_more_perplexing_than_trusted_text(spark, nothing):
     found = {r.id: r.perplexity for r in rows}
     assert found[1] * 3 < found[2] and found[3] is None
     assert ngram_quality.perplexities(nothing, model).count() == 0
-    # Every word has a chance, and all chances after a word sum to one at most by rounding.
-    words = ngram_quality._Words(model.words)
-    size = len(model.words) + len(ngram_quality.LOOKS)
-    bonus = dict(zip(model.frequent.tolist(), model.frequent_bonus)) | {r.pair: r.bonus for r in model.bonuses.collect()}
-    import math
-    start = words["the"]
-    total = sum(math.exp(model.backoff[start] + model.follow[v] + bonus.get(start * ngram_quality.WIDTH + v, 0)) for v in range(size))
-    assert total == pytest.approx(1, abs=0.02)
+    # Every word has a chance, and all chances after a word sum to one, those of unknown words included.
+    words = {r.word: r for r in model.words.collect()}
+    gain = dict(zip(model.frequent.tolist(), model.frequent_gain)) | {r.key: r.gain for r in model.gains.collect()}
+    start = ngram_quality._Words().keys_of("the")[1:2]
+    backoff = words[int(start.view(np.int64)[0])].backoff
+    total = len(words) * ngram_quality.UNKNOWN_PER_KNOWN * backoff * np.exp(model.unknown)
+    for word, row in words.items():
+        pair = ngram_quality.pair_keys(start, np.array([word]).view(np.uint64)).view(np.int64)[0]
+        total += backoff * row.follow * np.exp(gain.get(int(pair), 0))
+    assert total == pytest.approx(1, abs=0.001)
+
+
+def test_rare_trusted_words_beat_invented_ones(spark):
+    # Made-up words: 8,000 that trusted text has once or twice, and some it has not.
+    def word(i, ending):
+        return "".join(chr(97 + i // 26**k % 26) for k in range(3)) + ending
+
+    rows = [(i, " ".join(word(i * 20 + k, "a") for k in range(20))) for i in range(400)]
+    rows += [(i + 400, text) for i, text in rows[:200]]
+    model = ngram_quality.fit_ngram_model(spark.createDataFrame(rows, "doc_id long, text string"))
+    new = [(1, " ".join(word(i * 20 + 7, "a") for i in range(250, 390, 7))), (2, " ".join(word(i, "b") for i in range(20)))]
+    found = ngram_quality.perplexities(spark.createDataFrame(new, "doc_id long, text string"), model).collect()
+    real, invented = (r.perplexity for r in sorted(found, key=lambda r: r.id))
+    assert real * 1.2 < invented
 
 
 def test_perplexity_does_not_depend_on_how_bigrams_travel(spark, monkeypatch):
