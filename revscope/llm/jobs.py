@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revscope.llm import bpe, exact_dedup, html_text, language, mixing, ngram_quality, simhash, toxicity, warc
+from revscope.llm import (
+    bpe, exact_dedup, filter_audit, html_text, language, mixing, ngram_quality, simhash, token_counts, toxicity, warc,
+)
 from revscope.llm.text import fold_ascii, fold_of, match_ids, whole_text
 from revscope.sources.tables import load_table, run_dir, stage
 
@@ -29,9 +31,14 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def tokenizer_file() -> str:
+    """The word-end vocabulary in the folder named by ``TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def vocabulary(path: str | None = None) -> bpe.Vocabulary:
     """The word-end vocabulary, by default from the folder named by ``TOKENIZER_DIR``."""
-    return bpe.Vocabulary.load(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return bpe.Vocabulary.load(path or tokenizer_file())
 
 
 def token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -118,3 +125,15 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return html_text.extract_text(load_table(spark, sf_dir, "pages")).select(
         F.col("id").alias("page_id"), "text", F.char_length("text").cast("long").alias("n_chars")
     )
+
+
+def filter_audit_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each of five text filters removes at every step of every order, per language."""
+    docs, labels = load_table(spark, sf_dir, "documents"), load_table(spark, sf_dir, "labels")
+    return filter_audit.audit_orders(filter_audit.failure_counts(docs, labels))
+
+
+def token_budget(spark: SparkSession, sf_dir: str, limit: int = 2048) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more tokens than ``limit``."""
+    counted = token_counts.count_tokens(load_table(spark, sf_dir, "documents"), tokenizer_file())
+    return counted.withColumnRenamed("id", "doc_id").withColumn("over_limit", F.col("n_tokens") > limit)
