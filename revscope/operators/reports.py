@@ -12,7 +12,7 @@ instead of landing whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revscope.functions.columns import (
@@ -94,7 +94,7 @@ def price_tier(price: str = "price_cleaned", low: float = LOW_PRICE, high: float
     return F.when(p < low, "Low").when(p <= high, "Medium").otherwise("High")
 
 
-def _fact_per_product(fact: DataFrame) -> DataFrame:
+def fact_per_product(fact: DataFrame) -> DataFrame:
     """Fact rows reduced per product: counts and sums of the measures."""
     return fact.groupBy("asin").agg(
         F.count(F.lit(1)).alias("n"),
@@ -106,46 +106,57 @@ def _fact_per_product(fact: DataFrame) -> DataFrame:
     )
 
 
-def _tier_pairs(fact: DataFrame, clean_prices_df: DataFrame, low: float, high: float) -> DataFrame:
+def _tier_pairs(per_product: DataFrame, clean_prices_df: DataFrame, low: float, high: float) -> DataFrame:
     """Per (product, price row): the fact sums, each weighted once per price row."""
     prices = clean_prices_df.select("asin", price_tier("price_cleaned", low, high).alias("price_tier"))
-    return _fact_per_product(fact).join(prices, "asin", "inner")
+    return per_product.join(prices, "asin", "inner")
 
 
 def price_tier_ratings(fact: DataFrame, clean_prices_df: DataFrame,
                        low: float = LOW_PRICE, high: float = HIGH_PRICE) -> DataFrame:
     """Mean star rating of (fact row, clean price row) pairs per price tier."""
-    pairs = _tier_pairs(fact, clean_prices_df, low, high)
-    out = pairs.groupBy("price_tier").agg(
+    return price_tier_ratings_of_sums(fact_per_product(fact), clean_prices_df, low, high).orderBy("price_tier")
+
+
+def price_tier_ratings_of_sums(per_product: DataFrame, clean_prices_df: DataFrame,
+                               low: float = LOW_PRICE, high: float = HIGH_PRICE) -> DataFrame:
+    pairs = _tier_pairs(per_product, clean_prices_df, low, high)
+    return pairs.groupBy("price_tier").agg(
         safe_ratio(F.sum("sum_overall"), F.sum("n_overall")).alias("avg_rating")
     )
-    return out.orderBy("price_tier")
 
 
 def price_tier_sentiment(fact: DataFrame, clean_prices_df: DataFrame,
                          low: float = LOW_PRICE, high: float = HIGH_PRICE) -> DataFrame:
-    pairs = _tier_pairs(fact, clean_prices_df, low, high)
+    pairs = _tier_pairs(fact_per_product(fact), clean_prices_df, low, high)
     return pairs.groupBy("price_tier").agg(
         F.sum("n").alias("n_pairs"),
         safe_ratio(F.sum("sum_index"), F.sum("n")).alias("avg_sentiment"),
     )
 
 
+def length_category(threshold: int = LONG_REVIEW) -> Column:
+    return F.when(F.col("review_length") > threshold, "Long").otherwise("Short")
+
+
 def review_length_summary(fact: DataFrame, threshold: int = LONG_REVIEW) -> DataFrame:
-    category = F.when(F.col("review_length") > threshold, "Long").otherwise("Short")
-    return fact.groupBy(category.alias("length_category")).agg(
+    return fact.groupBy(length_category(threshold).alias("length_category")).agg(
         F.avg("vote_count").alias("avg_votes"), F.count(F.lit(1)).alias("review_count")
     )
 
 
 def recommendation_sentiment(fact: DataFrame, flags: DataFrame) -> DataFrame:
     """Per recommend flag: mean sentiment index and votes over (fact row, flag) pairs."""
+    return recommendation_sentiment_of_sums(fact_per_product(fact), flags)
+
+
+def recommendation_sentiment_of_sums(per_product: DataFrame, flags: DataFrame) -> DataFrame:
     flag_counts = (
         flags.where(F.col("doRecommend").isNotNull())
         .groupBy("asin", "doRecommend")
         .agg(F.count(F.lit(1)).alias("m"))
     )
-    pairs = _fact_per_product(fact).join(flag_counts, "asin", "inner")
+    pairs = per_product.join(flag_counts, "asin", "inner")
     m = F.col("m")
     out = pairs.groupBy("doRecommend").agg(
         safe_ratio(F.sum(F.col("sum_index") * m), F.sum(F.col("n") * m)).alias("avg_sentiment"),
@@ -195,10 +206,13 @@ def brand_stats(products: DataFrame, reviews: DataFrame) -> DataFrame:
     Every raw review joins every known-brand catalogue line of its asin, and a
     line with no review still counts as one row with null review fields.
     """
+    return brand_stats_of_sums(products, reviews_per_product(reviews))
+
+
+def brand_stats_of_sums(products: DataFrame, per_asin: DataFrame) -> DataFrame:
     lines = known_brand_products(products).select(
         "asin", "brand", lenient_price("price").alias("price")
     )
-    per_asin = reviews_per_product(reviews)
     joined = lines.join(per_asin, "asin", "left")
     w = F.coalesce(F.col("n_rows"), F.lit(1))
     out = joined.groupBy("brand").agg(
@@ -243,13 +257,17 @@ def category_stats(products: DataFrame, reviews: DataFrame, distinct_paths: bool
     A category on two paths of one product counts twice; with
     ``distinct_paths`` each category counts once per catalogue line.
     """
+    return category_stats_of_sums(products, reviews_per_product(reviews), distinct_paths)
+
+
+def category_stats_of_sums(products: DataFrame, per_asin: DataFrame, distinct_paths: bool = False) -> DataFrame:
     cats = parse_categories("categories")
     occurrences = products.select(
         "asin",
         lenient_price("price").alias("price"),
         F.explode(F.array_distinct(cats) if distinct_paths else cats).alias("category"),
     )
-    joined = occurrences.join(reviews_per_product(reviews), "asin", "inner")
+    joined = occurrences.join(per_asin, "asin", "inner")
     n = F.col("n_rows")
     out = joined.groupBy("category").agg(
         F.sum(n).alias("review_count"),
@@ -266,25 +284,37 @@ def category_stats(products: DataFrame, reviews: DataFrame, distinct_paths: bool
     return out.where(F.col("avg_stars").isNotNull()).orderBy(F.col("avg_stars").desc(), F.col("category"))
 
 
-def _period_sums(products: DataFrame, reviews: DataFrame, grain: str, zone: str) -> DataFrame:
-    """Per (asin, period): joined rows and rating sums, each review counted once
-    per catalogue line of its asin."""
-    lines = products.where(F.col("asin").isNotNull()).groupBy("asin").agg(F.count(F.lit(1)).alias("k"))
-    per_period = reviews.where(F.col("asin").isNotNull()).groupBy(
+def reviews_per_period(reviews: DataFrame, grain: str = "month", zone: str = "UTC") -> DataFrame:
+    """Raw reviews reduced per (asin, period): rows, sum and count of non-null ratings."""
+    return reviews.where(F.col("asin").isNotNull()).groupBy(
         "asin", period("unixReviewTime", grain, zone).alias("period")
     ).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("overall").alias("s"),
         F.count("overall").alias("c"),
     )
+
+
+def _with_catalogue_lines(per_period: DataFrame, products: DataFrame) -> DataFrame:
+    """Sums of catalogued products, with the product's number of catalogue lines ``k``."""
+    lines = products.where(F.col("asin").isNotNull()).groupBy("asin").agg(F.count(F.lit(1)).alias("k"))
     return per_period.join(lines, "asin", "inner")
 
 
+def _period_sums(products: DataFrame, reviews: DataFrame, grain: str, zone: str) -> DataFrame:
+    """Per (asin, period): joined rows and rating sums, each review counted once
+    per catalogue line of its asin."""
+    return _with_catalogue_lines(reviews_per_period(reviews, grain, zone), products)
+
+
 def period_reviews(products: DataFrame, reviews: DataFrame, grain: str = "month", zone: str = "UTC") -> DataFrame:
     """Review count and mean stars (2 dp) per product and month or year."""
+    return period_reviews_of_sums(products, reviews_per_period(reviews, grain, zone), grain)
+
+
+def period_reviews_of_sums(products: DataFrame, per_period: DataFrame, grain: str = "month") -> DataFrame:
     name = {"month": "review_month", "year": "review_year"}[grain]
-    sums = _period_sums(products, reviews, grain, zone)
-    return sums.select(
+    return _with_catalogue_lines(per_period, products).select(
         "asin",
         F.col("period").alias(name),
         (F.col("n") * F.col("k")).cast("long").alias("num_reviews"),

@@ -53,14 +53,16 @@ def lexicon_sentiment(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     return scored.select("review_id", "score", "predicted_sentiment")
 
 
-def review_sentiment(clean_reviews_df: DataFrame, clean_products_df: DataFrame, scorer) -> DataFrame:
+def review_sentiment(clean_reviews_df: DataFrame, clean_products_df: DataFrame, scorer,
+                     extra: tuple[str, ...] = ()) -> DataFrame:
     """The fact table: cleaned reviews joined to every kept brand of their product.
 
     ``scorer`` labels text; it has ``add_score(df, text_col)`` that appends a
     ``predicted_sentiment`` column (``LexiconScorer`` is the default).  Text is
-    scored once per review, before the join fans rows out over brands.
+    scored once per review, before the join fans rows out over brands.  ``extra``
+    names review columns to carry along.
     """
-    reviews = clean_reviews_df.select("asin", "reviewText", "helpful", "overall")
+    reviews = clean_reviews_df.select("asin", "reviewText", "helpful", "overall", *extra)
     # Everything derived from the text comes before the join, so that reports that
     # do not return the text never shuffle it by product.
     scored = scorer.add_score(reviews, "reviewText").withColumns(
@@ -77,7 +79,8 @@ def review_sentiment(clean_reviews_df: DataFrame, clean_products_df: DataFrame,
         "vote_count",
         "review_length",
         F.col("overall").cast("double").alias("overall"),
-    ).select(*FACT_COLUMNS)
+        *extra,
+    )
 
 
 def weighted_sentiment(clean_reviews_df: DataFrame, clean_products_df: DataFrame, weights: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from revscope.functions.text import LexiconScorer
@@ -29,6 +30,7 @@ from revscope.operators.reports import (
     TIER_PAIRS_CTES,
     YEARLY_REVIEWS_SQL,
 )
+from revscope.schemas import FACT_COLUMNS
 from revscope.sources.tables import load_table, run_dir, stage
 from revscope.sources.versions import new_run_id, write_new
 
@@ -49,6 +51,19 @@ PUBLISHED_TABLES = {
     "yearly_reviews": "Review count and mean stars per product and year, for judging long-term trends.",
 }
 
+# One row per table and run.  A table may be a snapshot (``path``) with the rows that
+# later deliveries added or replaced (``changes``); tables without a description only
+# serve to keep the others current.
+MANIFEST_SCHEMA = """table_name string, description string, path string, row_count long, changes array<string>,
+    delivery int, n_added long, n_changed long, folded boolean"""
+
+# Keys of the tables that may have changes on top of a snapshot.
+CHANGED_TABLE_KEYS = {
+    "review_sentiment": ["asin", "brand", "text_key"],
+    "monthly_reviews": ["asin", "review_month"],
+    "yearly_reviews": ["asin", "review_year"],
+}
+
 
 def table_builders(
     spark: SparkSession, base_dir: str, fact: DataFrame | None = None
@@ -130,18 +145,57 @@ def publish_delivered_files(
     return publish_review_tables(spark, inputs, root)
 
 
-def latest_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """Manifest rows of the newest finished run under ``root``."""
-    manifests = spark.read.parquet(f"{root}/_manifest")
+def write_manifest(spark: SparkSession, root: str, run_id: str, rows: list[tuple]) -> None:
+    """Commit a run: from now on readers see the tables that ``rows`` name."""
+    write_new(spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1), f"{root}/_manifest/run={run_id}")
+
+
+def read_manifests(spark: SparkSession, root: str) -> DataFrame:
+    """Manifest rows of every finished run under ``root``, with the id of the ``run``."""
+    try:
+        return spark.read.schema(f"{MANIFEST_SCHEMA}, run string").parquet(f"{root}/_manifest")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(f"nothing is published under {root}") from error
+        raise
+
+
+def latest_manifest(spark: SparkSession, root: str, internal: bool = False) -> DataFrame:
+    """Manifest rows of the newest finished run under ``root``: published tables, or all."""
+    manifests = read_manifests(spark, root)
     newest = manifests.agg(F.max("run").alias("run"))
-    return manifests.join(newest, "run", "left_semi")
+    rows = manifests.join(newest, "run", "left_semi")
+    return rows if internal else rows.where("description is not null")
+
+
+def newest_rows(spark: SparkSession, path: str, changes: list[str], keys: list[str]) -> DataFrame:
+    """A snapshot with its changes: the newest row of every key.
+
+    Only the changes are grouped.  The snapshot stays in place, less the rows whose
+    keys were replaced.
+    """
+    snapshot = spark.read.parquet(path)
+    if not changes:
+        return snapshot
+    later = spark.read.parquet(*changes)
+    newest = later.groupBy(*keys).agg(F.max_by(F.struct(*later.columns), "delivery").alias("row")).select("row.*")
+    replaced = later.where("replaces").select(*keys).distinct()
+    same = reduce(lambda one, two: one & two, (snapshot[k].eqNullSafe(replaced[k]) for k in keys))
+    return snapshot.join(replaced, same, "left_anti").unionByName(newest)
+
+
+def published_table(spark: SparkSession, row: Row) -> DataFrame:
+    """The table that a manifest row describes, in its published columns."""
+    name = row["table_name"]
+    table = newest_rows(spark, row["path"], row["changes"] or [], CHANGED_TABLE_KEYS.get(name, []))
+    return table.select(*FACT_COLUMNS) if name == "review_sentiment" else table.drop("replaces", "delivery")
 
 
 def register_published(spark: SparkSession, root: str) -> list[str]:
     """Register each table of the newest run as a temporary view; return the names."""
-    rows = latest_manifest(spark, root).select("table_name", "path").collect()
+    rows = latest_manifest(spark, root).collect()
     for row in rows:
-        spark.read.parquet(row["path"]).createOrReplaceTempView(row["table_name"])
+        published_table(spark, row).createOrReplaceTempView(row["table_name"])
     return [r["table_name"] for r in rows]
 
 
@@ -164,8 +218,8 @@ def published_catalog(spark: SparkSession, root: str) -> DataFrame:
 def published_columns(spark: SparkSession, root: str) -> DataFrame:
     """Name, position and type of every column of every published table."""
     rows = []
-    for row in latest_manifest(spark, root).select("table_name", "path").collect():
-        schema = spark.read.parquet(row["path"]).schema
+    for row in latest_manifest(spark, root).collect():
+        schema = published_table(spark, row).schema
         rows += [(row["table_name"], i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(schema.fields)]
     return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
 
