@@ -143,16 +143,20 @@ def mean_price() -> Column:
     return F.when(F.col("price_huge").isNotNull(), with_huge).when(F.col("price_weight") > 0, cents / 100)
 
 
-def parse_categories(categories: str | Column = "categories") -> Column:
-    """Category paths concatenated into one list, repeats kept.
+def category_paths(categories: str | Column = "categories") -> Column:
+    """Category paths as a list of lists.
 
     The text is a list of lists of quoted strings (single or double quotes).
     Null, malformed text, a flat list or a null inner list give null, so an
     ``explode`` of the result yields no row.
     """
     c = col(categories)
-    parsed = F.from_json(c, CATEGORY_SCHEMA)
-    return F.when(c.rlike(CATEGORY_LIST_PATTERN), F.flatten(parsed))
+    return F.when(c.rlike(CATEGORY_LIST_PATTERN), F.from_json(c, CATEGORY_SCHEMA))
+
+
+def parse_categories(categories: str | Column = "categories") -> Column:
+    """All names of ``category_paths`` in one list, repeats kept."""
+    return F.flatten(category_paths(categories))
 
 
 def utc_date(epoch_seconds: str | Column = "unixReviewTime") -> Column:

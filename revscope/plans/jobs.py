@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revscope.functions.text import LexiconScorer
-from revscope.operators import cleaning, explore, ingest, insights, model, profiling, quality, reports, sentiment
+from revscope.operators import (
+    category_tree, change_points, cleaning, explore, ingest, insights, model, negation_model, profiling, quality,
+    reports, sentiment, text_index,
+)
 from revscope.plans import publish
 from revscope.sources.tables import load_table, run_dir, stage
 
@@ -461,3 +464,32 @@ def train_sentiment_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train on star-labelled cleaned reviews, save and reload the model, label held-out rows."""
     clean = cleaning.clean_reviews(_reviews(spark, base_dir), cleaning.FACT_INPUT_COLUMNS)
     return model.train_and_label_held_out(clean, run_dir(spark, "sentiment-model"))
+
+
+# -- deeper analyses ---------------------------------------------------------------------
+
+def search_saved_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Matches of the saved text searches, all answered from one stored index."""
+    root = run_dir(spark, "text-index")
+    clean = cleaning.clean_reviews(_reviews(spark, base_dir), ["review_id", "asin", "reviewText", "overall"])
+    text_index.build_text_index(clean.drop("overall"), root)
+    found = text_index.search_patterns(spark, root, text_index.SAVED_PATTERNS)
+    return found.select("pattern", "review_id", "asin")
+
+
+def train_negation_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out reviews scored by a Naive Bayes model in which negated words are words of their own."""
+    clean = cleaning.clean_reviews(_reviews(spark, base_dir), cleaning.FACT_INPUT_COLUMNS)
+    return negation_model.train_and_score_held_out(clean, _lexicon(spark, base_dir), run_dir(spark, "negation-model"))
+
+
+def category_tree_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products, reviews and mean stars at every level of the category tree."""
+    clean = cleaning.clean_reviews(_reviews(spark, base_dir), cleaning.FACT_INPUT_COLUMNS)
+    return category_tree.category_tree_stats(clean, _products(spark, base_dir))
+
+
+def rating_change_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Periods of steady ratings per product, split where the ratings shifted for good."""
+    columns = ["review_id", "asin", "reviewText", "overall", "unixReviewTime"]
+    return change_points.rating_change_points(cleaning.clean_reviews(_reviews(spark, base_dir), columns))
