@@ -10,11 +10,12 @@ write under the session's shared ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revscope.functions.text import LexiconScorer
 from revscope.operators import (
-    category_tree, change_points, cleaning, explore, ingest, insights, model, negation_model, profiling, quality,
-    reports, sentiment, text_index,
+    category_tree, change_points, cleaning, explore, fair_ranking, ingest, insights, model, month_summaries,
+    negation_model, profiling, quality, reports, sentiment, text_index, vote_drivers as drivers,
 )
 from revscope.plans import publish
 from revscope.sources.tables import load_table, run_dir, stage
@@ -493,3 +494,30 @@ def rating_change_points(spark: SparkSession, base_dir: str) -> DataFrame:
     """Periods of steady ratings per product, split where the ratings shifted for good."""
     columns = ["review_id", "asin", "reviewText", "overall", "unixReviewTime"]
     return change_points.rating_change_points(cleaning.clean_reviews(_reviews(spark, base_dir), columns))
+
+
+def fair_brand_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Brands by stars, each pulled towards the mean of all as far as chance may explain its own."""
+    clean = cleaning.clean_reviews(_reviews(spark, base_dir), cleaning.FACT_INPUT_COLUMNS)
+    return fair_ranking.fair_brand_ranking(clean, cleaning.clean_products(_products(spark, base_dir)))
+
+
+def vote_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much length, stars, sentiment and age of a review each add to its votes."""
+    clean = cleaning.clean_reviews(_reviews(spark, base_dir), [*cleaning.FACT_INPUT_COLUMNS, "unixReviewTime"])
+    return drivers.vote_drivers(drivers.vote_measures(clean, _lexicon(spark, base_dir)))
+
+
+def reviewer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New, kept, returning and lost reviewers per month, from stored monthly summaries."""
+    summaries = month_summaries.store_active_reviewers(_reviews(spark, base_dir), run_dir(spark, "active-reviewers"))
+    return month_summaries.reviewer_retention(summaries)
+
+
+def brand_review_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typical and high review length and votes per brand and year, from stored monthly summaries."""
+    clean = cleaning.clean_reviews(_reviews(spark, base_dir), [*cleaning.FACT_INPUT_COLUMNS, "unixReviewTime"])
+    products = cleaning.clean_products(_products(spark, base_dir))
+    summaries = month_summaries.store_brand_measures(clean, products, run_dir(spark, "brand-measures"))
+    found = month_summaries.brand_review_quantiles(summaries, F.substring("review_month", 1, 4), "review_year")
+    return found.select("brand", "review_year", "n_reviews", "median_length", "p90_length", "median_votes", "p90_votes")

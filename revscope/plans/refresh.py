@@ -21,6 +21,7 @@ One process at a time may write to a folder; any number may read.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -38,6 +39,7 @@ from revscope.sources.tables import load_table
 from revscope.sources.versions import new_run_id, version_path, write_new
 
 MAX_CHANGES = 10
+PARALLEL_WRITES = 4
 SAME = 1e-9
 
 # Sums that deliveries add to, by key and measures.
@@ -255,30 +257,36 @@ def _apply(delivery: _Delivery, base_dir: str, delivered: DataFrame) -> None:
     changes = delivery.add_changes("review_sentiment", changes, _count_fact_changes)
 
     fact_sums = delivery.add_sums(FACT_SUMS, _fact_sums(changes))
-    delivery.replace("review_length_summary", _length_summary(fact_sums))
     per_product = fact_sums.groupBy("asin").agg(*(F.sum(m).alias(m) for m in SUMS[FACT_SUMS][1]))
-    prices = cleaning.clean_prices(catalogue)
-    delivery.replace("df_price_rating", reports.price_tier_ratings_of_sums(per_product, prices))
-    flags = cleaning.expand_recommendations(feed)
-    delivery.replace("df_recommend_sentiment", reports.recommendation_sentiment_of_sums(per_product, flags))
+    prices, flags = cleaning.clean_prices(catalogue), cleaning.expand_recommendations(feed)
 
     sums = delivery.add_sums(PERIOD_SUMS, reports.reviews_per_period(delivered))
     per_asin = sums.groupBy("asin").agg(
         F.sum("n").alias("n_rows"), F.sum("s").alias("sum_overall"), F.sum("c").alias("n_overall")
     )
-    delivery.replace("brand_stats", reports.brand_stats_of_sums(products, per_asin))
-    delivery.replace("category_stats", reports.category_stats_of_sums(products, per_asin))
-
     # Only periods that this delivery has reviews of can change.
-    new = spark.read.parquet(version_path(delivery.root, PERIOD_SUMS, delivery.run_id)).select("asin", "period")
-    for name, grain, totals, touched in (
-        ("monthly_reviews", "month", sums, new),
-        ("yearly_reviews", "year", _per_year(sums), new.select("asin", F.substring("period", 1, 4).alias("period"))),
-    ):
+    months = spark.read.parquet(version_path(delivery.root, PERIOD_SUMS, delivery.run_id)).select("asin", "period")
+    years = months.select("asin", F.substring("period", 1, 4).alias("period"))
+
+    def add_periods(name: str, grain: str, totals: DataFrame, touched: DataFrame) -> None:
         touched = touched.distinct()
         totals = totals.join(touched, _same_keys(totals, touched, ["asin", "period"]), "left_semi")
         after = reports.period_reviews_of_sums(products, totals, grain)
         delivery.add_changes(name, changed_rows(delivery.current(name), after, CHANGED_TABLE_KEYS[name]))
+
+    # These tables do not depend on each other, so their jobs may overlap.
+    pending = [
+        lambda: delivery.replace("review_length_summary", _length_summary(fact_sums)),
+        lambda: delivery.replace("df_price_rating", reports.price_tier_ratings_of_sums(per_product, prices)),
+        lambda: delivery.replace("df_recommend_sentiment", reports.recommendation_sentiment_of_sums(per_product, flags)),
+        lambda: delivery.replace("brand_stats", reports.brand_stats_of_sums(products, per_asin)),
+        lambda: delivery.replace("category_stats", reports.category_stats_of_sums(products, per_asin)),
+        lambda: add_periods("monthly_reviews", "month", sums, months),
+        lambda: add_periods("yearly_reviews", "year", _per_year(sums), years),
+    ]
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        for done in [pool.submit(job) for job in pending]:
+            done.result()
     _commit(delivery.spark, delivery.root, delivery.run_id, delivery.number, delivery.after, folded=False)
 
 

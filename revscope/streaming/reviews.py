@@ -81,7 +81,7 @@ def stage_static(df: DataFrame, out_dir: str, name: str) -> DataFrame:
     return stage(df, versions.version_path(out_dir, name, versions.new_run_id()))
 
 
-def _changes_sink(out_dir: str):
+def changes_sink(out_dir: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_changes(batch, out_dir, batch_id)
 
@@ -112,7 +112,7 @@ def streaming_daily_reviews(spark: SparkSession, landing: str, out_dir: str, che
     per_day = reviews.groupBy(utc_date("unixReviewTime").alias("review_day")).agg(
         F.count(F.lit(1)).alias("n_reviews"), F.sum("overall").alias("s"), F.count("overall").alias("c")
     )
-    run_available(per_day.writeStream.outputMode("update").foreachBatch(_changes_sink(out_dir)), checkpoint)
+    run_available(per_day.writeStream.outputMode("update").foreachBatch(changes_sink(out_dir)), checkpoint)
     cur = current_rows(spark, out_dir, ["review_day"])
     return cur.select("review_day", "n_reviews", safe_ratio("s", "c").alias("avg_stars"))
 
@@ -134,7 +134,7 @@ def streaming_monthly_reviews(spark: SparkSession, landing: str, products: DataF
         F.sum(F.col("overall") * k).alias("s"),
         F.sum(F.when(F.col("overall").isNotNull(), k)).alias("c"),
     )
-    run_available(per_month.writeStream.outputMode("update").foreachBatch(_changes_sink(out_dir)), checkpoint)
+    run_available(per_month.writeStream.outputMode("update").foreachBatch(changes_sink(out_dir)), checkpoint)
     cur = current_rows(spark, out_dir, ["asin", "review_month"])
     return cur.select(
         "asin", "review_month", F.col("n").cast("long").alias("num_reviews"),
@@ -196,5 +196,5 @@ def streaming_sentiment_counts(spark: SparkSession, fact_dir: str, out_dir: str,
     keyed = log.select("asin", "brand", F.sha2("reviewText", 256).alias("text_key"), "predicted_sentiment")
     firsts = keyed.dropDuplicates(["asin", "brand", "text_key"])
     counts = firsts.groupBy("predicted_sentiment").agg(F.count(F.lit(1)).alias("count"))
-    run_available(counts.writeStream.outputMode("update").foreachBatch(_changes_sink(out_dir)), checkpoint)
+    run_available(counts.writeStream.outputMode("update").foreachBatch(changes_sink(out_dir)), checkpoint)
     return current_rows(spark, out_dir, ["predicted_sentiment"]).select("predicted_sentiment", "count")

@@ -2,7 +2,10 @@
 
 import pytest
 
-from revscope.operators import cleaning, explore, insights, profiling, quality, reports, sentiment
+from revscope.operators import (
+    category_tree, cleaning, explore, insights, month_summaries, negation_model, profiling, quality, reports, sentiment,
+    text_index,
+)
 from revscope.plans import jobs, publish
 from tests.oracle import assert_same, duck
 
@@ -68,6 +71,10 @@ CASES = {
     "product_reception": (jobs.product_reception, insights.PRODUCT_RECEPTION_SQL),
     "brand_complaint_words": (jobs.brand_complaint_words, insights.BRAND_COMPLAINT_WORDS_SQL),
     "monthly_product_ranking": (jobs.monthly_product_ranking, insights.MONTHLY_PRODUCT_RANKING_SQL),
+    "search_saved_patterns": (jobs.search_saved_patterns, text_index.SAVED_PATTERNS_SQL),
+    "train_negation_sentiment": (jobs.train_negation_sentiment, negation_model.NEGATION_SENTIMENT_SQL),
+    "category_tree_stats": (jobs.category_tree_stats, category_tree.CATEGORY_TREE_STATS_SQL),
+    "reviewer_retention": (jobs.reviewer_retention, month_summaries.REVIEWER_RETENTION_SQL),
     "sentiment_trend_monthly": (jobs.sentiment_trend_monthly, reports.SENTIMENT_TREND_MONTHLY_SQL),
 }
 
