@@ -60,7 +60,11 @@ class LexiconScorer:
         return self._terms
 
     def score_tokens(self, toks: Column) -> Column:
-        """Score of a token-array column."""
+        """Score of a token-array column.
+
+        All weights are summed, then those of negated terms are taken off twice.  Only
+        tokens that are terms get as far as a sum.
+        """
         by_weight, negators = self._read_terms()
         weighted = [t for ts in by_weight.values() for t in ts]
 
@@ -68,16 +72,18 @@ class LexiconScorer:
             w = F.lit(0)
             for value, ts in sorted(by_weight.items()):
                 w = F.when(t.isin(*ts), F.lit(value)).otherwise(w)
-            return F.when(t.isin(*weighted), w).otherwise(F.lit(0)) if weighted else F.lit(0)
+            return w
+
+        def total(terms: Column) -> Column:
+            return F.aggregate(terms, F.lit(0), lambda acc, t: acc + weight(t))
 
-        def token_score(t: Column, prev: Column) -> Column:
-            flipped = prev.isin(*negators) if negators else F.lit(False)
-            return F.when(F.coalesce(flipped, F.lit(False)), -weight(t)).otherwise(weight(t))
+        def is_negated(t: Column, i: Column) -> Column:
+            return t.isin(*weighted) & F.coalesce(F.get(toks, i - 1).isin(*negators), F.lit(False))
 
-        no_prev = F.array(F.lit(None).cast("string"))
-        prevs = F.concat(no_prev, F.slice(toks, 1, F.greatest(F.size(toks) - 1, F.lit(0))))
-        total = F.aggregate(F.zip_with(toks, prevs, token_score), F.lit(0), lambda acc, x: acc + x)
-        return F.when(F.size(toks) > 0, total).cast("int")
+        score = total(F.filter(toks, lambda t: t.isin(*weighted))) if weighted else F.lit(0)
+        if weighted and negators:
+            score = score - 2 * total(F.filter(toks, is_negated))
+        return F.when(F.size(toks) > 0, score).cast("int")
 
     def add_score(self, df: DataFrame, text: str = "reviewText", score_col: str = "score",
                   label_col: str = "predicted_sentiment") -> DataFrame:

@@ -11,7 +11,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from revscope.operators.reports import (
     BRAND_STATS_CTE,
@@ -24,6 +23,7 @@ from revscope.operators.sentiment import FACT_CTES
 
 PICK_LIST_MAX = 50
 BROWSE_CAP = 1000
+LONG_VALUE = 64
 
 
 def check_columns(df: DataFrame, columns: list[str]) -> None:
@@ -57,41 +57,38 @@ def search_text(df: DataFrame, pattern: str, column: str = "reviewText", literal
     return df.where(contains_pattern(column, pattern, literal))
 
 
-def _facet_values(df: DataFrame) -> DataFrame:
-    """Distinct non-null values of every column as (column_name, num, text)."""
-    items = []
-    for field in df.schema.fields:
-        c = F.col(f"`{field.name}`")
-        numeric = isinstance(field.dataType, T.NumericType)
-        num = c.cast("double") if numeric else F.lit(None).cast("double")
-        items.append(F.struct(F.lit(field.name).alias("column_name"), num.alias("num"), c.cast("string").alias("text")))
-    exploded = df.select(F.explode(F.array(*items)).alias("v")).select("v.*")
-    return exploded.where(F.col("text").isNotNull()).distinct()
+def distinct_counts(df: DataFrame) -> dict[str, int]:
+    """Number of distinct non-null values of every column (one number per column).
+
+    Long texts are told apart by their SHA-256, so they are not shuffled.
+    """
+    def key(name: str) -> Column:
+        text = F.col(f"`{name}`").cast("string")
+        return F.when(F.length(text) > LONG_VALUE, F.sha2(text, 256)).otherwise(text)
+
+    keys = F.array(*(F.struct(F.lit(i).alias("column"), key(name).alias("key")) for i, name in enumerate(df.columns)))
+    seen = df.select(F.explode(keys).alias("v")).select("v.*").where(F.col("key").isNotNull()).distinct()
+    counts = {row["column"]: row["count"] for row in seen.groupBy("column").count().collect()}
+    return {name: counts.get(i, 0) for i, name in enumerate(df.columns)}
 
 
 def column_facets(df: DataFrame, max_pick: int = PICK_LIST_MAX) -> DataFrame:
     """Per column: distinct count, pick list or search, and the pick-list values.
 
-    The distinct values are computed once (one shuffle; Spark reuses it for both
-    branches below).  Only columns with at most ``max_pick`` values collect
-    their values, so a high-cardinality column never gathers into one task.
+    Values are gathered only for columns with at most ``max_pick`` of them.
     """
-    values = _facet_values(df)
-    counts = values.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
-    small = counts.where(F.col("n_distinct") <= max_pick).select("column_name")
-    picks = values.join(F.broadcast(small), "column_name", "left_semi").groupBy("column_name").agg(
-        F.sort_array(F.collect_list(F.struct("num", "text"))).alias("_sorted")
-    )
-    picks = picks.select("column_name", F.transform("_sorted", lambda x: x["text"]).alias("values"))
-    names = df.sparkSession.createDataFrame([(f.name,) for f in df.schema.fields], "column_name string")
-    out = names.join(counts, "column_name", "left").join(picks, "column_name", "left")
-    n = F.coalesce(F.col("n_distinct"), F.lit(0)).cast("long")
-    return out.select(
-        "column_name",
-        n.alias("n_distinct"),
-        F.when(n <= max_pick, "pick").otherwise("search").alias("mode"),
-        F.when(n <= max_pick, F.coalesce(F.col("values"), F.array().cast("array<string>"))).alias("values"),
-    )
+    counts = distinct_counts(df)
+    picks = [name for name, n in counts.items() if n <= max_pick]
+    values = df.agg(F.count(F.lit(1)), *(F.sort_array(F.collect_set(F.col(f"`{c}`"))).alias(f"pick {c}") for c in picks))
+
+    def facet(name: str) -> Column:
+        found = F.col(f"`pick {name}`").cast("array<string>") if name in picks else F.lit(None).cast("array<string>")
+        return F.struct(
+            F.lit(name).alias("column_name"), F.lit(counts[name]).cast("long").alias("n_distinct"),
+            F.lit("pick" if name in picks else "search").alias("mode"), found.alias("values"),
+        )
+
+    return values.select(F.explode(F.array(*map(facet, df.columns))).alias("facet")).select("facet.*")
 
 
 def faceted_filter(df: DataFrame, filters: list[dict], max_pick: int = PICK_LIST_MAX) -> DataFrame:
@@ -140,19 +137,19 @@ def length_share(length_summary: DataFrame) -> DataFrame:
 def category_series(price_tiers: DataFrame, recommend: DataFrame, brands: DataFrame,
                     categories: DataFrame) -> DataFrame:
     """Long-form (series, label, value) rows behind the report charts."""
-    def series(df: DataFrame, name: str, label: str, value: str) -> DataFrame:
-        return df.select(
-            F.lit(name).alias("series"), F.col(label).cast("string").alias("label"),
-            F.col(value).cast("double").alias("value"),
-        )
+    def series(df: DataFrame, label: str, **values: str) -> DataFrame:
+        points = [
+            F.struct(F.lit(name).alias("series"), F.col(label).cast("string").alias("label"),
+                     F.col(value).cast("double").alias("value"))
+            for name, value in values.items()
+        ]
+        return df.select(F.explode(F.array(*points)).alias("point")).select("point.*")
 
     parts = [
-        series(price_tiers, "tier_rating", "price_tier", "avg_rating"),
-        series(recommend, "flag_sentiment", "Recommendation", "avg_sentiment"),
-        series(brands, "brand_reviews", "brand", "review_count"),
-        series(brands, "brand_stars", "brand", "avg_stars"),
-        series(categories, "category_reviews", "category", "review_count"),
-        series(categories, "category_stars", "category", "avg_stars"),
+        series(price_tiers, "price_tier", tier_rating="avg_rating"),
+        series(recommend, "Recommendation", flag_sentiment="avg_sentiment"),
+        series(brands, "brand", brand_reviews="review_count", brand_stars="avg_stars"),
+        series(categories, "category", category_reviews="review_count", category_stars="avg_stars"),
     ]
     return reduce(DataFrame.unionByName, parts)
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from revscope.functions.columns import NEGATIVE, POSITIVE
 from revscope.functions.text import TOKEN_PATTERN
+from revscope.sources.tables import run_dir, stage
 
 HOLDOUT_MODULUS = 5
 NUM_FEATURES = 1 << 18
@@ -85,6 +86,8 @@ def train_and_label_held_out(clean_reviews_df: DataFrame, model_path: str) -> Da
     """Train on star labels of the non-held-out rows, save the model to the new
     path ``model_path``, reload it and label the held-out rows from their text."""
     labelled = star_labels(clean_reviews_df).select("review_id", "reviewText", "label")
+    # Class counts, training and scoring each read the labelled texts.
+    labelled = stage(labelled, run_dir(labelled.sparkSession, "labelled-reviews"))
     model = train(labelled.where(~is_held_out()))
     model.write().save(model_path)
     reloaded = PipelineModel.load(model_path)

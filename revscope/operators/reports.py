@@ -22,6 +22,7 @@ from revscope.functions.columns import (
     parse_categories,
     pearson,
     period,
+    predicted_sentiment_index,
     round_half_up,
     safe_ratio,
     star_sentiment as star_class,
@@ -106,6 +107,22 @@ def fact_per_product(fact: DataFrame) -> DataFrame:
     )
 
 
+def fact_sums_per_product(clean_reviews_df: DataFrame, clean_products_df: DataFrame, scorer) -> DataFrame:
+    """``fact_per_product`` of the fact table, without building that table.
+
+    Reviews are scored and summed per product first; every kept brand of the product
+    then counts these sums once, as the fact table repeats its reviews per brand.
+    """
+    scored = scorer.add_score(clean_reviews_df.select("asin", "reviewText", "helpful", "overall"), "reviewText")
+    sums = fact_per_product(scored.select(
+        "asin", "overall", vote_count("helpful").alias("vote_count"),
+        predicted_sentiment_index("predicted_sentiment").alias("sentiment_index"),
+    ))
+    brands = clean_products_df.groupBy("asin").agg(F.count(F.lit(1)).alias("_brands"))
+    joined = sums.join(brands, "asin")
+    return joined.select("asin", *((F.col(c) * F.col("_brands")).alias(c) for c in sums.columns if c != "asin"))
+
+
 def _tier_pairs(per_product: DataFrame, clean_prices_df: DataFrame, low: float, high: float) -> DataFrame:
     """Per (product, price row): the fact sums, each weighted once per price row."""
     prices = clean_prices_df.select("asin", price_tier("price_cleaned", low, high).alias("price_tier"))
@@ -126,9 +143,10 @@ def price_tier_ratings_of_sums(per_product: DataFrame, clean_prices_df: DataFram
     )
 
 
-def price_tier_sentiment(fact: DataFrame, clean_prices_df: DataFrame,
-                         low: float = LOW_PRICE, high: float = HIGH_PRICE) -> DataFrame:
-    pairs = _tier_pairs(fact_per_product(fact), clean_prices_df, low, high)
+def price_tier_sentiment_of_sums(per_product: DataFrame, clean_prices_df: DataFrame,
+                                 low: float = LOW_PRICE, high: float = HIGH_PRICE) -> DataFrame:
+    """Pairs of fact row and clean price row, and their mean sentiment index, per price tier."""
+    pairs = _tier_pairs(per_product, clean_prices_df, low, high)
     return pairs.groupBy("price_tier").agg(
         F.sum("n").alias("n_pairs"),
         safe_ratio(F.sum("sum_index"), F.sum("n")).alias("avg_sentiment"),
@@ -206,7 +224,8 @@ def brand_stats(products: DataFrame, reviews: DataFrame) -> DataFrame:
     Every raw review joins every known-brand catalogue line of its asin, and a
     line with no review still counts as one row with null review fields.
     """
-    return brand_stats_of_sums(products, reviews_per_product(reviews))
+    stats = brand_stats_of_sums(products, reviews_per_product(reviews))
+    return stats.orderBy(F.col("review_count").desc(), F.col("brand"))
 
 
 def brand_stats_of_sums(products: DataFrame, per_asin: DataFrame) -> DataFrame:
@@ -226,7 +245,7 @@ def brand_stats_of_sums(products: DataFrame, per_asin: DataFrame) -> DataFrame:
         F.col("review_count").cast("long"),
         round_half_up(safe_ratio("so", "no"), 1).alias("avg_stars"),
         mean_price().alias("avg_price"),
-    ).orderBy(F.col("review_count").desc(), F.col("brand"))
+    )
 
 
 def brand_stats_by_product(products: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -257,7 +276,8 @@ def category_stats(products: DataFrame, reviews: DataFrame, distinct_paths: bool
     A category on two paths of one product counts twice; with
     ``distinct_paths`` each category counts once per catalogue line.
     """
-    return category_stats_of_sums(products, reviews_per_product(reviews), distinct_paths)
+    stats = category_stats_of_sums(products, reviews_per_product(reviews), distinct_paths)
+    return stats.orderBy(F.col("avg_stars").desc(), F.col("category"))
 
 
 def category_stats_of_sums(products: DataFrame, per_asin: DataFrame, distinct_paths: bool = False) -> DataFrame:
@@ -281,7 +301,7 @@ def category_stats_of_sums(products: DataFrame, per_asin: DataFrame, distinct_pa
         round_half_up(safe_ratio("so", "no"), 2).alias("avg_stars"),
         mean_price().alias("avg_price"),
     )
-    return out.where(F.col("avg_stars").isNotNull()).orderBy(F.col("avg_stars").desc(), F.col("category"))
+    return out.where(F.col("avg_stars").isNotNull())
 
 
 def reviews_per_period(reviews: DataFrame, grain: str = "month", zone: str = "UTC") -> DataFrame:

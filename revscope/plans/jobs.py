@@ -55,15 +55,11 @@ def staged_fact(spark: SparkSession, base_dir: str, scorer=None) -> DataFrame:
     return stage(build_fact(spark, base_dir, scorer), run_dir(spark, "fact"))
 
 
-def fact_measures(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The fact table's measures by product, staged.
-
-    Reports that sum them per product then combine before their shuffle, which a
-    plan that joins and groups on the product in one go would not do: a busy
-    product never lands in one task.
-    """
-    fact = build_fact(spark, base_dir).select("asin", "overall", "sentiment_index", "vote_count")
-    return stage(fact, run_dir(spark, "fact-measures"))
+def fact_sums(spark: SparkSession, base_dir: str, scorer=None) -> DataFrame:
+    """The fact table's measures summed per product, without building the table."""
+    clean_r = cleaning.clean_reviews(_reviews(spark, base_dir), cleaning.FACT_INPUT_COLUMNS)
+    clean_p = cleaning.clean_products(_products(spark, base_dir), cleaning.PRICE_INPUT_COLUMNS)
+    return reports.fact_sums_per_product(clean_r, clean_p, scorer or LexiconScorer(_lexicon(spark, base_dir)))
 
 
 # -- cleaning ----------------------------------------------------------------------------
@@ -163,12 +159,13 @@ def predicted_votes_by_sentiment(spark: SparkSession, base_dir: str) -> DataFram
 
 def price_tier_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean star rating per price tier (Low, Medium, High)."""
-    return reports.price_tier_ratings(fact_measures(spark, base_dir), clean_prices(spark, base_dir))
+    tiers = reports.price_tier_ratings_of_sums(fact_sums(spark, base_dir), clean_prices(spark, base_dir))
+    return tiers.orderBy("price_tier")
 
 
 def price_tier_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs and mean predicted sentiment index per price tier."""
-    return reports.price_tier_sentiment(fact_measures(spark, base_dir), clean_prices(spark, base_dir))
+    return reports.price_tier_sentiment_of_sums(fact_sums(spark, base_dir), clean_prices(spark, base_dir))
 
 
 def review_length_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -179,13 +176,13 @@ def review_length_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def recommendation_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean sentiment index and votes per raw retailer recommend flag."""
     flags = cleaning.expand_recommendations(_feed(spark, base_dir))
-    return reports.recommendation_sentiment(fact_measures(spark, base_dir), flags)
+    return reports.recommendation_sentiment_of_sums(fact_sums(spark, base_dir), flags)
 
 
 def recommendation_sentiment_normalized(spark: SparkSession, base_dir: str) -> DataFrame:
     """Recommendation report with trimmed ids and TRUE/FALSE flags."""
     flags = cleaning.expand_recommendations_normalized(_feed(spark, base_dir))
-    return reports.recommendation_sentiment(fact_measures(spark, base_dir), flags)
+    return reports.recommendation_sentiment_of_sums(fact_sums(spark, base_dir), flags)
 
 
 def sentiment_star_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -423,9 +420,14 @@ def length_share(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def category_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Long-form chart series: tier rating, flag sentiment, brand and category figures."""
-    t = publish.table_builders(spark, base_dir, fact_measures(spark, base_dir))
-    return explore.category_series(t["df_price_rating"](), t["df_recommend_sentiment"](), t["brand_stats"](),
-                                   t["category_stats"]())
+    per_product = stage(fact_sums(spark, base_dir), run_dir(spark, "fact-sums"))
+    products, per_asin = _products(spark, base_dir), reports.reviews_per_product(_reviews(spark, base_dir))
+    flags = cleaning.expand_recommendations(_feed(spark, base_dir))
+    return explore.category_series(
+        reports.price_tier_ratings_of_sums(per_product, clean_prices(spark, base_dir)),
+        reports.recommendation_sentiment_of_sums(per_product, flags),
+        reports.brand_stats_of_sums(products, per_asin), reports.category_stats_of_sums(products, per_asin),
+    )
 
 
 def trend_series(spark: SparkSession, base_dir: str) -> DataFrame:
