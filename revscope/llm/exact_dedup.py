@@ -35,7 +35,10 @@ def exact_groups(
         docs.select(F.col(id_col).alias("id"), length.alias("length"), prefix.alias("prefix")),
         run_dir(spark, "exact-signatures"),
     )
-    crowded_lengths = signatures.groupBy("length").count().filter("count > 1").select("length")
+    # Stored, so that the rows are not dealt by length: a common length would fill one task.
+    crowded_lengths = stage(
+        signatures.groupBy("length").count().filter("count > 1").select("length"), run_dir(spark, "exact-lengths")
+    )
     crowded = stage(
         signatures.join(crowded_lengths, "length", "left_semi")
         .groupBy("length", "prefix")

@@ -73,7 +73,7 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write every page to web archives, read them back, and report each record."""
     files = warc.write_archives(load_table(spark, sf_dir, "pages"), run_dir(spark, "archives"))
     return warc.read_archives(files).filter("is_last").select(
-        F.col("record_id").cast("long").alias("page_id"), "payload_bytes",
+        F.col("record_id").try_cast("long").alias("page_id"), "payload_bytes",
         F.col("digest_so_far").alias("payload_digest"), "record_type",
         F.col("refers_to").cast("long").alias("refers_to"),
     )
@@ -106,10 +106,13 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exact-copy group of every document, with the digest of its normalised text."""
-    docs = load_table(spark, sf_dir, "documents")
-    digests = docs.select("doc_id", F.sha2(fold_ascii(whole_text(F.col("text"))), 256).alias("text_sha256"))
-    groups = exact_dedup.exact_groups(docs).withColumnRenamed("id", "doc_id")
-    return groups.join(digests, "doc_id").select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    digest = F.unhex(F.sha2(fold_ascii(whole_text(F.col("text"))), 256)).alias("digest")
+    # The digest travels with the id, so rows without an id or with the same one keep their own.
+    rows = load_table(spark, sf_dir, "documents").select(F.struct("doc_id", digest).alias("row"), "text")
+    return exact_dedup.exact_groups(rows, "row").select(
+        "id.doc_id", F.col("keep_id.doc_id").alias("keep_id"), "group_size", "kept",
+        F.lower(F.hex("id.digest")).alias("text_sha256"),
+    )
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

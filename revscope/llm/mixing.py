@@ -6,25 +6,27 @@ target, and a document stays with a probability proportional to its cell's
 weight.  The choice is a hash of the id: a retried task or a rerun picks the same
 documents.
 
-Targets default to tempered shares (observed share to a power below 1, which
-lifts small classes).  Sources with less than ``LEAST_SHARE`` of all tokens form one
-rest class that keeps its observed share, and so do such languages and topics:
-lifting a few stray documents would cost most of all others.  Cells that do not
-exist cannot be filled, so contradictory targets end after ``max_rounds`` at the
-closest mix reached.
+Target shares are given per value, or default to tempered shares (observed share to a
+power below 1, which lifts small values).  Cells that do not exist cannot be filled, so
+contradictory targets end after ``max_rounds`` at the closest mix reached;
+``mix_report`` sets the reached shares beside the targets.
 
 No document can stay more than once.  The heaviest cells, as long as they make up
 at most ``SPARE_SHARE`` of the raked mix, therefore stay whole instead of thinning
-out all others; the expected token mix is the raked one up to that share.
-
-Defined cases: null source, language or topic is a value like any other; null and
-empty texts have no tokens and follow their cell, or weight 1 where a whole cell
-has none; rows with one id share their draw; an empty table gives an empty
-result; other columns are kept and may have any name.
+out all others; the expected token mix is the raked one up to that share.  So a few
+stray documents, which tempering lifts most, do not cost many others.
+
+Defined cases: null source, language or topic is a value like any other, named
+``NONE``; null and empty texts have no tokens and follow their cell, or weight 1 where a
+whole cell has none; documents without an id are drawn one by one; rows that repeat an
+id, or a text without an id, share their draw; values without a target keep their weight; an empty table
+gives an empty result; other columns are kept and may have any name.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,10 +37,8 @@ DIMENSIONS = ("source", "lang", "topic")
 TEMPERING = {"source": 0.7, "lang": 0.7, "topic": 0.9}
 MAX_ROUNDS = 25
 TOLERANCE = 0.001
-LEAST_SHARE = 0.01
 SPARE_SHARE = 0.01
 NONE = "(none)"
-REST = "rest"
 
 
 def topic_of(text: Column) -> Column:
@@ -54,32 +54,12 @@ def topic_of(text: Column) -> Column:
     )
 
 
-def with_classes(cells: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
-    """Add ``<dimension>_class``: the value after "=", or ``REST`` for values with few tokens."""
-    spark = cells.sparkSession
-    total = cells.agg(F.sum("tokens")).first()[0] or 0
-    for name in DIMENSIONS:
-        common = cells.groupBy(name).agg(F.sum("tokens").alias("held")).filter(F.col("held") >= least_share * total)
-        common = stage(common.select(name, F.concat(F.lit("="), name).alias(f"{name}_class")), run_dir(spark, "mix-classes"))
-        cells = cells.join(common, name, "left").withColumn(f"{name}_class", F.coalesce(f"{name}_class", F.lit(REST)))
-    return stage(cells, run_dir(spark, "mix-classed"))
-
-
 def tempered_targets(cells: DataFrame, dimension: str, power: float) -> DataFrame:
-    """Target shares of one dimension, in sum 1: observed token shares to a power, but ``REST`` as observed."""
-    seen = cells.groupBy(F.col(dimension).alias("value")).agg(F.sum("tokens").alias("tokens"))
-    is_rest = F.col("value") == REST
-    seen = seen.select(
-        "value", F.when(is_rest, F.col("tokens")).otherwise(0).alias("rest"), "tokens",
-        F.when(is_rest, 0.0).otherwise(F.pow(F.col("tokens").cast("double"), F.lit(power))).alias("lifted"),
-    )
-    total = seen.agg(
-        F.sum("lifted").alias("all_lifted"), F.try_divide(F.sum("rest"), F.sum("tokens")).alias("rest_share")
-    )
-    lifted = F.try_divide("lifted", "all_lifted") * (1 - F.col("rest_share"))
-    return seen.join(F.broadcast(total)).select(
-        "value", F.when(is_rest, F.col("rest_share")).otherwise(lifted).alias("share")
-    )
+    """Target shares of one dimension, in sum 1: observed token shares to a power."""
+    seen = cells.groupBy(F.col(dimension).alias("value")).agg(F.sum("tokens").cast("double").alias("tokens"))
+    lifted = seen.select("value", F.when(F.col("tokens") > 0, F.pow("tokens", F.lit(power))).otherwise(0.0).alias("lifted"))
+    total = lifted.agg(F.sum("lifted").alias("all_lifted"))
+    return lifted.join(F.broadcast(total)).select("value", F.try_divide("lifted", "all_lifted").alias("share"))
 
 
 def rake(
@@ -124,16 +104,21 @@ def _keys(source: str, lang: str, topic: Column) -> dict[str, Column]:
     return {name: F.coalesce(value.cast("string"), F.lit(NONE)) for name, value in named.items()}
 
 
-def _draw(key: Column) -> Column:
-    """A uniform number in [0, 1) that depends on the id alone."""
-    return F.pmod(F.xxhash64(key.cast("string"), F.lit("mix")), F.lit(1 << 52)) / F.lit(float(1 << 52))
+def _draw(key: Column, text: Column) -> Column:
+    """A uniform number in [0, 1) that depends on the id, and on the text where there is no id."""
+    own = F.coalesce(key.cast("string"), text)
+    return F.pmod(F.xxhash64(own, F.lit("mix")), F.lit(1 << 52)) / F.lit(float(1 << 52))
 
 
 def mixing_weights(
     docs: DataFrame, text_col: str = "text", source_col: str = "source", lang_col: str = "lang",
-    topic: Column | None = None, tempering: dict[str, float] | None = None,
+    topic: Column | None = None, targets: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """Raked cells: source, lang, topic, documents, tokens, weight and sampling probability."""
+    """Raked cells: source, lang, topic, documents, tokens, weight and sampling probability.
+
+    ``targets`` holds a table of ``value`` and ``share`` for any of ``DIMENSIONS``; the
+    others are tempered.
+    """
     topic = topic_of(F.col(text_col)) if topic is None else topic
     keys = _keys(source_col, lang_col, topic)
     tokens = F.regexp_count(whole_text(F.col(text_col)), F.lit(r"\S+"))
@@ -143,9 +128,10 @@ def mixing_weights(
         .agg(F.count("*").alias("documents"), F.sum("tokens").alias("tokens")),
         run_dir(docs.sparkSession, "mix-cells"),
     )
-    powers = tempering or TEMPERING
-    cells = with_classes(cells)
-    raked = rake(cells, {f"{name}_class": tempered_targets(cells, f"{name}_class", powers[name]) for name in DIMENSIONS})
+    given = targets or {}
+    raked = rake(cells, {
+        name: given[name] if name in given else tempered_targets(cells, name, TEMPERING[name]) for name in DIMENSIONS
+    })
     # Every cell counts with its tokens in the raked mix.
     mixed = F.ceil(F.col("tokens") * F.col("weight")).cast("long")
     whole = F.percentile("weight", F.lit(1 - SPARE_SHARE), mixed)
@@ -156,31 +142,53 @@ def mixing_weights(
     )
 
 
+def mix_report(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
+    """Per dimension and value of ``targets``: the target share and the expected share of sampled tokens."""
+    parts = []
+    for name, target in targets.items():
+        held = cells.groupBy(F.col(name).alias("value")).agg(
+            F.sum(F.col("tokens") * F.col("probability")).alias("held"), F.sum("tokens").alias("tokens")
+        )
+        total = cells.agg(F.sum(F.col("tokens") * F.col("probability")).alias("all_held"))
+        found = target.join(held, "value", "left").join(F.broadcast(total))
+        parts.append(found.select(
+            F.lit(name).alias("dimension"), "value", F.col("share").alias("target_share"),
+            F.coalesce(F.try_divide("held", "all_held"), F.lit(0.0)).alias("reached_share"),
+        ))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def mixing_plan(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     source_col: str = "source", lang_col: str = "lang", topic: Column | None = None,
+    targets: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Per document: ``id``, its cell, ``weight``, ``probability`` and whether it is ``sampled``."""
     topic = topic_of(F.col(text_col)) if topic is None else topic
-    cells = mixing_weights(docs, text_col, source_col, lang_col, topic)
+    cells = mixing_weights(docs, text_col, source_col, lang_col, topic, targets)
     keys = _keys(source_col, lang_col, topic)
-    rows = docs.select(F.col(id_col).alias("id"), *(value.alias(name) for name, value in keys.items()))
+    rows = docs.select(
+        F.col(id_col).alias("id"), _draw(F.col(id_col), whole_text(F.col(text_col))).alias("draw"),
+        *(value.alias(name) for name, value in keys.items()),
+    )
     return rows.join(cells, list(DIMENSIONS)).select(
-        "id", *DIMENSIONS, "weight", "probability", (_draw(F.col("id")) < F.col("probability")).alias("sampled")
+        "id", *DIMENSIONS, "weight", "probability", (F.col("draw") < F.col("probability")).alias("sampled")
     )
 
 
 def sample_to_mix(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     source_col: str = "source", lang_col: str = "lang", topic: Column | None = None,
+    targets: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """The sampled documents, all columns unchanged."""
     topic = topic_of(F.col(text_col)) if topic is None else topic
-    cells = mixing_weights(docs, text_col, source_col, lang_col, topic).select(
+    cells = mixing_weights(docs, text_col, source_col, lang_col, topic, targets).select(
         F.struct(*DIMENSIONS).alias("mix_cell"), F.col("probability").alias("mix_probability")
     )
     # Staged, so that Spark knows the cells are few and leaves the documents where they are.
     cells = stage(cells, run_dir(docs.sparkSession, "mix-sample"))
     keys = _keys(source_col, lang_col, topic)
+    draw = _draw(F.col(id_col), whole_text(F.col(text_col)))
     met = [value == cells["mix_cell"][name] for name, value in keys.items()]
-    return docs.join(cells, [*met, _draw(F.col(id_col)) < cells["mix_probability"]], "left_semi")
+    return docs.join(cells, [*met, draw < cells["mix_probability"]], "left_semi")

@@ -11,7 +11,8 @@ so a retried task leaves no half-written archive in the list.  Defined cases: a
 null payload is an empty one; a null target address is left out; of equal
 payloads of at least ``least_bytes`` bytes the smallest id is the response; rows
 that repeat an id and a payload share one kind of record; an id may have several
-payloads; an empty table gives no record.
+payloads; a row without an id is a response with an empty record identifier; an
+empty table gives no record.
 """
 
 from __future__ import annotations
@@ -41,6 +42,12 @@ CHUNKS = (
 )
 
 
+def _file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path and the place in it; Spark's names for S3 are understood."""
+    scheme, _, place = path.partition("://")
+    return fs.FileSystem.from_uri(f"s3://{place}" if scheme in ("s3a", "s3n") else path)
+
+
 def base32(digest: bytes) -> str:
     return base64.b32encode(digest).decode("ascii")
 
@@ -103,7 +110,7 @@ def write_archives(
         for batch in batches:
             for i in range(len(batch)):
                 if out is None:
-                    system, place = fs.FileSystem.from_uri(path)
+                    system, place = _file_system(path)
                     system.create_dir(place.rpartition("/")[0])
                     out = system.open_output_stream(place, compression=None)
                 head, body = _record({n: batch.column(n)[i].as_py() for n in batch.schema.names}, date)
@@ -178,7 +185,7 @@ def read_archives(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame
 
         for batch in batches:
             for path in batch.column(0).to_pylist():
-                system, place = fs.FileSystem.from_uri(path)
+                system, place = _file_system(path)
                 with system.open_input_stream(place, compression=None) as raw, gzip.GzipFile(fileobj=raw) as stream:
                     rows, held = [], 0
                     for row in read_records(stream, chunk_bytes):

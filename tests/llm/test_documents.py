@@ -12,7 +12,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from revscope.llm import bpe, exact_dedup, fingerprints, html_text, language, mixing, ngram_quality, simhash, toxicity, warc
+from revscope.llm import (
+    bpe, exact_dedup, fingerprints, html_text, jobs, language, mixing, ngram_quality, simhash, toxicity, warc,
+)
 from revscope.llm.text import match_ids
 
 TEXTS = [
@@ -155,6 +157,45 @@ def test_raking_meets_its_targets(spark, docs, nothing):
     assert mixing.mixing_plan(nothing).count() == 0
 
 
+def test_many_small_sources_reach_their_targets(spark):
+    # Invented rows: 150 sources of unequal size, none with a hundredth of all tokens.
+    docs = spark.range(30_000).select(
+        F.col("id").alias("doc_id"), F.lit("four words of text").alias("text"), F.lit("en").alias("lang"),
+        F.concat(F.lit("s"), F.floor(150 * F.sqrt(F.col("id") / 30_000)).cast("int")).alias("source"),
+    )
+    even = docs.select(F.col("source").alias("value"), F.lit(1 / 150).alias("share")).distinct()
+    cells = mixing.mixing_weights(docs, targets={"source": even})
+    report = mixing.mix_report(cells, {"source": even}).collect()
+    assert len(report) == 150
+    # The rarest sources stay whole, at most a hundredth of the mix, so two values may fall short.
+    assert sum(abs(r.reached_share - r.target_share) > 0.1 * r.target_share for r in report) <= 2
+    kept = mixing.sample_to_mix(docs, targets={"source": even}).count()
+    assert kept < 30_000 and mixing.sample_to_mix(docs).count() < 30_000
+
+
+def test_documents_without_an_id_are_drawn_one_by_one(spark):
+    docs = spark.range(4000).select(
+        F.lit(None).cast("long").alias("doc_id"), F.concat(F.lit("text number "), "id").alias("text"),
+        F.when(F.col("id") % 10 > 0, "web").otherwise("books").alias("source"), F.lit("en").alias("lang"),
+    )
+    assert 1000 < mixing.sample_to_mix(docs).count() < 3900
+
+
+def test_registered_jobs_keep_rows_without_an_id_or_with_a_repeated_one(spark, tmp_path):
+    """Invented rows: two null ids, one id with two texts, and a fully repeated row."""
+    texts = [(None, "A b"), (None, "a B"), (4, "a b"), (4, "other"), (5, "other"), (5, "other"), (6, None)]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.exact_duplicates(spark, str(tmp_path)).collect()
+    want = [(i, hashlib.sha256(low(t)).hexdigest()) for i, t in texts]
+    assert sorted(((r.doc_id, r.text_sha256) for r in found), key=str) == sorted(want, key=str)
+    by_row = {(r.doc_id, r.text_sha256): (r.keep_id, r.group_size, r.kept) for r in found}
+    assert by_row[want[0]] == (4, 3, False) and by_row[want[2]] == (4, 3, True) and by_row[want[3]] == (5, 3, False)
+    pages = spark.createDataFrame([(i, "u", t) for i, t in texts], "page_id long, url string, html string")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    ids = [r.page_id for r in jobs.archived_pages(spark, str(tmp_path)).collect()]
+    assert sorted(ids, key=str) == sorted((i for i, _ in texts), key=str)
+
+
 def test_a_stray_document_barely_changes_the_sample(spark):
     # Invented rows: two sources and two languages, then one document of neither.
     rows = [(i, "a few words of text", "web" if i % 10 else "books", "en" if i % 4 else "de") for i in range(4000)]
