@@ -18,6 +18,7 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,7 +26,11 @@ from pyspark.sql import functions as F
 
 MAX_DEPTH = 200
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = set("head title script style template noscript iframe object svg math audio video canvas datalist".split())
+UNSEEN = set(
+    "head title script style template noscript iframe object audio video canvas datalist "
+    "desc defs metadata annotation annotation-xml".split()
+)
+DRAWN = {"svg", "math"}
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
 BLOCK = SPACED | set(
     "html body div section article aside main nav header footer address form fieldset li dt dd "
@@ -101,6 +106,9 @@ class _TreeBuilder(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        # Only inside formulas and drawings does "/>" end an element.
+        if self.open[-1].tag == tag and any(node.tag in DRAWN for node in self.open):
+            self.open.pop()
 
     def handle_endtag(self, tag: str) -> None:
         within = {"table"} if tag not in ("table", "body", "html") else set()
@@ -200,11 +208,20 @@ def _plain(node: Node) -> str:
     return "".join(parts)
 
 
+def _span(cell: Node | str, name: str) -> int:
+    """Columns or rows that a cell covers, by the limits that browsers set."""
+    value = "" if isinstance(cell, str) else (cell.attrs.get(name) or "").strip()
+    number = int(value) if value.isascii() and value.isdigit() and len(value) < 9 else 1
+    return max(1, min(number, 1000 if name == "colspan" else 65534))
+
+
 def _render_table(table: Node, page: _Page) -> None:
-    """Rows with cells padded to the width of their column; other content as blocks."""
+    """Rows with cells padded to the start of their column; other content as blocks."""
     page.end_line()
     page.gap = True
-    rows: list[list[list[str]]] = []
+    # Cells with their column and the columns they cover; rows still covered from above, by column.
+    rows: list[list[tuple[int, int, list[str]]]] = []
+    covered: dict[int, int] = {}
     waiting: list[Node | str] = list(reversed(table.children))
     while waiting:
         part = waiting.pop()
@@ -213,7 +230,8 @@ def _render_table(table: Node, page: _Page) -> None:
         elif part.shown and part.tag in ("thead", "tbody", "tfoot"):
             waiting.extend(reversed(part.children))
         elif part.shown and part.tag == "tr":
-            cells = []
+            cells, column = [], 0
+            below = {c: n - 1 for c, n in covered.items() if n > 1}
             for cell in part.children:
                 own = _Page()
                 if isinstance(cell, str):
@@ -222,19 +240,31 @@ def _render_table(table: Node, page: _Page) -> None:
                     _render_children(cell, own)
                 own.end_line()
                 if own.lines or (isinstance(cell, Node) and cell.shown):
-                    cells.append(own.lines or [""])
+                    while column in covered:
+                        column += 1
+                    wide, high = _span(cell, "colspan"), _span(cell, "rowspan")
+                    cells.append((column, wide, own.lines or [""]))
+                    if high > 1:
+                        below |= dict.fromkeys(range(column, column + wide), high - 1)
+                    column += wide
             rows.append(cells)
+            covered = below
         elif part.shown:
             _render(part, page)
     page.end_line()
-    widths = [0] * max(map(len, rows), default=0)
+    widths = [0] * max((column + wide for cells in rows for column, wide, _ in cells), default=0)
     for cells in rows:
-        for i, lines in enumerate(cells[:-1]):
-            widths[i] = max(widths[i], *map(_width, lines))
+        for column, wide, lines in cells[:-1]:
+            if wide == 1:
+                widths[column] = max(widths[column], *map(_width, lines))
+    starts = [0, *accumulate(width + 2 for width in widths)]
     for cells in rows:
-        for k in range(max(map(len, cells), default=0)):
-            line = [lines[k] if k < len(lines) else "" for lines in cells]
-            page.now = ["  ".join(c + " " * (w - _width(c)) for c, w in zip(line[:-1], widths)) + "  " * (len(line) > 1) + line[-1]]
+        for k in range(max((len(lines) for *_, lines in cells), default=0)):
+            line = ""
+            for column, _, lines in cells:
+                gap = max(starts[column] - _width(line), 2) if column else 0
+                line += " " * gap + (lines[k] if k < len(lines) else "")
+            page.now = [line]
             page.end_line(keep=True)
     page.gap = True
 

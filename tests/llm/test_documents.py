@@ -221,6 +221,11 @@ def test_languages_by_words_and_character_runs(spark, nothing):
     ("<ul><li>a<li>b<ol start=3><li>c</ul>d", "- a\n- b\n\n  3. c\n\nd"),
     ("<head><title>t</title><body>x<script>if(a<b)</script><i hidden>no</i><b style='display:none'>no</b>", "x"),
     ("<table><tr><th>Name<th>N<tr><td>Long name<td>1</table>", "Name       N\nLong name  1"),
+    ("<table><tr><th colspan=2>Both<th>C<tr><td>one<td>two<td>3</table>", "Both      C\none  two  3"),
+    ("<table><tr><td rowspan=2>high<td>a<tr><td>b<tr><td>x<td>c</table>", "high  a\n      b\nx     c"),
+    ("<table><tr><td colspan=2>much wider than both<td>C<tr><td>1<td>2<td>3</table>", "much wider than both  C\n1  2  3"),
+    ("E = <math><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup><annotation>E=mc^2</annotation></math>", "E = mc2"),
+    ("<svg><title/><desc>no</desc><path d=''/><text>Sales</text></svg> up", "Sales up"),
     ("<pre>  a\n   b</pre>&lt;&eacute;", "  a\n   b\n\n<é"), ("<div>" * 5000 + "deep", "deep"),
 ])
 def test_visible_text_keeps_its_layout(html, text):
