@@ -54,10 +54,13 @@ def exact_groups(
         open_rows.select("id", F.unhex(F.sha2(fold_ascii(F.col("text")), 256)).alias("digest")),
         run_dir(spark, "exact-digests"),
     )
-    groups = hashed.groupBy("digest").agg(
-        F.max("id").alias("keep_id"), F.count("*").alias("group_size")
+    groups = hashed.groupBy("digest").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+    # Stored, so that the rows of one text need not meet in one task to learn their group.
+    groups = stage(groups.filter("group_size > 1"), run_dir(spark, "exact-copies"))
+    compared = hashed.join(groups, "digest", "left").select(
+        "id", F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id")).alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
     )
-    compared = hashed.join(groups, "digest").select("id", "keep_id", "group_size")
     alone = signatures.join(crowded, ["length", "prefix"], "left_anti").select(
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size")
     )
