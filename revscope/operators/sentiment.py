@@ -14,7 +14,6 @@ from revscope.functions.columns import (
 )
 from revscope.functions.text import LexiconScorer, label_for_score, tokens
 from revscope.operators.cleaning import CLEAN_PRODUCTS_CTE, CLEAN_REVIEWS_CTE
-from revscope.schemas import FACT_COLUMNS
 
 
 def star_sentiment(reviews: DataFrame, strict: bool = False) -> DataFrame:
