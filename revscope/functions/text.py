@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from revscope.functions.columns import NEGATIVE, POSITIVE, UNKNOWN, col
@@ -11,10 +11,10 @@ from revscope.functions.columns import NEGATIVE, POSITIVE, UNKNOWN, col
 # apostrophe, taken from the lower-cased text.
 TOKEN_PATTERN = r"[\p{L}0-9']+"
 
-# The terms are inlined into the plan as literal lists, which are shipped with each
-# task and looked up by hash.  A word list is as large as a dictionary at most;
-# anything beyond this is taken for a wrong table.
-MAX_TERMS = 500_000
+# Up to this many terms are inlined into the plan as literal lists, which are shipped with
+# each task and looked up by hash.  Planning slows with the length of these lists, so the
+# terms of a larger lexicon are joined by word.
+INLINE_TERMS = 2_000
 
 
 def tokens(text: str | Column = "reviewText") -> Column:
@@ -44,19 +44,12 @@ class LexiconScorer:
 
     def __init__(self, lexicon: DataFrame):
         self.lexicon = lexicon.select("term", "weight", "is_negator")
-        self._terms: tuple[dict[int, list[str]], list[str]] | None = None
+        self._terms: list[Row] | None = None
 
-    def _read_terms(self) -> tuple[dict[int, list[str]], list[str]]:
-        """Terms by non-zero weight, and the negators, read once."""
+    def _first_terms(self) -> list[Row]:
+        """The terms, read once; of a larger lexicon only one more than can be inlined."""
         if self._terms is None:
-            rows = self.lexicon.where(F.col("term").isNotNull()).limit(MAX_TERMS + 1).collect()
-            if len(rows) > MAX_TERMS:
-                raise ValueError(f"the sentiment lexicon has more than {MAX_TERMS} terms")
-            by_weight: dict[int, list[str]] = {}
-            for row in rows:
-                if row["weight"]:
-                    by_weight.setdefault(int(row["weight"]), []).append(row["term"])
-            self._terms = by_weight, [row["term"] for row in rows if row["is_negator"]]
+            self._terms = self.lexicon.where(F.col("term").isNotNull()).limit(INLINE_TERMS + 1).collect()
         return self._terms
 
     def score_tokens(self, toks: Column) -> Column:
@@ -65,7 +58,11 @@ class LexiconScorer:
         All weights are summed, then those of negated terms are taken off twice.  Only
         tokens that are terms get as far as a sum.
         """
-        by_weight, negators = self._read_terms()
+        by_weight: dict[int, list[str]] = {}
+        for row in self._first_terms():
+            if row["weight"]:
+                by_weight.setdefault(int(row["weight"]), []).append(row["term"])
+        negators = [row["term"] for row in self._first_terms() if row["is_negator"]]
         weighted = [t for ts in by_weight.values() for t in ts]
 
         def weight(t: Column) -> Column:
@@ -85,9 +82,37 @@ class LexiconScorer:
             score = score - 2 * total(F.filter(toks, is_negated))
         return F.when(F.size(toks) > 0, score).cast("int")
 
+    def text_scores(self, texts: DataFrame) -> DataFrame:
+        """``scored_text`` and ``joined_score`` of each distinct text with tokens, with the lexicon joined by word.
+
+        Only words and digests of texts move to the lexicon; words that are no terms end there.
+        """
+        lexicon = self.lexicon.where(F.col("term").isNotNull()).groupBy("term").agg(
+            F.max(F.when(F.col("weight") != 0, F.col("weight").cast("int"))).alias("weight"),
+            F.max("is_negator").alias("is_negator"),
+        )
+        weights = lexicon.where(F.col("weight").isNotNull()).select(F.col("term").alias("word"), "weight")
+        negators = lexicon.where("is_negator").select(F.col("term").alias("before"), F.lit(-1).alias("sign"))
+        texts = texts.toDF("scored_text").distinct().withColumn("words", tokens("scored_text")).where(F.size("words") > 0)
+        key = F.sha2("scored_text", 256).alias("text_key")
+        words = texts.select(key, "words", F.posexplode("words").alias("place", "word")).select(
+            "text_key", "word", F.get("words", F.col("place") - 1).alias("before")
+        )
+        counted = words.join(weights, "word").groupBy("text_key", "before").agg(F.sum("weight").alias("weight"))
+        signed = F.col("weight") * F.coalesce("sign", F.lit(1))
+        scores = counted.join(negators, "before", "left").groupBy("text_key").agg(F.sum(signed).alias("sum"))
+        return texts.select("scored_text", key).join(scores, "text_key", "left").select(
+            "scored_text", F.coalesce("sum", F.lit(0)).cast("int").alias("joined_score")
+        )
+
     def add_score(self, df: DataFrame, text: str = "reviewText", score_col: str = "score",
                   label_col: str = "predicted_sentiment") -> DataFrame:
         """Append the score and label of ``text`` to every row of ``df``."""
-        with_tokens = df.withColumn("_tokens", tokens(text))
-        scored = with_tokens.withColumn(score_col, self.score_tokens(F.col("_tokens"))).drop("_tokens")
+        if len(self._first_terms()) > INLINE_TERMS:
+            scores = self.text_scores(df.select(text))
+            joined = df.join(scores, df[text] == scores["scored_text"], "left").drop("scored_text")
+            scored = joined.withColumnRenamed("joined_score", score_col)
+        else:
+            with_tokens = df.withColumn("_tokens", tokens(text))
+            scored = with_tokens.withColumn(score_col, self.score_tokens(F.col("_tokens"))).drop("_tokens")
         return scored.withColumn(label_col, label_for_score(score_col))

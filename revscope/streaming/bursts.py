@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revscope.functions.columns import safe_ratio, utc_date
-from revscope.streaming.reviews import changes_sink, current_rows, review_stream, run_available
+from revscope.streaming.change_log import current_rows, keyed_sink
+from revscope.streaming.reviews import review_stream, run_available
 
 LEAST_REVIEWS = 5
 LEAST_RISE = 5
 DAYS_BEFORE = 90
+DAY_KEYS = ["asin", "day"]
 
 
 def watch_review_days(spark: SparkSession, landing: str, out_dir: str, checkpoint: str, fmt: str = "json",
@@ -29,11 +31,11 @@ def watch_review_days(spark: SparkSession, landing: str, out_dir: str, checkpoin
     reviews = reviews.select(
         "review_id", "asin", utc_date("unixReviewTime").alias("day"), "reviewerID", F.when(rated, F.col("overall")).alias("stars")
     ).dropDuplicates(["review_id"])
-    days = reviews.groupBy("asin", "day").agg(
+    days = reviews.groupBy(*DAY_KEYS).agg(
         F.count("*").alias("n"), F.sum("stars").alias("stars"), F.count("stars").alias("rated"),
         F.collect_set("reviewerID").alias("reviewers"),
     )
-    run_available(days.writeStream.outputMode("update").foreachBatch(changes_sink(out_dir)), checkpoint)
+    run_available(days.writeStream.outputMode("update").foreachBatch(keyed_sink(out_dir, DAY_KEYS)), checkpoint)
 
 
 def find_bursts(days: DataFrame) -> DataFrame:
@@ -65,7 +67,7 @@ def find_bursts(days: DataFrame) -> DataFrame:
 
 def current_bursts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The bursts among all reviews taken in so far."""
-    return find_bursts(current_rows(spark, out_dir, ["asin", "day"]))
+    return find_bursts(current_rows(spark, out_dir, DAY_KEYS))
 
 
 # Reference SQL (DuckDB, over the input tables as views) stating the result after the last review.

@@ -3,13 +3,9 @@
 Reviews land as files in a folder and are read as a stream with the declared
 schema.  Keyed results (per day, per product-month, per fact key, per label)
 are kept in Spark's state store with no watermark, so a row arriving however
-late still updates its group.  Each micro-batch writes the rows it changed to
-a new folder ``<out>/changes/batch_id=<n>/attempt=<id>`` and then a commit
-marker.  A batch replayed after a restart writes a new attempt; readers take
-one committed attempt per batch, so nothing is lost or counted twice and no
-file is ever overwritten.  The state store and the checkpoint carry
-everything else.  The current table is the newest row per key (merge on read,
-see ``current_rows``).
+late still updates its group.  The rows a micro-batch changed go to a change log
+that is folded into snapshots (``change_log``); the current table is the newest
+row per key.
 """
 
 from __future__ import annotations
@@ -25,6 +21,7 @@ from revscope.operators.ingest import INGEST_REVIEW_COLUMNS, review_issues
 from revscope.schemas import FACT_COLUMNS, REVIEW_SCHEMA
 from revscope.sources import versions
 from revscope.sources.tables import stage
+from revscope.streaming.change_log import apply_batch, committed_changes, current_rows, keyed_sink, write_changes
 
 
 def review_stream(spark: SparkSession, landing: str, fmt: str = "json",
@@ -51,43 +48,12 @@ def run_available(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def write_changes(df: DataFrame, out_dir: str, batch_id: int) -> None:
-    """Write one batch's rows as a new attempt folder, then its commit marker."""
-    attempt = versions.new_run_id()
-    versions.write_new(df, f"{out_dir}/changes/batch_id={batch_id}/attempt={attempt}")
-    marker = df.sparkSession.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string")
-    versions.write_new(marker.coalesce(1), f"{out_dir}/committed/{batch_id}-{attempt}")
-
-
-def committed_changes(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All committed batch rows, one attempt per batch, with their ``batch_id``."""
-    log = spark.read.parquet(f"{out_dir}/changes")
-    markers = spark.read.option("recursiveFileLookup", "true").parquet(f"{out_dir}/committed")
-    chosen = markers.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return log.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
-
-
-def current_rows(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
-    """The newest row per key over all committed batches."""
-    log = committed_changes(spark, out_dir)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_row"))
-    return newest.select(*keys, "_row.*")
-
-
 def stage_static(df: DataFrame, out_dir: str, name: str) -> DataFrame:
     """Stage a static side once per run, so micro-batches read files instead of
     recomputing it (and re-shuffling the catalogue) in every batch."""
     return stage(df, versions.version_path(out_dir, name, versions.new_run_id()))
 
 
-def changes_sink(out_dir: str):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_changes(batch, out_dir, batch_id)
-
-    return sink
-
-
 # -- ingest ------------------------------------------------------------------------------
 
 def streaming_ingest_reviews(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
@@ -112,8 +78,9 @@ def streaming_daily_reviews(spark: SparkSession, landing: str, out_dir: str, che
     per_day = reviews.groupBy(utc_date("unixReviewTime").alias("review_day")).agg(
         F.count(F.lit(1)).alias("n_reviews"), F.sum("overall").alias("s"), F.count("overall").alias("c")
     )
-    run_available(per_day.writeStream.outputMode("update").foreachBatch(changes_sink(out_dir)), checkpoint)
-    cur = current_rows(spark, out_dir, ["review_day"])
+    keys = ["review_day"]
+    run_available(per_day.writeStream.outputMode("update").foreachBatch(keyed_sink(out_dir, keys)), checkpoint)
+    cur = current_rows(spark, out_dir, keys)
     return cur.select("review_day", "n_reviews", safe_ratio("s", "c").alias("avg_stars"))
 
 
@@ -134,8 +101,9 @@ def streaming_monthly_reviews(spark: SparkSession, landing: str, products: DataF
         F.sum(F.col("overall") * k).alias("s"),
         F.sum(F.when(F.col("overall").isNotNull(), k)).alias("c"),
     )
-    run_available(per_month.writeStream.outputMode("update").foreachBatch(changes_sink(out_dir)), checkpoint)
-    cur = current_rows(spark, out_dir, ["asin", "review_month"])
+    keys = ["asin", "review_month"]
+    run_available(per_month.writeStream.outputMode("update").foreachBatch(keyed_sink(out_dir, keys)), checkpoint)
+    cur = current_rows(spark, out_dir, keys)
     return cur.select(
         "asin", "review_month", F.col("n").cast("long").alias("num_reviews"),
         round_half_up(safe_ratio("s", "c"), 2).alias("avg_stars"),
@@ -161,6 +129,7 @@ def streaming_review_sentiment(spark: SparkSession, landing: str, products: Data
     )
     brands = stage_static(cleaning.clean_products(products).select("asin", "brand"), out_dir, "brands")
     scorer = LexiconScorer(lexicon)
+    keys = ["asin", "brand", "reviewText"]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("asin", "reviewText", "_best.helpful", "_best.overall")
@@ -172,10 +141,10 @@ def streaming_review_sentiment(spark: SparkSession, landing: str, products: Data
             text_length("reviewText").alias("review_length"),
             "overall",
         )
-        write_changes(fact, out_dir, batch_id)
+        apply_batch(fact, out_dir, keys, batch_id)
 
     run_available(best.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
-    return current_rows(spark, out_dir, ["asin", "brand", "reviewText"]).select(*FACT_COLUMNS)
+    return current_rows(spark, out_dir, keys).select(*FACT_COLUMNS)
 
 
 def streaming_sentiment_counts(spark: SparkSession, fact_dir: str, out_dir: str, checkpoint: str,
@@ -196,5 +165,6 @@ def streaming_sentiment_counts(spark: SparkSession, fact_dir: str, out_dir: str,
     keyed = log.select("asin", "brand", F.sha2("reviewText", 256).alias("text_key"), "predicted_sentiment")
     firsts = keyed.dropDuplicates(["asin", "brand", "text_key"])
     counts = firsts.groupBy("predicted_sentiment").agg(F.count(F.lit(1)).alias("count"))
-    run_available(counts.writeStream.outputMode("update").foreachBatch(changes_sink(out_dir)), checkpoint)
-    return current_rows(spark, out_dir, ["predicted_sentiment"]).select("predicted_sentiment", "count")
+    keys = ["predicted_sentiment"]
+    run_available(counts.writeStream.outputMode("update").foreachBatch(keyed_sink(out_dir, keys)), checkpoint)
+    return current_rows(spark, out_dir, keys).select("predicted_sentiment", "count")

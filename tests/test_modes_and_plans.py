@@ -3,6 +3,7 @@ plans stay in the JVM and never form Cartesian products."""
 
 import pytest
 
+from revscope.functions import text
 from revscope.functions.text import LexiconScorer
 from revscope.operators import cleaning, sentiment
 from revscope.plans import jobs
@@ -80,17 +81,21 @@ def test_monthly_counts_sum_to_yearly(spark, odd_dir):
     assert _sorted(monthly) == _sorted(yearly)
 
 
-def test_large_lexicon_scores_like_a_small_one(spark, odd_dir):
+@pytest.mark.parametrize("n_unused", [1_000, 20_000, 600_000])
+def test_large_lexicon_scores_like_a_small_one(spark, odd_dir, n_unused):
     reviews = load_table(spark, odd_dir, "reviews").select("review_id", "reviewText").dropDuplicates(["review_id"])
     lexicon = load_table(spark, odd_dir, "sentiment_lexicon").select("term", "weight", "is_negator")
-    unused = spark.range(20_000).selectExpr("concat('0unused', id)", "3", "false")
+    unused = spark.range(n_unused).selectExpr("concat('0unused', id)", "3", "false")
     small = LexiconScorer(lexicon).add_score(reviews, "reviewText")
     large = LexiconScorer(lexicon.union(unused)).add_score(reviews, "reviewText")
     cols = ["review_id", "score", "predicted_sentiment"]
     assert _sorted(small.select(*cols)) == _sorted(large.select(*cols))
 
 
-def test_lexicon_rules(spark):
+@pytest.mark.parametrize("inlined", [True, False])
+def test_lexicon_rules(spark, monkeypatch, inlined):
+    if not inlined:
+        monkeypatch.setattr(text, "INLINE_TERMS", 1)
     lexicon = spark.createDataFrame([("good", 3, False), ("bad", -2, False), ("not", 0, True)],
                                     "term string, weight int, is_negator boolean")
     texts = ["Good", "not good", "NOT GOOD", "not not good", "bad, good", "nothing here", "", "  ...  ", None,

@@ -10,6 +10,7 @@ from revscope.operators import reports
 from revscope.plans import jobs
 from revscope.sources import files
 from revscope.sources.tables import load_table
+from revscope.streaming import change_log
 from revscope.streaming import reviews as streaming
 from tests.oracle import rows_of_spark
 
@@ -120,3 +121,73 @@ def test_daily_stream_is_independent_of_arrival_order(spark, odd_dir, order):
         utc_date("unixReviewTime").alias("review_day")).agg(
         F.count(F.lit(1)).alias("n_reviews"), F.avg("overall").alias("avg_stars"))
     assert _sorted(got) == _sorted(want)
+
+
+def _state(spark, out):
+    return {r.day: r.n for r in change_log.current_rows(spark, out, ["day"]).collect()}
+
+
+def _batch(spark, number):
+    """Every batch has a day of its own, the null day, and one of three days that keep changing."""
+    rows = [(f"own-{number}", number), (None, number), (f"shared-{number % 3}", number)]
+    return spark.createDataFrame(rows, "day string, n long")
+
+
+def test_many_batches_are_one_snapshot_and_later_changes(spark):
+    out = tempfile.mkdtemp(prefix="revscope-out-")
+    want = {}
+    for number in range(23):
+        change_log.apply_batch(_batch(spark, number), out, ["day"], number, fold_after=5)
+        want |= {f"own-{number}": number, None: number, f"shared-{number % 3}": number}
+    assert _state(spark, out) == want
+    through, folder = change_log.newest_snapshot(spark, out)
+    assert through == 19
+    opened = change_log.current_rows(spark, out, ["day"]).inputFiles()
+    assert any(folder in name for name in opened)
+    later = change_log.committed_changes(spark, out, through)
+    assert {r.batch_id for r in later.select("batch_id").distinct().collect()} == {20, 21, 22}
+    assert "PartitionFilters: [isnotnull(batch_id" in later._jdf.queryExecution().toString()
+
+
+def test_a_stopped_fold_loses_and_repeats_nothing(spark, monkeypatch):
+    out = tempfile.mkdtemp(prefix="revscope-out-")
+    for number in range(3):
+        change_log.apply_batch(_batch(spark, number), out, ["day"], number, fold_after=3)
+    assert change_log.newest_snapshot(spark, out)[0] == 2
+    for number in range(3, 5):
+        change_log.apply_batch(_batch(spark, number), out, ["day"], number, fold_after=3)
+    before = _state(spark, out)
+
+    mark = change_log._mark
+
+    def stop_before_the_snapshot_counts(session, folder, attempt):
+        if "/folded/" in folder:
+            raise RuntimeError("stopped")
+        mark(session, folder, attempt)
+
+    monkeypatch.setattr(change_log, "_mark", stop_before_the_snapshot_counts)
+    with pytest.raises(RuntimeError, match="stopped"):
+        change_log.apply_batch(_batch(spark, 5), out, ["day"], 5, fold_after=3)
+    monkeypatch.undo()
+    want = before | {"own-5": 5, None: 5, "shared-2": 5}
+    assert change_log.newest_snapshot(spark, out)[0] == 2
+    assert _state(spark, out) == want
+    # The stream replays the batch it had not finished.
+    change_log.apply_batch(_batch(spark, 5), out, ["day"], 5, fold_after=3)
+    assert change_log.newest_snapshot(spark, out)[0] == 5
+    assert _state(spark, out) == want
+    # A batch may also be replayed after its fold had ended.
+    change_log.apply_batch(_batch(spark, 5), out, ["day"], 5, fold_after=3)
+    assert _state(spark, out) == want
+
+
+def test_stream_folds_its_table_between_batches(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(change_log.keyed_sink, "__defaults__", (2,))
+    reviews = load_table(spark, odd_dir, "reviews")
+    landing = tempfile.mkdtemp(prefix="revscope-landing-")
+    files.write_json_lines(reviews.repartition(5), os.path.join(landing, "all"))
+    out, ckpt = tempfile.mkdtemp(prefix="revscope-out-"), tempfile.mkdtemp(prefix="revscope-ckpt-")
+    products = load_table(spark, odd_dir, "products")
+    got = streaming.streaming_monthly_reviews(spark, f"{landing}/*", products, out, ckpt, files_per_batch=1)
+    assert change_log.newest_snapshot(spark, out)[0] == 3
+    assert _sorted(got) == _sorted(reports.period_reviews(products, reviews, "month"))
