@@ -7,7 +7,9 @@ reported probability is averaged over its square-root word count, so that long
 texts do not all read as certain.
 
 Word counts come from a bounded sample (``per_language`` labelled texts of each
-language); whole texts are predicted.  Defined cases: a text that is null or has
+language), of which every word and run that occurs twice is kept, however many
+languages there are.  A word is a letter with the letters and combining marks after
+it.  Whole texts are predicted.  Defined cases: a text that is null or has
 no letter is ``und`` with score 0; ties go to the alphabetically first language;
 texts without a language do not train; without any training text all is ``und``;
 repeated ids are predicted separately; only the columns named are read.
@@ -16,7 +18,6 @@ repeated ids are predicted separately; only the columns named are read.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,23 +28,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revscope.llm.sampling import stratified_sample
+from revscope.sources.tables import run_dir, stage
 
 PER_LANGUAGE = 1000
-KNOWN_WORDS = 50_000
-KNOWN_RUNS = 200_000
 LONGEST_RUN = 5
 CACHED_WORDS = 300_000
 UNKNOWN = "und"
-WORD = regex.compile(r"\p{L}+")
+WORD_PATTERN = r"\p{L}[\p{L}\p{M}]*"
+WORD = regex.compile(WORD_PATTERN)
+
+
+@dataclass(frozen=True)
+class FrequencyTable:
+    """Smoothed log-frequencies per language; an entry stores only the languages that have it."""
+
+    place: dict[str, int]
+    start: np.ndarray
+    language: np.ndarray
+    value: np.ndarray
+    unseen: np.ndarray
+
+    @classmethod
+    def of_counts(cls, entries: pa.Array, language: np.ndarray, n: np.ndarray, n_languages: int) -> FrequencyTable:
+        """The table of all entries counted more than once, from one count per entry and language."""
+        coded = entries.dictionary_encode()
+        codes = coded.indices.to_numpy()
+        repeated = np.bincount(codes, n, len(coded.dictionary)) > 1
+        rows = np.nonzero(repeated[codes])[0]
+        rows = rows[np.argsort(codes[rows], kind="stable")]
+        _, start = np.unique(codes[rows], return_index=True)
+        totals = np.bincount(language[rows], n[rows], n_languages) + 0.5 * (len(start) + 1)
+        names = coded.dictionary.filter(pa.array(repeated)).to_pylist()
+        value = np.log((n[rows] + 0.5) / totals[language[rows]])
+        return cls(
+            {name: i for i, name in enumerate(names)}, np.append(start, len(rows)), language[rows], value,
+            np.log(0.5 / totals),
+        )
+
+    def get(self, entry: str) -> np.ndarray | None:
+        """Log-frequency of the entry in every language, if the table has it."""
+        i = self.place.get(entry)
+        if i is None:
+            return None
+        row, own = self.unseen.copy(), slice(self.start[i], self.start[i + 1])
+        row[self.language[own]] = self.value[own]
+        return row
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log-frequencies per language (in the order of ``languages``) of words and character runs."""
+    """Log-frequencies, with languages numbered as in ``languages``, of words and of runs by length."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    runs: dict[str, np.ndarray]
+    words: FrequencyTable
+    runs: dict[int, FrequencyTable]
 
 
 def _runs(word: str, length: int) -> list[str]:
@@ -51,11 +89,13 @@ def _runs(word: str, length: int) -> list[str]:
     return [padded[i : i + length] for i in range(len(padded) - length + 1)]
 
 
-def _log_table(counts: dict[str, np.ndarray], keep: int) -> dict[str, np.ndarray]:
-    """The ``keep`` most frequent entries as smoothed log-frequencies per language."""
-    top = sorted(counts, key=lambda k: (-counts[k].sum(), k))[:keep]
-    totals = sum(counts.values()) + 0.5 * (len(counts) + 1)
-    return {k: np.log((counts[k] + 0.5) / totals) for k in top}
+def _run_counts(words: DataFrame, length: int) -> DataFrame:
+    """How often each language has each run of ``length`` characters, word edges included."""
+    padded = F.concat(F.lit(" "), "entry", F.lit(" "))
+    last = F.char_length(padded) - length + 1
+    runs = F.transform(F.sequence(F.lit(1), last), lambda i: F.substring(padded, i, F.lit(length)))
+    found = words.filter(last >= 1).select("lang", "n", F.explode(runs).alias("entry"))
+    return found.groupBy("lang", "entry").agg(F.sum("n").alias("n")).withColumn("length", F.lit(length))
 
 
 def fit_language_model(
@@ -65,26 +105,23 @@ def fit_language_model(
     usable = texts.select(
         F.col(lang_col).alias("lang"), F.col(key_col).alias("key"), F.col(text_col).alias("text")
     ).dropna()
-    words = stratified_sample(usable, "lang", "key", per_language).select(
-        "lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word")
-    )
-    rows = words.groupBy("lang", "word").agg(F.count("*").alias("n")).collect()
-    languages = sorted({r["lang"] for r in rows})
-    place = {lang: i for i, lang in enumerate(languages)}
-    empty = lambda: np.zeros(len(languages))
-    by_word: dict[str, np.ndarray] = defaultdict(empty)
-    for row in rows:
-        by_word[row["word"]][place[row["lang"]]] += row["n"]
-    by_run: list[dict[str, np.ndarray]] = [defaultdict(empty) for _ in range(LONGEST_RUN)]
-    for word, counts in by_word.items():
-        for length in range(1, LONGEST_RUN + 1):
-            for run in _runs(word, length):
-                by_run[length - 1][run] += counts
-    runs: dict[str, np.ndarray] = {}
-    for counted in by_run:
-        runs |= _log_table({r: c for r, c in counted.items() if c.sum() > 1}, KNOWN_RUNS // LONGEST_RUN)
-    repeated = {w: c for w, c in by_word.items() if c.sum() > 1}
-    return LanguageModel(languages, _log_table(repeated, KNOWN_WORDS), runs)
+    found = F.regexp_extract_all(F.lower("text"), F.lit(f"({WORD_PATTERN})"))
+    words = stratified_sample(usable, "lang", "key", per_language).select("lang", F.explode(found).alias("entry"))
+    words = words.groupBy("lang", "entry").agg(F.count("*").alias("n")).withColumn("length", F.lit(0))
+    words = stage(words, run_dir(texts.sparkSession, "language-words"))
+    counts = words
+    for length in range(1, LONGEST_RUN + 1):
+        counts = counts.unionByName(_run_counts(words, length))
+    counted = counts.toArrow().combine_chunks()
+    languages = sorted(counted["lang"].unique().to_pylist())
+    number = {lang: i for i, lang in enumerate(languages)}
+    tables = []
+    for length in range(LONGEST_RUN + 1):
+        part = counted.filter(pa.array(counted["length"].to_numpy() == length, pa.bool_())).combine_chunks()
+        language = np.array([number[lang] for lang in part["lang"].to_pylist()], dtype=np.int64)
+        entries = pa.array(part["entry"].to_pylist(), pa.string())
+        tables.append(FrequencyTable.of_counts(entries, language, part["n"].to_numpy(), len(languages)))
+    return LanguageModel(languages, tables[0], dict(enumerate(tables[1:], 1)))
 
 
 class _WordEvidence(dict):
@@ -102,7 +139,7 @@ class _WordEvidence(dict):
         for length in range(LONGEST_RUN, 0, -1):
             if evidence is not None:
                 break
-            known = [row for r in _runs(low, length) if (row := self.model.runs.get(r)) is not None]
+            known = [row for r in _runs(low, length) if (row := self.model.runs[length].get(r)) is not None]
             if known:
                 evidence = sum(known) / len(known)
         if evidence is None:

@@ -6,7 +6,7 @@ columns whose names the operators use themselves.
 
 import hashlib
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -216,6 +216,43 @@ def test_languages_by_words_and_character_runs(spark, nothing):
     assert language.predict(untrained, ["the"]) == (["und"], [0.0])
 
 
+def test_every_language_keeps_its_words(spark):
+    # Made-up languages of 2,000 words each, spelt alike, so that only whole words tell them apart.
+    def word(lang, i):
+        return "".join("abcdefghij"[int(d)] for d in f"{(lang + 40 * i) * 7919 % 100_003:06d}")
+
+    rows = [(f"l{lang:02d}", " ".join(word(lang, i) for i in range(2000))) for lang in range(40) for _ in range(2)]
+    texts = spark.createDataFrame(rows, "lang string, text string").withColumn("k", F.monotonically_increasing_id())
+    model = language.fit_language_model(texts, "lang", "k")
+    asked = [" ".join(word(lang, i) for i in range(1990, 2000)) for lang in range(40)]
+    assert language.predict(model, asked)[0] == [f"l{lang:02d}" for lang in range(40)]
+
+
+def test_combining_marks_belong_to_words(spark):
+    assert language.WORD.findall("हिन्दी, தமிழ் e\u0301te\u0301 \u0301 12") == ["हिन्दी", "தமிழ்", "e\u0301te\u0301"]
+    rows = [(i, t, lang) for i in range(3) for t, lang in (("हिन्दी में", "hi"), ("मराठी मध्ये", "mr"))]
+    model = language.fit_language_model(spark.createDataFrame(rows, "k long, text string, lang string"), "lang", "k")
+    assert language.predict(model, ["में", "मध्ये", "\u0301"])[0] == ["hi", "mr", "und"]
+
+
+def test_language_tables_equal_a_direct_count(spark):
+    rows = [(1, "aba ab aba", "x"), (2, "ab b", "y"), (3, "Aba é", "y"), (4, "", "x"), (5, None, "y"), (6, "ab", None)]
+    model = language.fit_language_model(spark.createDataFrame(rows, "k long, text string, lang string"), "lang", "k")
+    words = {"x": ["aba", "ab", "aba"], "y": ["ab", "b", "aba", "é"]}
+    for length in range(language.LONGEST_RUN + 1):
+        found = {
+            lang: Counter(r for w in own for r in ([f" {w} "[i:i + length] for i in range(len(w) + 3 - length)] if length else [w]))
+            for lang, own in words.items()
+        }
+        table = model.runs[length] if length else model.words
+        kept = [e for e in found["x"] | found["y"] if found["x"][e] + found["y"][e] > 1]
+        assert set(table.place) == set(kept)
+        totals = [sum(found[lang][e] for e in kept) + 0.5 * (len(kept) + 1) for lang in ("x", "y")]
+        for e in kept:
+            want = [np.log((found[lang][e] + 0.5) / total) for lang, total in zip(("x", "y"), totals)]
+            assert np.allclose(table.get(e), want)
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("plain  text", "plain text"), ("<p>a<p>b", "a\n\nb"), ("a<br>b</i>", "a\nb"),
     ("<ul><li>a<li>b<ol start=3><li>c</ul>d", "- a\n- b\n\n  3. c\n\nd"),
