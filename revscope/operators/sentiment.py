@@ -85,23 +85,25 @@ def review_sentiment(clean_reviews_df: DataFrame, clean_products_df: DataFrame,
 def weighted_sentiment(clean_reviews_df: DataFrame, clean_products_df: DataFrame, weights: DataFrame) -> DataFrame:
     """Cleaned reviews with brand, labelled by the summed weights of their words and word pairs.
 
-    Each distinct feature of a text counts once.  Only features and review ids are
-    shuffled; a frequent word is one row of the weight table for Spark to
-    broadcast, or a skewed key for it to split.
+    Each distinct feature of a text counts once, and each distinct text is scored once,
+    under its digest: delivered reviews may have no id.  A frequent word is one row of
+    the weight table for Spark to broadcast, or a skewed key for it to split.
     """
-    reviews = clean_reviews_df.select("review_id", "asin", "reviewText", "overall")
-    words = reviews.select("review_id", tokens("reviewText").alias("words")).where(F.size("words") > 0)
+    text_key = F.sha2("reviewText", 256).alias("text_key")
+    reviews = clean_reviews_df.select(text_key, "asin", "reviewText", "overall")
+    texts = clean_reviews_df.select("reviewText").distinct()
+    words = texts.select(text_key, tokens("reviewText").alias("words")).where(F.size("words") > 0)
     n = F.size("words") - 1
     pairs = F.zip_with(
         F.slice("words", F.lit(1), n), F.slice("words", F.lit(2), n), lambda one, two: F.concat_ws(" ", one, two)
     )
-    features = words.select("review_id", F.explode(F.array_distinct(F.concat("words", pairs))).alias("feature"))
+    features = words.select("text_key", F.explode(F.array_distinct(F.concat("words", pairs))).alias("feature"))
     scores = (
         features.join(weights.select("feature", "weight"), "feature", "left")
-        .groupBy("review_id")
+        .groupBy("text_key")
         .agg(F.coalesce(F.sum("weight"), F.lit(0)).cast("long").alias("score"))
     )
-    labelled = reviews.join(scores, "review_id", "left").join(clean_products_df.select("asin", "brand"), "asin")
+    labelled = reviews.join(scores, "text_key", "left").join(clean_products_df.select("asin", "brand"), "asin")
     return labelled.select(
         "asin", "brand", "reviewText", F.col("overall").cast("double").alias("overall"), "score",
         label_for_score("score").alias("predicted_sentiment"),

@@ -66,3 +66,17 @@ def test_delivered_weights_count_each_feature_once(spark):
         "Good good good": (3, "positive"), "not good": (-3, "negative"), "...": (None, "Unknown"),
         "plain words": (0, "positive"), "bad good": (0, "positive"),
     }
+
+
+def test_weighted_sentiment_needs_no_review_ids(spark):
+    # Invented texts and weights.
+    reviews = spark.createDataFrame(
+        [(None, "A", "good phone", 5.0), (None, "A", "bad phone", 1.0), (None, "B", "good phone", 4.0), (None, "B", "", 3.0)],
+        "review_id long, asin string, reviewText string, overall double",
+    )
+    products = spark.createDataFrame([("A", "one"), ("B", "two")], "asin string, brand string")
+    weights = spark.createDataFrame([("good", 2), ("bad", -3), ("bad phone", -1)], "feature string, weight int")
+    rows = sentiment.weighted_sentiment(reviews, products, weights).collect()
+    assert {(r.asin, r.reviewText): r.score for r in rows} == {
+        ("A", "good phone"): 2, ("A", "bad phone"): -4, ("B", "good phone"): 2, ("B", ""): None,
+    }
