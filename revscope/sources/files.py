@@ -26,6 +26,8 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# A file whose fields may hold line breaks is read by a single task, so files are kept short.
+CSV_ROWS_PER_FILE = 50_000
 CSV_READ_OPTIONS = {
     "header": "true",
     "multiLine": "true",
@@ -60,8 +62,9 @@ def select_by_header(df: DataFrame, names: list[str]) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """A CSV folder with a header at the new path ``path``."""
-    df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
+    """A CSV folder at the new path ``path``; every file has a header and at most ``CSV_ROWS_PER_FILE`` rows."""
+    writer = df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS)
+    writer.option("maxRecordsPerFile", CSV_ROWS_PER_FILE).csv(path)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -29,3 +29,10 @@ def test_second_run_replaces_the_first(spark, odd_dir):
     assert {k: v for k, v in got.items() if k != "df_price_rating"} == {k: v for k, v in want.items() if k != "df_price_rating"}
     read = publish.query_published(spark, root, "SELECT count(*) AS n FROM review_sentiment").first()["n"]
     assert read == want["review_sentiment"]
+
+
+def test_a_large_export_has_no_long_file(spark):
+    path = run_dir(spark, "test-long")
+    files.write_csv(spark.range(120_000).coalesce(1), path)
+    rows = [r["count"] for r in files.read_csv_text(spark, path).groupBy(F.input_file_name()).count().collect()]
+    assert sum(rows) == 120_000 and max(rows) <= 50_000
