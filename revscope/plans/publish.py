@@ -31,7 +31,7 @@ from revscope.operators.reports import (
     YEARLY_REVIEWS_SQL,
 )
 from revscope.schemas import FACT_COLUMNS
-from revscope.sources.tables import load_table, run_dir, stage
+from revscope.sources.tables import load_table, run_dir, sent_if_few, stage
 from revscope.sources.versions import new_run_id, write_new
 
 # Published tables, in publishing order, with what each helps to judge.
@@ -180,6 +180,7 @@ def newest_rows(spark: SparkSession, path: str, changes: list[str], keys: list[s
     later = spark.read.parquet(*changes)
     newest = later.groupBy(*keys).agg(F.max_by(F.struct(*later.columns), "delivery").alias("row")).select("row.*")
     replaced = later.where("replaces").select(*keys).distinct()
+    replaced = sent_if_few(replaced, later.where("replaces").count())
     same = reduce(lambda one, two: one & two, (snapshot[k].eqNullSafe(replaced[k]) for k in keys))
     return snapshot.join(replaced, same, "left_anti").unionByName(newest)
 

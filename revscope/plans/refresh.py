@@ -35,7 +35,7 @@ from revscope.operators import cleaning, reports, sentiment
 from revscope.plans.publish import (
     CHANGED_TABLE_KEYS, PUBLISHED_TABLES, latest_manifest, newest_rows, read_manifests, write_manifest,
 )
-from revscope.sources.tables import load_table
+from revscope.sources.tables import load_table, sent_if_few
 from revscope.sources.versions import new_run_id, version_path, write_new
 
 MAX_CHANGES = 10
@@ -44,6 +44,8 @@ SAME = 1e-9
 
 # Sums that deliveries add to, by key and measures.
 PERIOD_SUMS, FACT_SUMS = "_review_sums", "_fact_sums"
+# Scored rows of a delivery, before they are compared with those held.
+SCORED = "_scored"
 SUMS = {
     PERIOD_SUMS: (["asin", "period"], ["n", "s", "c"]),
     FACT_SUMS: (
@@ -178,12 +180,13 @@ def _fact_changes(incoming: DataFrame, held: DataFrame | None) -> DataFrame:
     Texts are matched by their SHA-256, so the stored texts are neither read nor moved.
     """
     keys = CHANGED_TABLE_KEYS["review_sentiment"]
-    incoming = incoming.withColumn("text_key", F.sha2("reviewText", 256))
     measures = {"old_id": "review_id", "old_votes": "vote_count", "old_overall": "overall"}
     if held is None:
         empty = [F.lit(None).cast(incoming.schema[c].dataType).alias(old) for old, c in measures.items()]
         return incoming.select("*", *empty).withColumn("replaces", F.lit(False))
     held = held.select(*keys, *(F.col(c).alias(old) for old, c in measures.items()))
+    # Of the rows held, only those that the delivery brings again take part in the join.
+    held = held.join(sent_if_few(incoming.select(*keys), incoming.count()), keys, "left_semi")
     found = incoming.join(held, keys, "left").where("old_id is null or review_id < old_id")
     return found.withColumn("replaces", F.col("old_id").isNotNull())
 
@@ -253,7 +256,11 @@ def _apply(delivery: _Delivery, base_dir: str, delivered: DataFrame) -> None:
     clean = cleaning.clean_reviews(delivered, cleaning.FACT_INPUT_COLUMNS)
     scorer = LexiconScorer(load_table(spark, base_dir, "sentiment_lexicon"))
     incoming = sentiment.review_sentiment(clean, catalogue, scorer, extra=("review_id",))
-    changes = _fact_changes(incoming, delivery.current("review_sentiment"))
+    incoming = incoming.withColumn("text_key", F.unhex(F.sha2("reviewText", 256)))
+    held = delivery.current("review_sentiment")
+    if held is not None:
+        incoming = delivery.write(SCORED, incoming)
+    changes = _fact_changes(incoming, held)
     changes = delivery.add_changes("review_sentiment", changes, _count_fact_changes)
 
     fact_sums = delivery.add_sums(FACT_SUMS, _fact_sums(changes))

@@ -1,5 +1,7 @@
 """Small hand-made input tables with known results (all rows invented for the tests)."""
 
+from contextlib import contextmanager
+
 from pyspark.sql import functions as F
 
 REVIEW_SCHEMA = "review_id bigint, asin string, overall double, helpful array<bigint>, reviewText string, " \
@@ -46,3 +48,19 @@ def golden(spark):
         spark.createDataFrame(GOLDEN_PRODUCTS, PRODUCT_SCHEMA),
         spark.createDataFrame(GOLDEN_FEED, FEED_SCHEMA),
     )
+
+
+@contextmanager
+def large_tables(spark):
+    """Joins are planned as for tables too large to be sent to every task."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def physical_plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from revscope.plans import publish, refresh
 from revscope.sources.tables import load_table, run_dir
+from tests.fixtures import large_tables, physical_plan
 
 
 def contents(spark, root):
@@ -45,3 +46,18 @@ def test_a_stop_loses_and_repeats_nothing(spark, small_dir, monkeypatch):
     assert sorted(refresh.delivery_report(spark, root).collect()) == report
     reviews_in_sql = publish.query_published(spark, root, "select count(*) from review_sentiment").first()[0]
     assert reviews_in_sql == len(second["review_sentiment"])
+
+
+def test_replacing_few_rows_leaves_the_snapshot_in_place(spark, monkeypatch):
+    keys, columns = ["asin", "review_month"], "asin string, review_month string, num_reviews long, delivery int, replaces boolean"
+    snapshot, change = run_dir(spark, "snapshot"), run_dir(spark, "change")
+    spark.createDataFrame([("a", "2015-01", 1, 1, False), ("b", "2015-01", 1, 1, False)], columns).write.parquet(snapshot)
+    spark.createDataFrame([("a", "2015-01", 2, 2, True)], columns).write.parquet(change)
+    with large_tables(spark):
+        rows = publish.newest_rows(spark, snapshot, [change], keys)
+        assert "SortMergeJoin" not in physical_plan(rows)
+        assert sorted((r.asin, r.num_reviews) for r in rows.collect()) == [("a", 2), ("b", 1)]
+        monkeypatch.setattr("revscope.sources.tables.SENT_ROWS", 0)
+        rows = publish.newest_rows(spark, snapshot, [change], keys)
+        assert "SortMergeJoin" in physical_plan(rows)
+        assert sorted((r.asin, r.num_reviews) for r in rows.collect()) == [("a", 2), ("b", 1)]
