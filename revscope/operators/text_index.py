@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from revscope.operators.cleaning import CLEAN_REVIEWS_CTE
 from revscope.operators.explore import contains_pattern
-from revscope.sources.tables import stage
+from revscope.sources.tables import sent_if_few, stage
 
 SEQUENCE = 3
 TEXTS_PER_WORD = 64
@@ -115,8 +115,8 @@ def build_text_index(texts: DataFrame, root: str, text: str = "reviewText") -> N
     word, bit = _word_and_bit()
     found = texts.select(word.alias("word"), bit.alias("bit"), F.explode(F.array_distinct(sequences)).alias("sequence"))
     index = found.groupBy("sequence", "word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
-    # In order of the sequences, so that a search skips the files without its own.
-    index = index.repartitionByRange("sequence", "word").sortWithinPartitions("sequence", "word")
+    # In order of the sequences within each file, so that a search skips the pages without its own.
+    index = index.sortWithinPartitions("sequence", "word")
     index.write.mode("errorifexists").parquet(f"{root}/index")
 
 
@@ -144,8 +144,10 @@ def search_patterns(spark: SparkSession, root: str, patterns: list[str], text: s
         F.map_from_entries(F.collect_list(entry)).alias("candidates")
     )
     word, bit = _word_and_bit()
-    texts = spark.read.parquet(f"{root}/texts").withColumn("word", word)
-    texts = texts.join(candidates, "word", "inner" if len(needed) == len(patterns) else "left")
+    texts = spark.read.parquet(f"{root}/texts")
+    # The candidates take about 3 bytes a text, so the texts stay in place.
+    candidates = sent_if_few(candidates, texts.count() // TEXTS_PER_WORD)
+    texts = texts.withColumn("word", word).join(candidates, "word", "inner" if len(needed) == len(patterns) else "left")
 
     def match(number: int, pattern: str) -> Column:
         matches = contains_pattern(text, pattern)

@@ -12,6 +12,7 @@ from revscope.operators import change_points, cleaning, fair_ranking, month_summ
 from revscope.plans import jobs
 from revscope.sources.tables import load_table, run_dir
 from revscope.streaming import bursts
+from tests.fixtures import large_tables, physical_plan
 
 DAY = 86400
 START = 1_400_000_000 // DAY
@@ -204,3 +205,17 @@ def test_bursts_follow_late_reviews_and_restarts(spark):
     assert arrive([row(*d) for d in days[:3]] + [row(*days[4])]) == [(5, 4, 2, 2)]
     assert arrive([row(20, 63)]) == [(6, 4, 2, 3)]
     assert arrive([row(100 + i, 20) for i in range(40)]) == [(40, 4, 1, 0)]
+
+
+def test_a_search_leaves_the_texts_in_place(spark, monkeypatch):
+    texts = spark.createDataFrame(list(enumerate(TEXTS)), "review_id long, reviewText string")
+    root = run_dir(spark, "index")
+    text_index.build_text_index(texts, root)
+    with large_tables(spark):
+        found = text_index.search_patterns(spark, root, ["refund", "é"])
+        assert "SortMergeJoin" not in physical_plan(found)
+        rows = sorted((r.pattern, r.review_id) for r in found.collect())
+        monkeypatch.setattr("revscope.sources.tables.SENT_ROWS", -1)
+        found = text_index.search_patterns(spark, root, ["refund", "é"])
+        assert "SortMergeJoin" in physical_plan(found)
+        assert rows == sorted((r.pattern, r.review_id) for r in found.collect()) == [("refund", 13)]
