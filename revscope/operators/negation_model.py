@@ -16,7 +16,7 @@ from revscope.functions.columns import NEGATIVE, POSITIVE, safe_ratio
 from revscope.functions.text import TOKEN_PATTERN, tokens
 from revscope.operators.cleaning import CLEAN_REVIEWS_CTE
 from revscope.operators.model import is_held_out, star_labels
-from revscope.sources.tables import stage
+from revscope.sources.tables import run_dir, stage
 
 LEAST_INFORMATION = 0.0001
 ZERO = 1e-9
@@ -32,17 +32,14 @@ def read_negators(lexicon: DataFrame) -> list[str]:
 
 def negation_features(text: str, negators: list[str]) -> Column:
     """Distinct words of a text; a word after a negator in the same clause is marked as negated."""
-    letter = TOKEN_PATTERN.rstrip("+")
-    words = "|".join(rf"\Q{n}\E" for n in negators) or r"(?!)"
-    after_negator = rf"(?<=(?<!{letter})(?:{words}))(?!{letter})"
 
-    def clause_features(clause: Column) -> Column:
-        parts = F.split(clause, after_negator, 2)
-        negated = F.transform(tokens(F.coalesce(F.get(parts, F.lit(1)), F.lit(""))), lambda w: F.concat(F.lit(NEGATED), w))
-        return F.concat(tokens(F.get(parts, F.lit(0))), negated)
+    def clause_features(words: Column) -> Column:
+        first = F.array_position(F.transform(words, lambda w: w.isin(*negators)), True)
+        negated = F.transform(F.slice(words, first + 1, F.size(words)), lambda w: F.concat(F.lit(NEGATED), w))
+        return F.when(first > 0, F.concat(F.slice(words, F.lit(1), first), negated)).otherwise(words)
 
-    clauses = F.split(F.lower(F.col(text)), CLAUSE_END)
-    return F.array_distinct(F.flatten(F.transform(clauses, clause_features)))
+    words = F.transform(F.split(F.lower(F.col(text)), CLAUSE_END), tokens)
+    return F.array_distinct(F.flatten(F.transform(words, clause_features) if negators else words))
 
 
 def _information(cells: list[tuple[Column, Column, Column]], total: Column) -> Column:
@@ -95,6 +92,8 @@ def train_and_score_held_out(clean_reviews_df: DataFrame, lexicon: DataFrame, mo
     ``model_path``, and score the held-out rows with the saved model."""
     negators = read_negators(lexicon)
     labelled = star_labels(clean_reviews_df).select("review_id", "reviewText", "label")
+    # Training and scoring read the labelled texts several times; they are cleaned once.
+    labelled = stage(labelled, run_dir(labelled.sparkSession, "labelled-reviews"))
     model = stage(train_negation_model(labelled.where(~is_held_out()), negators), model_path)
     held_out = labelled.where(is_held_out())
     scored = score_texts(held_out, model, negators)

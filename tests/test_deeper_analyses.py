@@ -219,3 +219,7 @@ def test_a_search_leaves_the_texts_in_place(spark, monkeypatch):
         found = text_index.search_patterns(spark, root, ["refund", "é"])
         assert "SortMergeJoin" in physical_plan(found)
         assert rows == sorted((r.pattern, r.review_id) for r in found.collect()) == [("refund", 13)]
+
+
+def test_negation_model_cleans_reviews_once(spark, odd_dir):
+    assert not [f for f in jobs.train_negation_sentiment(spark, odd_dir).inputFiles() if "/reviews.parquet" in f]
