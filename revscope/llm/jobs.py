@@ -90,6 +90,7 @@ def text_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = ngram_quality.fit_ngram_model(match_ids(docs.select("doc_id", "text"), "doc_id", training, "left_semi"))
     scored = ngram_quality.perplexities(docs, model).withColumnRenamed("id", "doc_id")
     scored = stage(scored, run_dir(spark, "perplexities"))
+    model.release()
     limits = good.filter(fold_of(F.col("doc_id")) == 2).withColumn("sets_limit", F.lit(True))
     scored = (
         docs.select("doc_id", "lang").join(scored, "doc_id").join(limits, "doc_id", "left")

@@ -6,6 +6,7 @@ columns whose names the operators use themselves.
 
 import hashlib
 import os
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -345,6 +346,43 @@ def test_perplexity_does_not_depend_on_how_bigrams_travel(spark, monkeypatch):
         assert joined[key] == (tokens, pytest.approx(perplexity))
 
 
+def test_perplexity_equals_a_plain_calculation(spark):
+    words = "the cat sat on a mat while one dog ran far over that old hill".split()
+    texts = [[words[(i * k + k // 3) % len(words)] for k in range(12)] for i in range(30)]
+    counts = Counter(pair for t in texts for pair in zip(["", *t], [*t, ""]))
+    cuts = ngram_quality._discounts(Counter(counts.values()))
+
+    def chance(first, second):
+        after = {b: n for (a, b), n in counts.items() if a == first}
+        backoff = sum(cuts[min(n, 3) - 1] for n in after.values()) / sum(after.values()) if after else 1
+        kinds = sum(b == second for _, b in counts)
+        follow = (kinds - 0.5 if kinds else 0.5 / ngram_quality.UNKNOWN_PER_KNOWN) / len(counts)
+        n = after.get(second, 0)
+        return (n - cuts[min(n, 3) - 1] if n else 0) / max(sum(after.values()), 1) + backoff * follow
+
+    model = ngram_quality.fit_ngram_model(spark.createDataFrame([(" ".join(t),) for t in texts], "text string"))
+    new = [*texts, "the new dog sat on that hill".split(), "old old old old mat".split()]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(new)], "doc_id long, text string")
+    found = {r.id: r.perplexity for r in ngram_quality.perplexities(docs, model).collect()}
+    for i, t in enumerate(new):
+        logs = [np.log(chance(*pair)) for pair in zip(["", *t], [*t, ""])]
+        assert found[i] == pytest.approx(np.exp(-np.mean(logs)))
+    model.release()
+
+
+def test_looked_up_words_travel_in_few_bytes(spark):
+    # Made-up words, each in one trusted text only.
+    texts = spark.range(400).selectExpr("id doc_id", "concat_ws(' ', transform(sequence(1, 200), k -> "
+                                        "translate(cast(id * 200 + k as string), '0123456789', 'abcdefghij'))) text")
+    model = ngram_quality.fit_ngram_model(texts)
+    rows = ngram_quality.document_blocks(texts.coalesce(1), model).filter("keys is not null").collect()
+    keys = np.concatenate([ngram_quality.unpacked(r["keys"]) for r in rows])
+    assert len(keys) > 400 * 200 and len(rows) <= model.shards
+    sent = sum(len(zlib.compress(r["keys"] + r["values"], 1)) for r in rows)
+    assert sent < 9 * len(keys)
+    model.release()
+
+
 @pytest.mark.parametrize("kind", ["long", "int", "string"])
 def test_rows_are_matched_by_id(spark, kind):
     keys = [None, None, 0, 1, -1, 7, 8, 8, 32767, 32768, 32769, -32768, 65536, 2**31 - 1]
